@@ -127,27 +127,26 @@ SELECT line, sum(delay_p50_sec * n) / sum(n) AS delay_p50_sec,
        sum(delay_p90_sec * n) / sum(n) AS delay_p90_sec, sum(n) AS n
 FROM rs GROUP BY line"""
 
-TRAILING = SUMMARY + """,
-trailing AS (SELECT rs.* FROM rs, bounds WHERE rs.service_date >= bounds.as_of - INTERVAL 30 DAY)"""
+# Fragments below assume the summary CTEs. Blends sum integer tenths, so half-even
+# rounding sees the exact quotient.
+BLEND_P50 = "sum(CAST(round(delay_p50_sec * 10) AS BIGINT) * n) / sum(n) / 10"
+BLEND_P90 = "sum(CAST(round(delay_p90_sec * 10) AS BIGINT) * n) / sum(n) / 10"
+ROUNDED_P50 = "round_even(sum(CAST(round(delay_p50_sec * 10) AS BIGINT) * n) / sum(n), 0) / 10"
+ROUNDED_P90 = "round_even(sum(CAST(round(delay_p90_sec * 10) AS BIGINT) * n) / sum(n), 0) / 10"
 
-TRAILING_WINDOW = TRAILING + "\nSELECT * FROM trailing"
+TRAILING_CTE = """,
+recent AS (SELECT rs.* FROM rs, bounds WHERE rs.service_date >= bounds.as_of - INTERVAL 30 DAY)"""
 
-DAILY_DELAY_TREND = TRAILING + """
-SELECT line, service_date, round_even(sum(delay_p50_sec * n) / sum(n), 1) AS delay_p50_sec
-FROM trailing GROUP BY ALL"""
-
-DIRECTION_SERIES = SUMMARY + """,
+SERIES_CTE = """,
 series AS (
     SELECT line, route_id, direction_id, service_date,
-           round_even(sum(delay_p50_sec * n) / sum(n), 1) AS delay_p50_sec,
-           round_even(sum(delay_p90_sec * n) / sum(n), 1) AS delay_p90_sec
+           """ + ROUNDED_P50 + """ AS delay_p50_sec,
+           """ + ROUNDED_P90 + """ AS delay_p90_sec
     FROM rs, bounds WHERE rs.service_date >= bounds.as_of - INTERVAL 365 DAY
     GROUP BY line, route_id, direction_id, service_date
 )"""
 
-DIRECTION_DELAY_SERIES = DIRECTION_SERIES + "\nSELECT * FROM series"
-
-DURATIONS = SUMMARY + "," + ROSTER + """,
+DURATIONS_CTE = """,
 spans AS (
     SELECT r.line, r.service_date, r.trip_id, max(s.arrival_time) - min(s.arrival_time) AS span
     FROM roster r JOIN stop_times s USING (trip_id, static_version_key), bounds
@@ -160,16 +159,27 @@ durations AS (
     GROUP BY line
 )"""
 
-SCHEDULED_DURATION = DURATIONS + "\nSELECT * FROM durations"
+WEIGHTED_BLEND = SUMMARY + """
+SELECT line, """ + BLEND_P50 + """ AS delay_p50_sec, """ + BLEND_P90 + """ AS delay_p90_sec, sum(n) AS n
+FROM rs GROUP BY line"""
+
+TRAILING_WINDOW = SUMMARY + TRAILING_CTE + "\nSELECT * FROM recent"
 
-HOURLY_DELAY_PROFILE = TRAILING + """
-SELECT line, hour, round_even(sum(delay_p50_sec * n) / sum(n), 1) AS delay_p50_sec,
-       round_even(sum(delay_p90_sec * n) / sum(n), 1) AS delay_p90_sec, sum(n) AS n
-FROM trailing GROUP BY ALL"""
+DAILY_DELAY_TREND = SUMMARY + TRAILING_CTE + """
+SELECT line, service_date, """ + ROUNDED_P50 + """ AS delay_p50_sec FROM recent GROUP BY ALL"""
+
+DIRECTION_DELAY_SERIES = SUMMARY + SERIES_CTE + "\nSELECT * FROM series"
+
+SCHEDULED_DURATION = SUMMARY + DURATIONS_CTE + "\nSELECT * FROM durations"
+
+HOURLY_DELAY_PROFILE = SUMMARY + TRAILING_CTE + """
+SELECT line, hour, """ + ROUNDED_P50 + """ AS delay_p50_sec, """ + ROUNDED_P90 + """ AS delay_p90_sec,
+       sum(n) AS n
+FROM recent GROUP BY ALL"""
 
 WORST_DELAY_DAYS = SUMMARY + """,
 daily AS (
-    SELECT line, service_date, round_even(sum(delay_p50_sec * n) / sum(n), 1) AS delay_p50_sec
+    SELECT line, service_date, """ + ROUNDED_P50 + """ AS delay_p50_sec
     FROM rs, bounds WHERE rs.service_date >= bounds.as_of - INTERVAL 365 DAY GROUP BY ALL
 ),
 ranked AS (
@@ -177,7 +187,6 @@ ranked AS (
     FROM daily
 )
 SELECT line, CAST(rank AS INTEGER) AS rank, service_date, delay_p50_sec FROM ranked WHERE rank <= 5"""
-
 QUALITY = "WITH" + ROSTER + "," + EPOCHS + """,
 keys AS (SELECT DISTINCT service_date, trip_id FROM roster),
 classified AS (

@@ -78,7 +78,7 @@ windowed AS (
 availability AS (
     SELECT line, count(*) AS classifiable_days, count(*) FILTER (WHERE effect IS NULL) AS normal_days,
            count(*) FILTER (WHERE effect IS NOT NULL) AS affected_days,
-           round_even(100.0 * count(*) FILTER (WHERE effect IS NULL) / count(*), 1) AS availability_pct
+           round_even(1000 * count(*) FILTER (WHERE effect IS NULL) / count(*), 0) / 10 AS availability_pct
     FROM windowed GROUP BY line
 )"""
 
