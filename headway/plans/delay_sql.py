@@ -205,8 +205,6 @@ classified AS (
                       AND p.scheduled_arrival_time = e.scheduled_arrival_time
 )"""
 
-QUARANTINE_STOP_EVENTS = QUALITY + "\nSELECT * FROM classified WHERE reason IS NOT NULL"
-
 STOP_EVENT_QUALITY = QUALITY + """,
 distinct_rows AS (
     SELECT service_date, count(*) AS d FROM (SELECT DISTINCT * EXCLUDE (reason) FROM classified)

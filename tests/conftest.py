@@ -1,10 +1,16 @@
 import os
 import tempfile
+import time
 
 import pytest
 from pyspark.sql import SparkSession
 
 
+# Python-side timestamps are compared as UTC wall clocks.
+os.environ["TZ"] = "UTC"
+time.tzset()
+
+
 @pytest.fixture(scope="session")
 def spark():
     builder = (
