@@ -1,8 +1,8 @@
 """Clock arithmetic: timetable seconds to UTC epochs, hour buckets, day bounds.
 
 Timetable times are local seconds since the service date's midnight and may exceed
-86,400 for trips that run past midnight. Everything here works on TIMESTAMP_NTZ wall
-clocks, so results never depend on the session time zone.
+86,400 for trips that run past midnight. Wall clocks are handled as local seconds or
+TIMESTAMP_NTZ values, so results never depend on the session time zone.
 """
 
 from __future__ import annotations
@@ -10,28 +10,35 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_EPOCH_NTZ = "timestamp_ntz'1970-01-01 00:00:00'"
-
 
 def wall_clock(service_date: Column, seconds: Column) -> Column:
     """The naive local wall clock ``service_date`` midnight + ``seconds``."""
     return F.timestamp_add("SECOND", seconds, service_date.cast("timestamp_ntz"))
 
 
+def local_seconds(service_date: Column, seconds: Column) -> Column:
+    """The wall clock of a timetable time as seconds since 1970-01-01 00:00 local."""
+    return F.unix_date(service_date).cast("long") * F.lit(86400) + seconds
+
+
 def scheduled_epoch(service_date: Column, seconds: Column, zone: str) -> Column:
     """UTC epoch seconds of a timetable time, read as wall clock in ``zone``.
 
     A wall time inside the spring-forward gap means the first instant after the gap
     (03:00:00 local). A wall time inside the repeated autumn hour has no single instant
     and yields null. Assumes whole-hour clock changes on whole UTC hours.
+
+    ``to_utc_timestamp`` and ``from_utc_timestamp`` work on epoch seconds with the
+    zone's rules only, so nothing depends on the session time zone. The zone resolves
+    a gap time forward by the gap's length, which the round trip detects; a repeated
+    hour is detected by the instant one hour later mapping to the same wall clock.
     """
-    w = wall_clock(service_date, seconds)
-    u = F.convert_timezone(F.lit(zone), F.lit("UTC"), w)
-    e = F.timestamp_diff("SECOND", F.expr(_EPOCH_NTZ), u)
-    back = F.convert_timezone(F.lit("UTC"), F.lit(zone), u)
-    back_later = F.convert_timezone(F.lit("UTC"), F.lit(zone), u + F.expr("INTERVAL 1 HOUR"))
+    w = local_seconds(service_date, seconds)
+    e = F.unix_seconds(F.to_utc_timestamp(F.timestamp_seconds(w), zone))
+    back = F.unix_seconds(F.from_utc_timestamp(F.timestamp_seconds(e), zone))
+    later = F.unix_seconds(F.from_utc_timestamp(F.timestamp_seconds(e + F.lit(3600)), zone))
     return (
-        F.when(back_later == w, F.lit(None).cast("long"))
+        F.when(later == w, F.lit(None).cast("long"))
         .when(back != w, e - F.pmod(e, F.lit(3600)))
         .otherwise(e)
     )
