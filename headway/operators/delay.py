@@ -14,6 +14,7 @@ from headway.config import DEFAULT_POLICY, Policy
 from headway.functions import clock
 from headway.functions.numeric import round_half_even, tenths_mean, tenths_mean_rounded, to_tenths
 from headway.operators.schedule import is_unbranched, line_of
+from headway.operators.sizing import broadcast_if_small
 
 HOURLY_KEY = ["service_date", "line", "route_id", "direction_id", "hour"]
 
@@ -30,6 +31,8 @@ def rostered_observations(events: DataFrame, roster: DataFrame) -> DataFrame:
     versions adds no row.
     """
     keys = roster.select("service_date", "trip_id")
+    if not keys.isStreaming:
+        keys = broadcast_if_small(keys)
     return events.join(keys, ["service_date", "trip_id"], "left_semi")
 
 
@@ -60,11 +63,21 @@ def arrival_delay(events: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFra
     )
 
 
-def delay_observations(events: DataFrame, roster: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """The arrivals the hourly summary is built from, with line, hour and delay.
+def usable_delay(policy: Policy = DEFAULT_POLICY) -> Column:
+    """The arrival delay, or null when there is no instant or it is implausible."""
+    delay = delay_column(policy)
+    return F.when(F.abs(delay) <= F.lit(policy.max_plausible_delay_sec), delay)
+
+
+def delay_candidates(events: DataFrame, roster: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Rostered, complete, branch-resolved arrivals with line, hour and usable delay.
 
-    Row-local rules run before the roster semi-join so the join shuffles only rows
-    that can count, and only the columns the aggregation needs.
+    ``arrival_delay_sec`` is null where the scheduled time has no instant or the
+    delay is implausible. Row-local rules run before the roster semi-join so it
+    shuffles only rows that can count, and only the columns the aggregation needs.
+    The delay is filtered by the consumers' aggregates rather than by a row filter:
+    a filter on it would be pushed below the projection and evaluate the zone
+    conversions once per reference.
     """
     cleaned = (
         complete_observations(events)
@@ -77,25 +90,31 @@ def delay_observations(events: DataFrame, roster: DataFrame, policy: Policy = DE
             "route_id",
             "direction_id",
             clock.scheduled_hour(F.col("scheduled_arrival_time")).alias("hour"),
-            delay_column(policy).alias("arrival_delay_sec"),
+            usable_delay(policy).alias("arrival_delay_sec"),
         )
-        .where(plausible(F.col("arrival_delay_sec"), policy))
     )
     return rostered_observations(cleaned, roster)
 
 
-def hourly_delay_summary(observations: DataFrame) -> DataFrame:
+def delay_observations(events: DataFrame, roster: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """The arrivals the hourly summary counts: candidates with a usable delay."""
+    return delay_candidates(events, roster, policy).where(F.col("arrival_delay_sec").isNotNull())
+
+
+def hourly_delay_summary(candidates: DataFrame) -> DataFrame:
     """Exact interpolated p50 and p90 of delay, and the row count, per hourly group.
 
-    ``percentile`` keeps a value -> count map per group and merges partial maps, so
-    memory per group is bounded by the distinct delays (at most 7,201 whole seconds),
-    however many rows a hot group holds. Percentiles of whole seconds are multiples of
-    0.1; rounding to tenths removes the interpolation's floating residue.
+    Rows with a null delay are skipped by both aggregates, and groups left with no
+    usable row are dropped. ``percentile`` keeps a value -> count map per group and
+    merges partial maps, so memory per group is bounded by the distinct delays (at
+    most 7,201 whole seconds) however many rows a hot group holds. Percentiles of
+    whole seconds are multiples of 0.1; rounding to tenths removes the interpolation's
+    floating residue.
     """
-    agg = observations.groupBy(*HOURLY_KEY).agg(
+    agg = candidates.groupBy(*HOURLY_KEY).agg(
         F.percentile("arrival_delay_sec", [0.5, 0.9]).alias("p"),
-        F.count(F.lit(1)).alias("n"),
-    )
+        F.count("arrival_delay_sec").alias("n"),
+    ).where(F.col("n") > 0)
     return agg.select(
         *HOURLY_KEY,
         round_half_even(F.col("p")[0], 1).alias("delay_p50_sec"),
@@ -104,13 +123,13 @@ def hourly_delay_summary(observations: DataFrame) -> DataFrame:
     )
 
 
-def approx_hourly_delay(observations: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+def approx_hourly_delay(candidates: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Hourly percentiles from a bounded-memory quantile sketch; n stays exact."""
     accuracy = int(round(10.0 / policy.approx_rank_error)) * 10
-    agg = observations.groupBy(*HOURLY_KEY).agg(
+    agg = candidates.groupBy(*HOURLY_KEY).agg(
         F.percentile_approx("arrival_delay_sec", [0.5, 0.9], accuracy).alias("p"),
-        F.count(F.lit(1)).alias("n"),
-    )
+        F.count("arrival_delay_sec").alias("n"),
+    ).where(F.col("n") > 0)
     return agg.select(
         *HOURLY_KEY,
         F.col("p")[0].cast("double").alias("delay_p50_sec"),
@@ -198,15 +217,15 @@ def worst_delay_days(summary: DataFrame, as_of: Column, policy: Policy = DEFAULT
     )
 
 
-def line_delay_quantiles_approx(observations: DataFrame, as_of: Column,
+def line_delay_quantiles_approx(candidates: DataFrame, as_of: Column,
                                 policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Pooled p50 and p90 of raw delays per line over the overview window (a sketch)."""
     accuracy = int(round(10.0 / policy.approx_rank_error)) * 10
-    recent = observations.where(F.col("service_date") >= F.date_sub(as_of, policy.overview_window_days))
+    recent = candidates.where(F.col("service_date") >= F.date_sub(as_of, policy.overview_window_days))
     agg = recent.groupBy("line").agg(
         F.percentile_approx("arrival_delay_sec", [0.5, 0.9], accuracy).alias("p"),
-        F.count(F.lit(1)).alias("n"),
-    )
+        F.count("arrival_delay_sec").alias("n"),
+    ).where(F.col("n") > 0)
     return agg.select(
         "line",
         F.col("p")[0].cast("double").alias("delay_p50_sec"),

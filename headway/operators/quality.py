@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from headway.config import DEFAULT_POLICY, Policy
 from headway.functions import clock
 from headway.operators.schedule import is_unbranched
+from headway.operators.sizing import broadcast_if_small
 
 REASONS = (
     "missing_time", "not_rostered", "unbranched_red", "null_direction", "no_instant", "implausible_delay",
@@ -24,7 +25,9 @@ def classify_stop_events(events: DataFrame, roster: DataFrame, policy: Policy =
     The roster membership comes from a left join to the distinct (date, trip) keys
     of the roster, so every input row survives with its reason.
     """
-    keys = roster.select("service_date", "trip_id").distinct().withColumn("_rostered", F.lit(True))
+    keys = broadcast_if_small(
+        roster.select("service_date", "trip_id").distinct().withColumn("_rostered", F.lit(True))
+    )
     joined = events.join(keys, ["service_date", "trip_id"], "left")
     epoch = clock.scheduled_epoch(F.col("service_date"), F.col("scheduled_arrival_time"), policy.time_zone)
     delay = F.col("stop_timestamp") - epoch

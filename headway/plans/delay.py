@@ -118,14 +118,14 @@ def worst_delay_days(spark: SparkSession, root: str) -> DataFrame:
 def approx_hourly_delay(spark: SparkSession, root: str) -> DataFrame:
     """Hourly percentiles from a bounded-memory sketch; groups and n exact."""
     w = Workload(spark, root)
-    return delay_ops.approx_hourly_delay(w.observations, w.policy)
+    return delay_ops.approx_hourly_delay(w.candidates, w.policy)
 
 
 def line_delay_quantiles_approx(spark: SparkSession, root: str) -> DataFrame:
     """Pooled p50/p90 of raw delays per line over the overview window."""
     w = Workload(spark, root)
-    observations = w.observations.where(F.col("line") != F.lit(w.policy.branched_route))
-    return delay_ops.line_delay_quantiles_approx(observations, w.as_of, w.policy)
+    candidates = w.candidates.where(F.col("line") != F.lit(w.policy.branched_route))
+    return delay_ops.line_delay_quantiles_approx(candidates, w.as_of, w.policy)
 
 
 def stop_event_quality(spark: SparkSession, root: str) -> DataFrame:

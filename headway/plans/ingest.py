@@ -24,7 +24,7 @@ from headway.operators import delay as delay_ops
 from headway.operators import incremental as inc
 from headway.operators import quality as quality_ops
 from headway.operators import schedule as schedule_ops
-from headway.sources.store import Store, fresh_store_root
+from headway.sources.store import Store, fresh_store_root, write_by_date
 from headway.sources.tables import Tables, scan_stop_events as read_stop_events
 
 STOP_EVENT_COLUMNS = [
@@ -108,7 +108,7 @@ class DailyRefresh:
         ok = [d for d, s in outcomes.items() if s == "ok"]
         replaced = [d for d, s in outcomes.items() if s in ("ok", "empty")]
         roster = schedule_ops.scheduled_roster(calendar.where(F.col("service_date").isin(ok)), trips, self.policy)
-        summary = delay_ops.hourly_delay_summary(delay_ops.delay_observations(events, roster, self.policy))
+        summary = delay_ops.hourly_delay_summary(delay_ops.delay_candidates(events, roster, self.policy))
         versions = schedule_ops.roster_versions(roster) if ok else []
         stop_calls = schedule_ops.scheduled_stop_times(
             roster, schedule_ops.used_stop_times(self.tables.stop_times(), versions)
@@ -252,10 +252,8 @@ def quarantine_stop_events(spark: SparkSession, root: str) -> DataFrame:
     roster = schedule_ops.scheduled_roster(tables.service_calendar(), tables.trips())
     classified = quality_ops.classify_stop_events(tables.stop_events(), roster).persist()
     try:
-        rejected = quality_ops.quarantined(classified)
-        rejected.repartition("service_date").write.mode("overwrite").partitionBy("service_date").parquet(
-            store.quarantine_path
-        )
+        n_dates = classified.select("service_date").distinct().count()
+        write_by_date(quality_ops.quarantined(classified), store.quarantine_path, n_dates, dynamic=False)
         accepted = quality_ops.accepted(classified)
         observations = accepted.select(
             "service_date", "trip_id",
@@ -265,9 +263,7 @@ def quarantine_stop_events(spark: SparkSession, root: str) -> DataFrame:
             delay_ops.delay_column().alias("arrival_delay_sec"),
         )
         summary = delay_ops.hourly_delay_summary(observations)
-        summary.repartition("service_date").write.mode("overwrite").partitionBy("service_date").parquet(
-            store.hourly_delay_path
-        )
+        write_by_date(summary, store.hourly_delay_path, n_dates, dynamic=False)
     finally:
         classified.unpersist()
     quarantine_schema = StructType(schemas.STOP_EVENTS.fields + [StructField("reason", StringType())])

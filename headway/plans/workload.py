@@ -63,15 +63,16 @@ class Workload:
         return self.tables.stop_events()
 
     @cached_property
-    def observations(self) -> DataFrame:
-        return delay_ops.delay_observations(self.events, self.roster, self.policy)
+    def candidates(self) -> DataFrame:
+        """Arrivals that pass the row rules and the roster; delay null when unusable."""
+        return delay_ops.delay_candidates(self.events, self.roster, self.policy)
 
     @cached_property
     def summary(self) -> DataFrame:
         """Hourly delay summary over all dates (stored or computed)."""
         if self._summary is not None:
             return self._summary
-        return delay_ops.hourly_delay_summary(self.observations)
+        return delay_ops.hourly_delay_summary(self.candidates)
 
     @cached_property
     def report_summary(self) -> DataFrame:

@@ -81,6 +81,21 @@ def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.createDataFrame([], schema)
 
 
+def write_by_date(rows: DataFrame, path: str, n_dates: int, dynamic: bool = True) -> None:
+    """Write ``rows`` partitioned by service_date, one file per date.
+
+    Rows are hash-partitioned on the date into as many write tasks as there are
+    dates, capped at a few tasks per core, so the per-file cost of many small daily
+    partitions is spread over the cluster instead of a handful of tasks.
+    """
+    spark = rows.sparkSession
+    tasks = max(1, min(n_dates, spark.sparkContext.defaultParallelism * 8))
+    writer = rows.repartition(tasks, "service_date").write.mode("overwrite").partitionBy("service_date")
+    if dynamic:
+        writer = writer.option("partitionOverwriteMode", "dynamic")
+    writer.parquet(path)
+
+
 @dataclass(frozen=True)
 class Store:
     spark: SparkSession
@@ -144,13 +159,7 @@ class Store:
             [F.col(f.name).cast(f.dataType) for f in schema.fields]
         ).persist()
         try:
-            (
-                rows.repartition("service_date")
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("service_date")
-                .parquet(path)
-            )
+            write_by_date(rows, path, len(wanted))
             with_rows = {r[0] for r in rows.select("service_date").distinct().collect()}
         finally:
             rows.unpersist()

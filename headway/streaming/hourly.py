@@ -33,7 +33,7 @@ def run_hourly_delay(spark: SparkSession, source_dir: str, roster: DataFrame, si
                      policy: Policy = DEFAULT_POLICY, max_batches: int | None = None) -> KeyedUpsertLog:
     """Aggregate every arrival available now into the hourly sink, then stop."""
     events = read_arrival_stream(spark, source_dir, file_glob, files_per_batch)
-    summary = delay_ops.hourly_delay_summary(delay_ops.delay_observations(events, roster, policy))
+    summary = delay_ops.hourly_delay_summary(delay_ops.delay_candidates(events, roster, policy))
     sink = KeyedUpsertLog(spark, sink_dir, delay_ops.HOURLY_KEY)
     query = (
         summary.writeStream.outputMode("update")
