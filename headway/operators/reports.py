@@ -127,8 +127,8 @@ def robust_bounds(masked: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFra
     out = out.withColumn("low", low).withColumn("high", high)
     return out.select(
         *keys, "low", "high",
-        F.least(F.col("low"), F.lit(0.0)).alias("low_zero"),
-        F.greatest(F.col("high"), F.lit(0.0)).alias("high_zero"),
+        F.when(F.col("low").isNotNull(), F.least(F.col("low"), F.lit(0.0))).alias("low_zero"),
+        F.when(F.col("high").isNotNull(), F.greatest(F.col("high"), F.lit(0.0))).alias("high_zero"),
     )
 
 

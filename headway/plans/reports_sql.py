@@ -79,7 +79,10 @@ b AS (
            CASE WHEN q.n >= 5 THEN CAST(ceil(q.hi + CASE WHEN q.hi = q.lo THEN 60 ELSE 0.12 * (q.hi - q.lo) END) AS DOUBLE) END AS high
     FROM (SELECT DISTINCT line, direction_id FROM masked) k LEFT JOIN q USING (line, direction_id)
 )
-SELECT line, direction_id, low, high, least(low, 0.0) AS low_zero, greatest(high, 0.0) AS high_zero FROM b"""
+SELECT line, direction_id, low, high,
+       CASE WHEN low IS NOT NULL THEN least(low, 0.0) END AS low_zero,
+       CASE WHEN high IS NOT NULL THEN greatest(high, 0.0) END AS high_zero
+FROM b"""
 
 LEADERBOARD = OVERVIEW + """
 SELECT line, coalesce(availability_pct, 0.0) AS metric,
