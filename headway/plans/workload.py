@@ -69,10 +69,17 @@ class Workload:
 
     @cached_property
     def summary(self) -> DataFrame:
-        """Hourly delay summary over all dates (stored or computed)."""
+        """Hourly delay summary over all dates (stored or computed).
+
+        A computed summary is checkpointed to the session's checkpoint folder: every
+        report reads it several times (its rows, its first and last dates, its lines),
+        and the date lookups would otherwise rescan all arrivals, since their pruned
+        plans cannot reuse the main plan's exchange. The summary is small next to the
+        arrivals it condenses.
+        """
         if self._summary is not None:
             return self._summary
-        return delay_ops.hourly_delay_summary(self.candidates)
+        return delay_ops.hourly_delay_summary(self.candidates).checkpoint(eager=True)
 
     @cached_property
     def report_summary(self) -> DataFrame:

@@ -30,7 +30,11 @@ def _events(day_date, trips, base_epoch):
 
 @pytest.fixture()
 def folder(spark):
-    """A small data folder: D3 has events but no calendar rows; D4 is indexed without events."""
+    """A small data folder of made-up rows for the test.
+
+    D1 is already recorded, D2 is new, D3 has events but no calendar rows, and D4 is
+    indexed without events.
+    """
     root = tempfile.mkdtemp(prefix="headway-folder-")
     # 10:00 local on each date, in UTC epoch seconds (EST before Mar 10, EDT from it).
     base = {D1: 1709996400, D2: 1710079200, D3: 1710165600}

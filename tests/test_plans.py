@@ -1,5 +1,6 @@
 """Shape of the physical plans: pushdown, pruning, no Python UDFs, no nested loops."""
 
+from headway.operators.delay import hourly_delay_summary
 from headway.plans.workload import Workload
 
 
@@ -22,7 +23,8 @@ def test_alert_scan_pushes_filters_and_prunes_columns(spark, sf0001):
 
 
 def test_stop_event_scan_reads_only_needed_columns(spark, sf0001):
-    plan = _plan(Workload(spark, sf0001).summary)
+    w = Workload(spark, sf0001)
+    plan = _plan(hourly_delay_summary(w.candidates))
     scans = [line for line in plan.splitlines() if line.startswith("ReadSchema: struct<service_date:date,trip_id")]
     assert scans and all("vehicle_id" not in s and "stop_id" not in s for s in scans)
     assert "IsNotNull(stop_timestamp)" in plan
@@ -30,7 +32,7 @@ def test_stop_event_scan_reads_only_needed_columns(spark, sf0001):
 
 def test_no_python_udfs_and_no_nested_loop_joins(spark, sf0001):
     w = Workload(spark, sf0001)
-    for df in (w.summary, w.daily_status, w.status_ranges, w.overview, w.masked_series, w.alert_days):
+    for df in (hourly_delay_summary(w.candidates), w.daily_status, w.status_ranges, w.overview, w.masked_series, w.alert_days):
         plan = _plan(df)
         assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
         assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan
