@@ -92,3 +92,61 @@ LINE_AVAILABILITY = STATUS + "\nSELECT * FROM availability"
 DISRUPTION_DAYS_BY_EFFECT = STATUS + """
 SELECT line, effect, count(*) AS days FROM windowed WHERE effect IS NOT NULL GROUP BY ALL"""
 EFFECT_LEGEND = STATUS + "\nSELECT DISTINCT line, effect FROM clipped"
+
+# Status digest: each subway route with its own eligible alerts over fixed dates.
+STATUS_DIGEST = "WITH" + OCCURRENCES + """,
+routes AS (
+    SELECT unnest(['Red', 'Orange', 'Blue', 'Green-B', 'Green-C', 'Green-D', 'Green-E', 'Mattapan']) AS route_id
+),
+rspine AS (
+    SELECT r.route_id, CAST(g.d AS DATE) AS date
+    FROM routes r, generate_series(DATE '2023-07-01', DATE '2024-06-30', INTERVAL 1 DAY) AS g(d)
+),
+rad AS (
+    SELECT s.route_id, s.date, a.id, a.direction_id, a.start, a."end", a.effect, a.header
+    FROM rspine s JOIN elig a
+      ON a.route_id = s.route_id AND a.start < CAST(s.date AS TIMESTAMP) + INTERVAL 1 DAY
+     AND a."end" > CAST(s.date AS TIMESTAMP)
+),
+rranked AS (
+    SELECT *, row_number() OVER (
+        PARTITION BY route_id, date
+        ORDER BY coalesce(nullif(list_position(""" + PRECEDENCE + """, effect), 0), 99),
+                 CASE WHEN list_position(""" + PRECEDENCE + """, effect) > 0
+                      THEN epoch(start) - epoch("end") ELSE 0 END,
+                 start, id, direction_id NULLS FIRST) AS rn
+    FROM rad
+),
+rdaily AS (
+    SELECT s.route_id, s.date, r.effect, r.header AS reason
+    FROM rspine s LEFT JOIN rranked r ON r.rn = 1 AND r.route_id = s.route_id AND r.date = s.date
+),
+rbreaks AS (
+    SELECT *, CASE WHEN effect IS NOT DISTINCT FROM lag(effect) OVER (PARTITION BY route_id ORDER BY date)
+                   THEN 0 ELSE 1 END AS brk
+    FROM rdaily
+),
+rruns AS (
+    SELECT *, sum(brk) OVER (PARTITION BY route_id ORDER BY date ROWS UNBOUNDED PRECEDING) AS run FROM rbreaks
+),
+rreason AS (
+    SELECT route_id, run, reason,
+           row_number() OVER (PARTITION BY route_id, run ORDER BY length(reason) DESC NULLS LAST, date) AS rr
+    FROM rruns
+),
+rranges AS (
+    SELECT r.route_id, min(r.date) AS start, max(r.date) AS "end", count(*) AS days,
+           any_value(r.effect) AS effect, any_value(x.reason) AS reason
+    FROM rruns r JOIN rreason x ON x.route_id = r.route_id AND x.run = r.run AND x.rr = 1
+    WHERE r.effect IS NOT NULL
+    GROUP BY r.route_id, r.run
+),
+numbered AS (
+    SELECT *, row_number() OVER (PARTITION BY route_id ORDER BY start) AS i FROM rranges
+)
+SELECT r.route_id,
+       (SELECT count(*) FROM rranges x WHERE x.route_id = r.route_id) AS n_ranges,
+       coalesce((SELECT list({'start': n.start, 'end': n."end", 'days': n.days, 'effect': n.effect,
+                              'reason': coalesce(substring(n.reason, 1, 90), '')} ORDER BY n.start)
+                 FROM numbered n WHERE n.route_id = r.route_id AND n.i <= 15), []) AS ranges
+FROM routes r"""
