@@ -232,3 +232,14 @@ def line_delay_quantiles_approx(candidates: DataFrame, as_of: Column,
         F.col("p")[1].cast("double").alias("delay_p90_sec"),
         "n",
     )
+
+
+def delay_by_weekday(summary: DataFrame, as_of: Column, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Blended p50 and p90 per line and day of week (0 Sunday .. 6 Saturday) over the
+    detail window, so weekday and weekend service can be compared."""
+    recent = trailing_window(summary, as_of, policy.detail_window_days).withColumn(
+        "weekday", (F.dayofweek("service_date") - 1).cast("int")
+    )
+    return weighted_blend(recent, ["line", "weekday"], rounded=True).select(
+        "line", "weekday", "delay_p50_sec", "delay_p90_sec", "n"
+    )

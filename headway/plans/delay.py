@@ -132,3 +132,9 @@ def stop_event_quality(spark: SparkSession, root: str) -> DataFrame:
     """Per date: rows, repeats and counts per rejection reason of raw arrivals."""
     w = Workload(spark, root)
     return quality_ops.stop_event_quality(w.events, w.roster, w.policy)
+
+
+def delay_by_weekday(spark: SparkSession, root: str) -> DataFrame:
+    """Blended p50/p90 per line and day of week over the last year."""
+    w = Workload(spark, root)
+    return delay_ops.delay_by_weekday(w.report_summary, w.as_of, w.policy)

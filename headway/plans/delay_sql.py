@@ -220,3 +220,9 @@ SELECT c.service_date, count(*) AS rows, count(*) - any_value(d.d) AS repeated_r
        count(*) FILTER (WHERE reason IS NULL) AS accepted
 FROM classified c JOIN distinct_rows d USING (service_date)
 GROUP BY c.service_date"""
+
+DELAY_BY_WEEKDAY = SUMMARY + """
+SELECT line, CAST(dayofweek(service_date) AS INTEGER) AS weekday,
+       """ + ROUNDED_P50 + """ AS delay_p50_sec, """ + ROUNDED_P90 + """ AS delay_p90_sec, sum(n) AS n
+FROM rs, bounds WHERE rs.service_date >= bounds.as_of - INTERVAL 365 DAY
+GROUP BY ALL"""
