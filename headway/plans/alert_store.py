@@ -67,9 +67,9 @@ class AlertStore:
 
 def ingest_alerts(spark: SparkSession, root: str) -> DataFrame:
     """Rebuild the alerts table from the folder's archive and read it back."""
-    w_tables = Tables(spark, root)
+    tables = Tables(spark, root)
     alerts = AlertStore(spark, fresh_store_root(spark, "ingest_alerts"))
-    snapshots = alert_ops.scan_alert_snapshots(w_tables.alert_snapshots_raw(), alerts.policy)
+    snapshots = alert_ops.scan_alert_snapshots(tables.alert_snapshots_raw(), alerts.policy)
     alerts.rebuild(snapshots)
     return alerts.occurrences()
 

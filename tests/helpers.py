@@ -1,4 +1,4 @@
-"""Comparison helpers: run reference SQL in DuckDB over a data folder, compare rows."""
+"""Comparison helpers: run the DuckDB statement of a job's result over a data folder, compare rows."""
 
 from __future__ import annotations
 
