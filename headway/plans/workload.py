@@ -75,11 +75,16 @@ class Workload:
         report reads it several times (its rows, its first and last dates, its lines),
         and the date lookups would otherwise rescan all arrivals, since their pruned
         plans cannot reuse the main plan's exchange. The summary is small next to the
-        arrivals it condenses.
+        arrivals it condenses. It is persisted while the checkpoint is written, since
+        writing the checkpoint files would otherwise compute it a second time.
         """
         if self._summary is not None:
             return self._summary
-        return delay_ops.hourly_delay_summary(self.candidates).checkpoint(eager=True)
+        computed = delay_ops.hourly_delay_summary(self.candidates).persist()
+        try:
+            return computed.checkpoint(eager=True)
+        finally:
+            computed.unpersist()
 
     @cached_property
     def report_summary(self) -> DataFrame:
