@@ -144,3 +144,22 @@ SELECT d.line, d.route_id, d.by_direction,
                  FROM clipped c WHERE c.line = d.line), []) AS status_ranges,
        replace(d.line, '/', '-') AS file_name
 FROM docs d"""
+
+# Display strings, rounded half up in integer arithmetic: trip seconds to whole minutes,
+# delays (one decimal) to tenths of a minute.
+TRIP_TEXT = """CASE WHEN {trip} IS NOT NULL
+         THEN CAST(CAST(floor(({trip} + 30) / 60) AS BIGINT) AS VARCHAR) || ' min'
+       WHEN {delay} IS NOT NULL
+         THEN (CASE WHEN {delay} < 0 THEN '-' ELSE '+' END)
+              || CAST((CAST(round(abs({delay}) * 10) AS BIGINT) + 30) // 60 // 10 AS VARCHAR) || '.'
+              || CAST((CAST(round(abs({delay}) * 10) AS BIGINT) + 30) // 60 % 10 AS VARCHAR) || ' min'
+       ELSE '—' END"""
+
+LINE_SCORECARD = OVERVIEW + """
+SELECT o.line,
+       """ + TRIP_TEXT.format(trip="o.typical_trip_sec", delay="o.delay_p50_sec") + """ AS typical,
+       """ + TRIP_TEXT.format(trip="o.p90_trip_sec", delay="o.delay_p90_sec") + """ AS p90,
+       coalesce(printf('%.1f', o.availability_pct) || '%', '—') AS availability,
+       coalesce(format('{:,}', o.n_observations), '—') AS observations,
+       strftime(b.as_of, '%b %-d, %y') AS as_of
+FROM overview o, bounds b"""
