@@ -27,25 +27,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from headway import schemas
+from headway.sources.fs import hadoop_path, path_exists
 from headway.sources.tables import read_csv
 
 _INSTANT_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
-def _hadoop_path(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    p, fs = _hadoop_path(spark, path)
-    return bool(fs.exists(p))
-
-
 def committed_versions(spark: SparkSession, root: str) -> list[int]:
     """Version numbers under ``root`` whose write committed, ascending."""
-    p, fs = _hadoop_path(spark, root)
+    p, fs = hadoop_path(spark, root)
     if not fs.exists(p):
         return []
     out = []

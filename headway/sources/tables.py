@@ -7,7 +7,6 @@ them into the Parquet scan.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Iterable
 from dataclasses import dataclass
 
@@ -16,14 +15,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from headway import schemas
+from headway.sources.fs import path_exists
 
 
-def _table_path(root: str, name: str) -> str:
+def _table_path(spark: SparkSession, root: str, name: str) -> str:
     """A table is ``<root>/<name>.parquet`` (file or folder), else ``<root>/<name>``."""
     candidate = f"{root.rstrip('/')}/{name}.parquet"
-    if "://" in root or os.path.exists(candidate):
-        return candidate
-    return f"{root.rstrip('/')}/{name}"
+    plain = f"{root.rstrip('/')}/{name}"
+    if not path_exists(spark, candidate) and path_exists(spark, plain):
+        return plain
+    return candidate
 
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -51,7 +52,7 @@ class Tables:
     root: str
 
     def path(self, name: str) -> str:
-        return _table_path(self.root, name)
+        return _table_path(self.spark, self.root, name)
 
     def stop_events(self) -> DataFrame:
         return read_parquet(self.spark, self.path("stop_events"), schemas.STOP_EVENTS)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from headway.sources.store import path_exists
+from headway.sources.fs import path_exists
 
 
 class KeyedUpsertLog:
