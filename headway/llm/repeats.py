@@ -11,9 +11,11 @@ documents.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,111 +27,117 @@ PERIOD = 7
 COVER = (0, 1, 3)
 ANCHOR = WINDOW - PERIOD + 1
 
-_PLACE = np.uint64((1 << 32) - 1)
+def _pre_aggregate(docs: np.ndarray, *keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Order rows by key, then document; with that order, whether each row is its key's first,
+    and the smallest document of its key. One row of a key is enough for other batches."""
+    order = np.lexsort((docs, *keys))
+    differs = np.zeros(len(order), bool)
+    differs[0] = True
+    for key in keys:
+        differs[1:] |= key[order[1:]] != key[order[:-1]]
+    starts = np.flatnonzero(differs)
+    smallest = np.repeat(docs[order[starts]], np.diff(starts, append=len(order)))
+    return order, differs, smallest
 
 
-def _spots(w: Words) -> np.ndarray:
-    """Each word's place in the low 32 bits; above them a mark of the text, as doc_id may recur."""
-    place = w.place().astype(np.uint64)
-    total = np.concatenate([[np.uint64(0)], np.cumsum(mix(w.hash + place))])
-    mark = mix(total[w.first[1:]] - total[w.first[:-1]]) >> np.uint64(33)
-    return (np.repeat(mark, w.counts) << np.uint64(32)) | place
+def _salts(docs: np.ndarray) -> np.ndarray:
+    """Spread settled rows; 0 is for rows that still have to meet those of their key."""
+    return 1 + (mix(docs.astype(np.uint64)) >> np.uint64(50)).astype(np.int64)
+
+
+def _covered(w: Words) -> tuple[np.ndarray, np.ndarray]:
+    at, key = windows(w, ANCHOR)
+    covered = np.isin(w.place()[at] % PERIOD, COVER)
+    return at[covered], key[covered]
+
+
+def _doc_ids(batch: pa.RecordBatch, w: Words, at: np.ndarray) -> np.ndarray:
+    return batch.column("doc_id").to_numpy(zero_copy_only=False)[w.owner()[at]]
 
 
 def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Anchors (key, doc_id, spot). An anchor that several documents of the batch share is
-    settled here; only one row of it goes to its key, the others to keys of their own."""
+    """Each document's anchors. Those that several documents of the batch have are settled as
+    shared here: they get a salt, and one more row of the key, without one, stands for them."""
     for batch in slices(batches, "text"):
         w = words(batch.column("text"), SPACED)
-        at, key = windows(w, ANCHOR)
-        covered = np.isin(w.place()[at] % PERIOD, COVER)
-        at, key = at[covered], key[covered]
+        at, key = _covered(w)
         if not len(at):
             continue
-        docs = batch.column("doc_id").to_numpy(zero_copy_only=False)[w.owner()[at]]
-        spots = _spots(w)[at]
-        order = np.lexsort((docs, key))
-        sorted_key, sorted_doc = key[order], docs[order]
-        starts = np.flatnonzero(np.concatenate([[True], sorted_key[1:] != sorted_key[:-1]]))
-        sizes = np.diff(starts, append=len(order))
-        several = np.repeat(sorted_doc[starts] != sorted_doc[starts + sizes - 1], sizes)
-        alone = several.copy()
-        alone[starts] = False
-        sorted_key = np.where(alone, mix(sorted_doc.astype(np.uint64) ^ mix(spots[order])), sorted_key)
+        docs = _doc_ids(batch, w, at)
+        order, first, smallest = _pre_aggregate(docs, key)
+        key, docs = key[order], docs[order]
+        starts = np.flatnonzero(first)
+        sizes = np.diff(starts, append=len(key))
+        shared = np.repeat(docs[starts + sizes - 1] != docs[starts], sizes)
+        salt = np.where(shared, _salts(docs), 0)
+        again = first & shared
         yield pa.record_batch({
-            "key": pa.array(sorted_key.view(np.int64)),
-            "doc_id": pa.array(sorted_doc),
-            "spot": pa.array(spots[order].view(np.int64)),
-            "settled": pa.array(several),
+            "key": pa.array(np.concatenate([key, key[again]]).view(np.int64)),
+            "doc_id": pa.array(np.concatenate([docs, docs[again]])),
+            "salt": pa.array(np.concatenate([salt, np.zeros(again.sum(), np.int64)])),
         })
 
 
+def _listed(batch: pa.RecordBatch, w: Words, at: np.ndarray, key: np.ndarray) -> np.ndarray:
+    """Which of the keys at words `at` are in their own document's list."""
+    given = batch.column("keys")
+    sizes = np.diff(given.offsets.to_numpy())
+    rows = np.arange(batch.num_rows, dtype=np.uint64)
+    wanted = given.flatten().to_numpy().view(np.uint64) ^ mix(np.repeat(rows, sizes) + np.uint64(1))
+    return np.isin(key ^ mix(rows[w.owner()[at]] + np.uint64(1)), wanted)
+
+
 def _windows_at_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Every window that holds a shared anchor. As above, a window that a smaller document of
-    the batch has too is settled, and leaves its key."""
+    """Every window that holds a shared anchor; settled if a smaller document of the batch has it."""
     for batch in slices(batches, "text"):
         w = words(batch.column("text"), SPACED)
-        spots = _spots(w)
-        given = batch.column("spots")
-        owner = np.repeat(np.arange(batch.num_rows), np.diff(given.offsets.to_numpy()))
-        spot = given.flatten().to_numpy().view(np.uint64)
-        place = (spot & _PLACE).astype(np.int64)
-        fits = place < w.counts[owner]
-        word = (w.first[owner] + place)[fits]
-        word = word[spots[word] == spot[fits]]
+        at, key = _covered(w)
+        anchored = at[_listed(batch, w, at, key)]
         near = np.zeros(len(w.hash) + 1, np.int64)
-        np.add.at(near, np.maximum(word - (WINDOW - ANCHOR), w.first[w.owner()[word]]), 1)
-        np.add.at(near, word + 1, -1)
+        np.add.at(near, np.maximum(anchored - (WINDOW - ANCHOR), w.first[w.owner()[anchored]]), 1)
+        np.add.at(near, anchored + 1, -1)
         at, low = windows(w, WINDOW)
         _, high = windows(w, WINDOW, seed=1)
         wanted = np.cumsum(near)[at] > 0
         at, low, high = at[wanted], low[wanted], high[wanted]
         if not len(at):
             continue
-        docs = batch.column("doc_id").to_numpy(zero_copy_only=False)[w.owner()[at]]
-        order = np.lexsort((docs, high, low))
-        low, high, docs, spot = low[order], high[order], docs[order], spots[at][order]
-        starts = np.flatnonzero(np.concatenate([[True], (low[1:] != low[:-1]) | (high[1:] != high[:-1])]))
-        settled = np.repeat(docs[starts], np.diff(starts, append=len(docs))) != docs
+        docs = _doc_ids(batch, w, at)
+        order, _, smallest = _pre_aggregate(docs, high, low)
+        docs = docs[order]
         yield pa.record_batch({
-            "low": pa.array(np.where(settled, mix(docs.astype(np.uint64) ^ mix(spot)), low).view(np.int64)),
-            "high": pa.array(np.where(settled, spot, high).view(np.int64)),
+            "key": pa.array(low[order].view(np.int64)),
+            "high": pa.array(high[order].view(np.int64)),
             "doc_id": pa.array(docs),
-            "spot": pa.array(spot.view(np.int64)),
-            "settled": pa.array(settled),
+            "salt": pa.array(np.where(smallest != docs, _salts(docs), 0)),
         })
 
 
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """n_words, n_removed and the kept words joined by a space, in place of the window spots."""
+    """n_words, n_removed and the kept words joined by a space, in place of the window keys."""
     for batch in slices(batches, "text"):
-        texts = batch.column("text").cast(pa.binary()).to_pylist()
-        spots = batch.column("spots").to_pylist()
-        marks = None
-        total, removed, kept = [], [], []
-        for i, (text, found) in enumerate(zip(texts, spots)):
+        batch = batch.set_column(batch.schema.get_field_index("keys"), "keys", pc.fill_null(batch.column("keys"), pa.scalar([], pa.list_(pa.int64()))))
+        w = words(batch.column("text"), SPACED)
+        keep = np.ones(len(w.hash), bool)
+        if len(batch.column("keys").flatten()):
+            at, key = windows(w, WINDOW)
+            gone = np.zeros(len(w.hash) + 1, np.int64)
+            at = at[_listed(batch, w, at, key)]
+            gone[at] += 1
+            gone[at + WINDOW] -= 1
+            keep = np.cumsum(gone[:-1]) == 0
+        kept = []
+        for text, a, b in zip(batch.column("text").cast(pa.binary()).to_pylist(), w.first[:-1], w.first[1:]):
             parts = (text or b"").split()
-            total.append(len(parts))
-            if found:
-                if marks is None:
-                    w = words(batch.column("text"), SPACED)
-                    marks = _spots(w)
-                own = int(marks[w.first[i]]) >> 32 if parts else -1
-                gone = np.zeros(len(parts) + 1, np.int64)
-                starts = np.unique([s & int(_PLACE) for s in found if s >> 32 == own]).astype(np.int64)
-                gone[starts] += 1
-                np.add.at(gone, starts + WINDOW, -1)
-                keep = np.cumsum(gone[:-1]) == 0
-                parts = [p for p, k in zip(parts, keep.tolist()) if k]
-            removed.append(total[-1] - len(parts))
-            kept.append(b" ".join(parts))
-        made = {"n_words": pa.array(total, pa.int64()), "n_removed": pa.array(removed, pa.int64()), "kept_text": pa.array(kept, pa.binary()).cast(pa.string())}
-        rest = [c for c in batch.schema.names if c not in made and c != "spots"]
-        yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in rest), *made.values()], [*rest, *made])
+            kept.append(b" ".join(parts if keep[a:b].all() else compress(parts, keep[a:b])))
+        total = np.concatenate([[0], np.cumsum(~keep)])[w.first]
+        made = {"n_words": pa.array(w.counts), "n_removed": pa.array(np.diff(total)), "kept_text": pa.array(kept, pa.binary()).cast(pa.string())}
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("text"), *made.values()], ["doc_id", "text", *made])
 
 
 def _by_document(found: DataFrame) -> DataFrame:
-    return found.groupBy("doc_id").agg(F.collect_list("spot").alias("spots"))
+    """The keys of each document: no more than it has words."""
+    return found.groupBy("doc_id").agg(F.collect_list("key").alias("keys")).hint("shuffle_hash")
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
@@ -140,17 +148,15 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     Rows that repeat a doc_id don't take words from each other.
     """
     known = docs.select("doc_id", "text").where(F.col("doc_id").isNotNull())
-    key = "key long, doc_id long, spot long, settled boolean"
-    group = Window.partitionBy("key")
-    shared = known.mapInArrow(_anchors, key).select(
-        "doc_id", "spot", (F.col("settled") | (F.min("doc_id").over(group) < F.max("doc_id").over(group))).alias("shared")
-    )
-    near = known.join(_by_document(shared.where("shared")).hint("shuffle_hash"), "doc_id")
-    later = near.mapInArrow(_windows_at_anchors, "low long, high long, doc_id long, spot long, settled boolean").select(
-        "doc_id", "spot", (F.col("settled") | (F.min("doc_id").over(Window.partitionBy("low", "high")) < F.col("doc_id"))).alias("later")
-    )
-    marked = known.join(_by_document(later.where("later")).hint("shuffle_hash"), "doc_id", "left")
-    nameless = docs.select("doc_id", "text").where(F.col("doc_id").isNull()).withColumn("spots", F.lit(None).cast("array<long>"))
+    anchors = known.mapInArrow(_anchors, "key long, doc_id long, salt long")
+    group = Window.partitionBy("key", "salt")
+    shared = anchors.withColumn("met", F.min("doc_id").over(group) < F.max("doc_id").over(group)).where("salt <> 0 or met")
+    near = known.join(_by_document(shared), "doc_id")
+    found = near.mapInArrow(_windows_at_anchors, "key long, high long, doc_id long, salt long")
+    group = Window.partitionBy("key", "high", "salt")
+    later = found.withColumn("least", F.min("doc_id").over(group)).where("salt <> 0 or least < doc_id")
+    marked = known.join(_by_document(later), "doc_id", "left")
+    nameless = docs.select("doc_id", "text").where(F.col("doc_id").isNull()).withColumn("keys", F.lit(None).cast("array<long>"))
     out = T.StructType([docs.schema["doc_id"], docs.schema["text"]]).add("n_words", "long").add("n_removed", "long").add("kept_text", "string")
     return marked.unionByName(nameless).mapInArrow(_remove, out)
 

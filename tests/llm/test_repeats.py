@@ -25,7 +25,7 @@ def test_removal_equals_comparing_all_windows(spark):
     texts = [*sentences(3, 150), *ODD, *sentences(3, 20)]
     rows = [(i * 7 % 191, t) for i, t in enumerate(texts)]
     rows += [rows[3], (rows[5][0], rows[6][1]), (None, rows[5][1])]
-    docs = spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, spots string").repartition(5)
+    docs = spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, keys string").repartition(5)
     got = [(r["doc_id"], r["n_words"], r["n_removed"], r["kept_text"]) for r in remove_repeats(docs).collect()]
     assert sorted(got, key=str) == sorted(expected(rows), key=str)
 
