@@ -4,7 +4,7 @@ A window is 13 consecutive words. Two equal windows may lie at any two places, s
 document hashes runs of 7 words only where their place modulo 7 is in {0, 1, 3}: these
 residues hold every difference modulo 7, so that two equal windows always share such an
 anchor at the same distance from their starts. Anchors found in two documents are then
-extended: every window around one is compared by 128 bits of hash with those of all other
+extended: every window around one is compared by 96 bits of hash with those of all other
 documents.
 """
 
@@ -40,9 +40,9 @@ def _pre_aggregate(docs: np.ndarray, *keys: np.ndarray) -> tuple[np.ndarray, np.
     return order, differs, smallest
 
 
-def _salts(docs: np.ndarray) -> np.ndarray:
-    """Spread settled rows; 0 is for rows that still have to meet those of their key."""
-    return 1 + (mix(docs.astype(np.uint64)) >> np.uint64(50)).astype(np.int64)
+def _salt(docs: np.ndarray) -> int:
+    """Spreads settled rows, slice by slice; 0 is for rows that still have to meet those of their key."""
+    return 1 + int(docs[0]) % 997
 
 
 def _covered(w: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -64,12 +64,12 @@ def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if not len(at):
             continue
         docs = _doc_ids(batch, w, at)
-        order, first, smallest = _pre_aggregate(docs, key)
+        order, first, _ = _pre_aggregate(docs, key)
         key, docs = key[order], docs[order]
         starts = np.flatnonzero(first)
         sizes = np.diff(starts, append=len(key))
         shared = np.repeat(docs[starts + sizes - 1] != docs[starts], sizes)
-        salt = np.where(shared, _salts(docs), 0)
+        salt = np.where(shared, _salt(docs), 0)
         again = first & shared
         yield pa.record_batch({
             "key": pa.array(np.concatenate([key, key[again]]).view(np.int64)),
@@ -107,9 +107,9 @@ def _windows_at_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
         docs = docs[order]
         yield pa.record_batch({
             "key": pa.array(low[order].view(np.int64)),
-            "high": pa.array(high[order].view(np.int64)),
+            "high": pa.array((high[order] >> np.uint64(32)).astype(np.int64)),
             "doc_id": pa.array(docs),
-            "salt": pa.array(np.where(smallest != docs, _salts(docs), 0)),
+            "salt": pa.array(np.where(smallest != docs, _salt(docs), 0)),
         })
 
 
@@ -126,6 +126,8 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             gone[at] += 1
             gone[at + WINDOW] -= 1
             keep = np.cumsum(gone[:-1]) == 0
+        copy = batch.column("is_copy").to_numpy(zero_copy_only=False).astype(bool) & (w.counts >= WINDOW)
+        keep &= ~np.repeat(copy, w.counts)
         kept = []
         for text, a, b in zip(batch.column("text").cast(pa.binary()).to_pylist(), w.first[:-1], w.first[1:]):
             parts = (text or b"").split()
@@ -140,6 +142,13 @@ def _by_document(found: DataFrame) -> DataFrame:
     return found.groupBy("doc_id").agg(F.collect_list("key").alias("keys")).hint("shuffle_hash")
 
 
+def _copies(known: DataFrame) -> DataFrame:
+    """Digests of the texts that a smaller document has too. All their windows are repeats."""
+    digests = known.select("doc_id", F.md5("text").alias("digest"))
+    first = digests.groupBy("digest").agg(F.min("doc_id").alias("first"))
+    return digests.join(first, "digest").where("doc_id > first").groupBy("doc_id").agg(F.collect_set("digest").alias("copied"))
+
+
 def remove_repeats(docs: DataFrame) -> DataFrame:
     """doc_id and text of each document with n_words, n_removed and kept_text.
 
@@ -148,15 +157,20 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     Rows that repeat a doc_id don't take words from each other.
     """
     known = docs.select("doc_id", "text").where(F.col("doc_id").isNotNull())
-    anchors = known.mapInArrow(_anchors, "key long, doc_id long, salt long")
+    known = known.join(_copies(known), "doc_id", "left").select(
+        "doc_id", "text", F.coalesce(F.array_contains("copied", F.md5("text")), F.lit(False)).alias("is_copy")
+    )
+    anchors = known.where("not is_copy").select("doc_id", "text").mapInArrow(_anchors, "key long, doc_id long, salt long")
     group = Window.partitionBy("key", "salt")
     shared = anchors.withColumn("met", F.min("doc_id").over(group) < F.max("doc_id").over(group)).where("salt <> 0 or met")
-    near = known.join(_by_document(shared), "doc_id")
+    near = known.join(_by_document(shared), "doc_id").where("not is_copy").select("doc_id", "text", "keys")
     found = near.mapInArrow(_windows_at_anchors, "key long, high long, doc_id long, salt long")
     group = Window.partitionBy("key", "high", "salt")
     later = found.withColumn("least", F.min("doc_id").over(group)).where("salt <> 0 or least < doc_id")
     marked = known.join(_by_document(later), "doc_id", "left")
-    nameless = docs.select("doc_id", "text").where(F.col("doc_id").isNull()).withColumn("keys", F.lit(None).cast("array<long>"))
+    nameless = docs.select("doc_id", "text").where(F.col("doc_id").isNull()).withColumns({
+        "is_copy": F.lit(False), "keys": F.lit(None).cast("array<long>")
+    })
     out = T.StructType([docs.schema["doc_id"], docs.schema["text"]]).add("n_words", "long").add("n_removed", "long").add("kept_text", "string")
     return marked.unionByName(nameless).mapInArrow(_remove, out)
 

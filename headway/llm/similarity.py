@@ -13,7 +13,7 @@ comparison, in blocks of bounded size.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -27,6 +27,10 @@ from headway.llm.components import checkpointed, components
 SHINGLE = 3
 #: Two documents link at this many percent of shared shingles.
 PERCENT = 90
+#: Empty segments that a document may have before they get signatures.
+SPARE = 2
+#: Cost of a match on empty segments only, in signatures: all such documents of a band meet.
+CHANCE_COST = 20_000
 #: Documents that one task compares with each other at most, twice.
 BLOCK = 1500
 
@@ -70,11 +74,12 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 @lru_cache
 def bands(largest: int) -> list[int]:
-    """First size of each band: sets that can link lie in the same band or in neighbouring ones."""
+    """First size of each band up to the one above the largest set, and of two more. Sets that
+    can link lie in the same band or in neighbouring ones."""
     out = [1]
     while out[-1] <= largest:
         out.append(out[-1] * 100 // PERCENT + 1)
-    return out
+    return [*out, out[-1] * 100 // PERCENT + 1]
 
 
 def differences(band: int, edges: list[int]) -> int:
@@ -83,20 +88,35 @@ def differences(band: int, edges: list[int]) -> int:
     return (small + small * 100 // PERCENT) * (100 - PERCENT) // (100 + PERCENT)
 
 
-def allocate(size: int, spread: int, population: int) -> tuple[int, int]:
+def allocate(size: int, spread: int) -> tuple[int, int]:
     """Numbers of plain segments and of segments with one-deletion neighbourhoods for sets of
-    `size` shingles that may differ in `spread`, at the least expected cost per document."""
+    `size` shingles that may differ in `spread`, at the least expected cost per document.
+
+    A plain segment absorbs no difference and weighs 1, the other kind absorbs one and weighs
+    2. With SPARE more weight than the differences take, linked sets agree on segments of more
+    than that weight, so that only documents with more empty segments need signatures for these.
+    """
     best = (float("inf"), 0, 0)
-    for deleting in range(0, spread // 2 + 2):
-        plain = max(0, spread + 1 - 2 * deleting)
+    weight = spread + 1 + SPARE
+    for deleting in range(weight // 2 + 1):
+        plain = weight - 2 * deleting
         each = size / (plain + deleting)
-        empty = np.exp(-each)
-        chance = plain * empty + deleting * (1 + each) * empty
-        signatures = plain + deleting * (1 + each)
-        best = min(best, (signatures + population * chance, plain, deleting))
+        empty = (plain + deleting * (1 + each)) * np.exp(-each)
+        trivial = empty**3 / 6 if not deleting else empty**2 / 2
+        best = min(best, (plain + deleting * (1 + each) + CHANCE_COST * trivial, plain, deleting))
     return best[1:]
 
 
+@lru_cache
+def _plans(count: int) -> np.ndarray:
+    """Segments of each band but the last; sets too small to differ need none."""
+    edges = [1]
+    while len(edges) < count:
+        edges.append(edges[-1] * 100 // PERCENT + 1)
+    spread = [differences(band, edges) for band in range(count - 1)]
+    return np.array([allocate(edges[band], s) if s else (0, 0) for band, s in enumerate(spread)] + [(0, 0)])
+
+
 def _segment_hashes(h: np.ndarray, doc: np.ndarray, scheme: np.ndarray, plain: np.ndarray, deleting: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Signatures (hash, doc) of documents under their schemes. h and doc: shingles and their
     document; scheme, plain, deleting: by document."""
@@ -110,55 +130,50 @@ def _segment_hashes(h: np.ndarray, doc: np.ndarray, scheme: np.ndarray, plain: n
     owner = np.repeat(np.arange(len(count)), count)
     index = np.arange(first[-1]) - first[owner]
     name = mix(scheme[owner].astype(np.uint64) * np.uint64(1 << 20) + index.astype(np.uint64))
-    own = mix(content + name)
-    less = index[cell] >= plain[doc]
+    held = np.bincount(cell, minlength=first[-1])
+    deletes = index >= plain[owner]
+    trivial = np.where(deletes, 2 * (held <= 1), held == 0)
+    meets_empty = np.bincount(owner, trivial, minlength=len(count)) > SPARE
+    own = (held > 0) | meets_empty[owner]
+    less = deletes[cell] & ((held[cell] > 1) | meets_empty[doc])
     left_out = mix(content[cell[less]] - value[less] + name[cell[less]])
-    return np.concatenate([own, left_out]), np.concatenate([owner, doc[less]])
-
-
-def _signatures(population: dict[int, int]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Pairs (doc_id, other) that share a signature within the batch, with a salt; and for each
-    signature one row without salt, to meet those of other batches."""
-
-    edges = bands(max(population, default=1))
-    counts = np.zeros(len(edges) + 1, np.int64)
-    for size, documents in population.items():
-        counts[np.searchsorted(edges, size, side="right") - 1] += documents
-    spread = [differences(band, edges) if band + 1 < len(edges) else 0 for band in range(len(edges))]
-    plans = np.array([allocate(edges[b], spread[b], int(counts[b] + counts[b + 1])) if spread[b] else (0, 0) for b in range(len(edges))])
-
-    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
-            h, offsets = shingle_sets(batch.column("text"))
-            sizes = np.diff(offsets)
-            band = np.searchsorted(edges, sizes, side="right") - 1
-            doc = np.repeat(np.arange(len(sizes)), sizes)
-            keys, owners = [], []
-            for scheme in (band, band - 1):
-                valid = scheme >= 0
-                plan = np.where(valid[:, None], plans[scheme], 0)
-                use = (plan.sum(axis=1) > 0)[doc]
-                key, owner = _segment_hashes(h[use], doc[use], scheme, plan[:, 0], plan[:, 1])
-                keys.append(key)
-                owners.append(owner)
-            key, owner = np.concatenate(keys), np.concatenate(owners)
-            if not len(key):
-                continue
-            ids = batch.column("doc_id").to_numpy(zero_copy_only=False)[owner]
-            order = np.lexsort((ids, key))
-            key, ids = key[order], ids[order]
-            new = np.concatenate([[True], key[1:] != key[:-1]])
-            starts = np.flatnonzero(new)
-            least = np.repeat(ids[starts], np.diff(starts, append=len(ids)))
-            settled = ids != least
-            a, b = _distinct_pairs(ids[settled], least[settled])
-            yield pa.record_batch({
-                "key": pa.array(np.concatenate([key[new].view(np.int64), a])),
-                "doc_id": pa.array(np.concatenate([ids[new], a])),
-                "settled": pa.array(np.concatenate([np.full(len(starts), None), b]), pa.int64(), from_pandas=True),
-            })
-
-    return sign
+    return np.concatenate([mix(content + name)[own], left_out]), np.concatenate([owner[own], doc[less]])
+
+
+def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs (doc_id, settled) that share a signature within the batch; and for each signature
+    one row without the second, to meet those of other batches."""
+    for batch in slices(batches, "text"):
+        h, offsets = shingle_sets(batch.column("text"))
+        sizes = np.diff(offsets)
+        edges = bands(int(sizes.max()))
+        plans = _plans(len(edges))
+        band = np.searchsorted(edges, sizes, side="right") - 1
+        doc = np.repeat(np.arange(len(sizes)), sizes)
+        keys, owners = [], []
+        for scheme in (band, band - 1):
+            valid = scheme >= 0
+            plan = np.where(valid[:, None], plans[scheme], 0)
+            use = (plan.sum(axis=1) > 0)[doc]
+            key, owner = _segment_hashes(h[use], doc[use], scheme, plan[:, 0], plan[:, 1])
+            keys.append(key)
+            owners.append(owner)
+        key, owner = np.concatenate(keys), np.concatenate(owners)
+        if not len(key):
+            continue
+        ids = batch.column("doc_id").to_numpy(zero_copy_only=False)[owner]
+        order = np.lexsort((ids, key))
+        key, ids = key[order], ids[order]
+        new = np.concatenate([[True], key[1:] != key[:-1]])
+        starts = np.flatnonzero(new)
+        least = np.repeat(ids[starts], np.diff(starts, append=len(ids)))
+        settled = ids != least
+        a, b = _distinct_pairs(ids[settled], least[settled])
+        yield pa.record_batch({
+            "key": pa.array(np.concatenate([key[new].view(np.int64), a])),
+            "doc_id": pa.array(np.concatenate([ids[new], a])),
+            "settled": pa.array(np.concatenate([np.full(len(starts), None), b]), pa.int64(), from_pandas=True),
+        })
 
 
 def _distinct_pairs(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -177,7 +192,7 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def spanning_links(ids: np.ndarray, offsets: np.ndarray, shingles: np.ndarray) -> tuple[list[int], list[int]]:
-    """Links enough to connect all sets that are connected by links.
+    """Links (set, smallest set reached) that connect all sets which links connect.
 
     Breadth first: each newly reached set is compared with all sets not yet reached, by
     counting its shingles' occurrences among them.
@@ -190,7 +205,7 @@ def spanning_links(ids: np.ndarray, offsets: np.ndarray, shingles: np.ndarray) -
     first = np.concatenate([[0], np.cumsum(np.bincount(code))])
     waiting = np.ones(len(ids), bool)
     a, b = [], []
-    for seed in range(len(ids)):
+    for seed in np.argsort(ids).tolist():
         if not waiting[seed]:
             continue
         waiting[seed] = False
@@ -203,8 +218,8 @@ def spanning_links(ids: np.ndarray, offsets: np.ndarray, shingles: np.ndarray) -
             both = np.bincount(holders[places], minlength=len(ids))
             near = np.flatnonzero(waiting & (100 * both >= PERCENT * (sizes + sizes[at] - both)) & (both > 0))
             waiting[near] = False
-            a += [int(ids[at])] * len(near)
-            b += ids[near].tolist()
+            a += ids[near].tolist()
+            b += [int(ids[seed])] * len(near)
             reached += near.tolist()
     return a, b
 
@@ -245,13 +260,7 @@ def similar_groups(docs: DataFrame, block: int = BLOCK) -> DataFrame:
     described = checkpointed(known.mapInArrow(_describe, "doc_id long, n_shingles long, low long, high long"))
     full = described.where("doc_id is not null and n_shingles > 0")
     classes = checkpointed(full.groupBy("n_shingles", "low", "high").agg(F.min("doc_id").alias("first")))
-    sizes = classes.groupBy(F.floor(F.log("n_shingles") * 20).alias("step")).agg(F.min("n_shingles").alias("size"), F.count("*").alias("documents"))
-    population = {r["size"]: r["documents"] for r in sizes.collect()}
-    largest = classes.agg(F.max("n_shingles")).first()[0]
-    if largest:
-        population.setdefault(largest, 0)
-
-    signed = known.where("doc_id is not null").mapInArrow(_signatures(population), "key long, doc_id long, settled long")
+    signed = known.where("doc_id is not null").mapInArrow(_signatures, "key long, doc_id long, settled long")
     least = F.min("doc_id").over(Window.partitionBy("key", F.col("settled").isNotNull()))
     near = signed.select("doc_id", F.coalesce("settled", least).alias("other")).where("doc_id <> other").distinct()
     member = full.join(classes, ["n_shingles", "low", "high"]).select("doc_id", "first")
