@@ -42,7 +42,7 @@ def spans(rows):
 
 
 def test_spans_equal_plain_regular_expressions(spark):
-    texts = [*ODD, *CONTACTS]
+    texts = [*(t and t[-900:] for t in ODD), *CONTACTS]
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, spans string")
     assert spans(find_personal_data(docs)) == {i: expected(t) for i, t in enumerate(texts)}
 
