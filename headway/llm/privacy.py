@@ -23,6 +23,9 @@ THRESHOLD = 0.9
 SUPPORT = 5
 #: Characters before and after protected data in which terms count as next to it.
 REACH = 40
+#: Most terms that are sent to all tasks (about 2 MB), and most that are written into the plan;
+#: more are joined.
+BROADCAST_TERMS, LISTED_TERMS = 50_000, 500
 
 #: Possessive quantifiers and the conditions on what stands before keep matching linear in the text.
 PATTERNS = {
@@ -105,12 +108,20 @@ def disclosing_terms(found: DataFrame, threshold: float = THRESHOLD, support: in
     totals = found.agg(F.count("*").alias("n"), F.count_if(F.size("protected") > 0).alias("c")).first()
     if not totals["c"]:
         return together.select("term").limit(0)
-    seen = found.select(F.explode(_terms(F.col("text"))).alias("term")).join(together, "term").groupBy("term", "values").agg(F.count("*").alias("documents"))
+    judged = F.broadcast(together) if together.count() <= BROADCAST_TERMS else together
+    seen = found.select(F.explode(_terms(F.col("text"))).alias("term")).join(judged, "term").groupBy("term", "values").agg(F.count("*").alias("documents"))
     n, c = F.lit(float(totals["n"] + 1)), F.lit(float(totals["c"]))
     disclosed = F.log(F.least("values", "documents") * n / (F.col("documents") * c)) / F.log(n / c)
     return seen.where(disclosed >= threshold).select("term")
 
 
+def _disclosing(terms: Column) -> Column:
+    """The spans of a text's words that are among the terms."""
+    text = F.coalesce("text", F.lit(""))
+    words = _located("term", text, _TERM, lambda word: F.array_contains(terms, F.lower(word)))
+    return F.transform(words, lambda x: F.struct(x["kind"], x["start"], x["end"])).cast(_SPANS)
+
+
 def find_personal_data(docs: DataFrame, threshold: float = THRESHOLD, support: int = SUPPORT) -> DataFrame:
     """Add spans (kind, start, end in characters, end exclusive) to docs: email, ip, card and
     phone by their form, and terms that disclose them.
@@ -121,16 +132,17 @@ def find_personal_data(docs: DataFrame, threshold: float = THRESHOLD, support: i
     found = rest.select("text").withColumn("protected", _protected(F.coalesce("text", F.lit(""))))
     terms = disclosing_terms(found, threshold, support).checkpoint()
     base = F.transform(_protected(F.coalesce("text", F.lit(""))), lambda x: F.struct(x["kind"], x["start"], x["end"]))
-    if not terms.take(1):
+    listed = [r["term"] for r in terms.limit(LISTED_TERMS + 1).collect()]
+    if not listed:
         return rest.withColumn("spans", base.cast(_SPANS))
+    if len(listed) <= LISTED_TERMS:
+        return rest.withColumn("spans", F.concat(base.cast(_SPANS), _disclosing(F.array(*map(F.lit, sorted(listed))))))
     key = F.xxhash64("text")
-    marked = rest.select("text").distinct().select(key.alias("text_key"), F.explode(_terms(F.col("text"))).alias("term")).join(terms, "term")
+    marked = rest.select(key.alias("text_key"), F.explode(_terms(F.col("text"))).alias("term")).join(terms, "term")
     marked = marked.groupBy("text_key").agg(F.collect_set("term").alias("terms"))
     joined = rest.withColumn("text_key", key).join(marked, "text_key", "left")
-    words = _located("term", F.col("text"), _TERM, lambda word: F.array_contains("terms", F.lower(word)))
-    disclosing = F.transform(words, lambda x: F.struct(x["kind"], x["start"], x["end"]))
-    extra = F.when(F.col("terms").isNotNull(), disclosing).otherwise(F.array().cast(_SPANS))
-    return joined.withColumn("spans", F.concat(base.cast(_SPANS), extra.cast(_SPANS))).drop("text_key", "terms")
+    extra = F.when(F.col("terms").isNotNull(), _disclosing(F.col("terms"))).otherwise(F.array().cast(_SPANS))
+    return joined.withColumn("spans", F.concat(base.cast(_SPANS), extra)).drop("text_key", "terms")
 
 
 def mask(docs: DataFrame) -> DataFrame:

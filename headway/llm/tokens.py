@@ -28,7 +28,7 @@ from pyspark.sql import types as T
 from headway.llm.arrays import slices
 
 #: Words whose encoding a task keeps at hand.
-CACHE_WORDS = 400_000
+CACHE_WORDS = 500_000
 
 
 def byte_alphabet() -> list[str]:
@@ -60,7 +60,8 @@ class TokenAutomaton:
         self.pattern = regex.compile(split["pattern"]["Regex"].replace(r"\s", r"\p{White_Space}"))
         self.specials = re.compile("(" + "|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) + ")") if self.special else None
         self.arcs: dict[tuple[int, int], bool] = {}
-        self.longest = max(map(len, self.ids))
+        self.prefixes = {token[:size] for token in self.ids for size in range(1, len(token) + 1)}
+        self.words: dict[str, list[int]] = {}
 
     def may_follow(self, a: int, b: int) -> bool:
         """Whether there is an arc from a's state over b."""
@@ -98,8 +99,11 @@ class TokenAutomaton:
             if came[at] is None:
                 continue
             last = came[at][0]
-            for to in range(at + 1, min(size, at + self.longest) + 1):
-                token = self.ids.get(text[at:to] + (self.end if to == size else ""))
+            for to in range(at + 1, size + 1):
+                piece = text[at:to]
+                if piece not in self.prefixes:
+                    break
+                token = self.ids.get(piece + self.end if to == size else piece)
                 if token is not None and came[to] is None and self._is_whole(token) and (last < 0 or self.may_follow(last, token)):
                     came[to] = (token, at)
         path, at = [], size
@@ -126,13 +130,18 @@ class TokenAutomaton:
     def encode_run(self, run: str) -> list[int]:
         """Token ids of a text without ASCII white space."""
         out: list[int] = []
-        for part in self.specials.split(run) if self.specials else [run]:
+        for part in self.specials.split(run) if self.specials and self.specials.search(run) else [run]:
             if part in self.special:
                 out.append(self.special[part])
                 continue
-            plain = unicodedata.normalize("NFC", part).replace("Σ", "σ").lower()
-            for word in self.pattern.findall(plain):
-                out += self.encode_word(word)
+            plain = part.lower() if part.isascii() else unicodedata.normalize("NFC", part).replace("Σ", "σ").lower()
+            for word in [plain] if plain.isascii() and plain.isalpha() else self.pattern.findall(plain):
+                ids = self.words.get(word)
+                if ids is None:
+                    if len(self.words) >= CACHE_WORDS // 2:
+                        self.words.clear()
+                    ids = self.words[word] = self.encode_word(word)
+                out += ids
         return out
 
 

@@ -65,3 +65,12 @@ def test_masking(spark):
 
 def test_empty_table(spark):
     assert find_personal_data(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_many_terms_are_joined(spark, monkeypatch):
+    texts = [f"Write to Zaphod about it: z{i}@example.org today" for i in range(8)] + ["Write about it today to all"] * 60 + [None, ""]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    listed = spans(find_personal_data(docs))
+    monkeypatch.setattr("headway.llm.privacy.LISTED_TERMS", 0)
+    monkeypatch.setattr("headway.llm.privacy.BROADCAST_TERMS", 0)
+    assert spans(find_personal_data(docs)) == listed
