@@ -5,9 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from headway.sources.store import shared_work_root
+
 
 def checkpointed(df: DataFrame) -> DataFrame:
     """Write df to the shared checkpoint folder, computing it once, and cut its lineage."""
+    context = df.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(shared_work_root(df.sparkSession))
     held = df.persist()
     out = held.checkpoint()
     held.unpersist()

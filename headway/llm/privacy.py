@@ -17,6 +17,8 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from headway.llm.components import checkpointed
+
 #: Share of the information content of protected data that a term may disclose.
 THRESHOLD = 0.9
 #: Different protected values next to a term before it is judged. Copies of a text count once.
@@ -104,7 +106,7 @@ def disclosing_terms(found: DataFrame, threshold: float = THRESHOLD, support: in
             )
         ).alias("term"),
     )
-    together = near.distinct().groupBy("term").agg(F.count("*").alias("values")).where(F.col("values") >= support).checkpoint()
+    together = checkpointed(near.distinct().groupBy("term").agg(F.count("*").alias("values")).where(F.col("values") >= support))
     totals = found.agg(F.count("*").alias("n"), F.count_if(F.size("protected") > 0).alias("c")).first()
     if not totals["c"]:
         return together.select("term").limit(0)
@@ -130,7 +132,7 @@ def find_personal_data(docs: DataFrame, threshold: float = THRESHOLD, support: i
     """
     rest = docs.drop("spans")
     found = rest.select("text").withColumn("protected", _protected(F.coalesce("text", F.lit(""))))
-    terms = disclosing_terms(found, threshold, support).checkpoint()
+    terms = checkpointed(disclosing_terms(found, threshold, support))
     base = F.transform(_protected(F.coalesce("text", F.lit(""))), lambda x: F.struct(x["kind"], x["start"], x["end"]))
     listed = [r["term"] for r in terms.limit(LISTED_TERMS + 1).collect()]
     if not listed:
