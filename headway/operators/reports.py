@@ -72,7 +72,8 @@ def trend_delta(lines: DataFrame, trend: DataFrame, policy: Policy = DEFAULT_POL
     """Mean of the second half of each line's trend minus the first half's.
 
     The first half is the first floor(n/2) non-null points in date order, so an odd
-    point joins the second half. Fewer than the minimum points give nulls.
+    point joins the second half. Fewer than the minimum points give nulls. Sums run in
+    integer tenths, so that a difference exactly at the limit is not rounded below it.
     """
     values = trend.where(F.col("delay_p50_sec").isNotNull())
     w = Window.partitionBy("line").orderBy("service_date")
@@ -80,12 +81,16 @@ def trend_delta(lines: DataFrame, trend: DataFrame, policy: Policy = DEFAULT_POL
         "_n", F.count(F.lit(1)).over(Window.partitionBy("line"))
     )
     first_half = F.col("_i") <= F.floor(F.col("_n") / 2)
+    tenths = F.round(F.col("delay_p50_sec") * 10).cast("long")
     stats = ranked.groupBy("line").agg(
         F.max("_n").alias("_n"),
-        F.avg(F.when(first_half, F.col("delay_p50_sec"))).alias("_a"),
-        F.avg(F.when(~first_half, F.col("delay_p50_sec"))).alias("_b"),
+        F.count_if(first_half).alias("_na"),
+        F.sum(F.when(first_half, tenths)).alias("_a"),
+        F.sum(F.when(~first_half, tenths)).alias("_b"),
     )
-    delta = F.when(F.col("_n") >= policy.min_trend_points, F.col("_b") - F.col("_a"))
+    nb = F.col("_n") - F.col("_na")
+    difference = (F.col("_b") * F.col("_na") - F.col("_a") * nb) / (10 * F.col("_na") * nb)
+    delta = F.when(F.col("_n") >= policy.min_trend_points, difference)
     out = lines.select("line").join(stats, "line", "left").withColumn("delta", delta)
     trend_class = (
         F.when(F.col("delta").isNull(), None)

@@ -2,7 +2,7 @@
 
 Spark estimates a join's output as the product of its inputs, so a derived table
 like the roster (calendar x trips) never qualifies for an automatic broadcast even
-when it holds a few thousand rows. A bounded count settles it: the side is
+when it holds a few thousand rows. A count settles it: the side is
 broadcast when it has at most ``max_rows`` rows, and otherwise left to the planner's
 shuffle join (and adaptive execution's runtime choice).
 """
@@ -17,8 +17,8 @@ DEFAULT_MAX_BROADCAST_ROWS = 1_000_000
 
 
 def has_at_most(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; reads at most max_rows + 1."""
-    return df.limit(max_rows + 1).count() <= max_rows
+    """True when ``df`` has at most ``max_rows`` rows, counted where they are."""
+    return df.count() <= max_rows
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:

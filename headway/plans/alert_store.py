@@ -8,6 +8,8 @@ route_id then start; readers see the newest committed version.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from headway.config import DEFAULT_POLICY, Policy
@@ -20,6 +22,9 @@ def _null_safe_on(left: DataFrame, right: DataFrame, keys: list[str]):
     return [left[k].eqNullSafe(right[k]) for k in keys]
 
 
+logger = logging.getLogger(__name__)
+
+
 class AlertStore:
     def __init__(self, spark: SparkSession, store_root: str, policy: Policy = DEFAULT_POLICY):
         self.spark = spark
@@ -40,11 +45,17 @@ class AlertStore:
 
         Fails without writing when there are no occurrences.
         """
-        state = alert_ops.occurrence_state(snapshots)
-        if not state.take(1):
-            raise RuntimeError("no alert occurrences in the snapshots; the alerts table was not written")
-        self.store.write_alerts_state(state)
-        return alert_ops.alert_effect_counts(self.occurrences())
+        state = alert_ops.occurrence_state(snapshots).persist()
+        try:
+            if not state.take(1):
+                raise RuntimeError("no alert occurrences in the snapshots; the alerts table was not written")
+            self.store.write_alerts_state(state)
+        finally:
+            state.unpersist()
+        counts = alert_ops.alert_effect_counts(self.occurrences())
+        for row in counts.collect():
+            logger.info("alert occurrences with effect %s: %s", *row)
+        return counts
 
     def upsert(self, snapshots: DataFrame) -> None:
         """Merge a batch of snapshots by occurrence key (a null direction matches null).
@@ -52,7 +63,13 @@ class AlertStore:
         Occurrences the batch does not touch are carried over as they are; touched ones
         merge the stored state with the batch's. Applying a batch twice changes nothing.
         """
-        batch = alert_ops.occurrence_state(snapshots)
+        batch = alert_ops.occurrence_state(snapshots).persist()
+        try:
+            self._merge(batch)
+        finally:
+            batch.unpersist()
+
+    def _merge(self, batch: DataFrame) -> None:
         current = self.state()
         if current is None:
             self.store.write_alerts_state(batch)

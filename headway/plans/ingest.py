@@ -11,7 +11,7 @@ next run reprocesses them; partitions are replaced, never appended, so that is s
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,6 +39,8 @@ class RunResult:
 
     outcomes: dict
     manifest_version: int | None
+    #: Why a date ended in error, where its processing failed.
+    reasons: dict = field(default_factory=dict)
 
     @property
     def recorded(self) -> list:
@@ -62,10 +64,11 @@ class DailyRefresh:
         return self.store.read_manifest(initial)
 
     def select(self, manifest: DataFrame, forced_date: dt.date | None = None,
-               start_date: dt.date | None = None, limit: int = 0) -> list:
-        """The chosen index rows, collected: at most one per calendar day."""
+               start_date: dt.date | None = None, limit: int = 0) -> list[dt.date]:
+        """The chosen dates, collected: at most one per calendar day."""
         index = self.tables.partition_index()
-        chosen = inc.backfill_selection(index, manifest, forced_date, start_date, limit).collect()
+        rows = inc.backfill_selection(index, manifest, forced_date, start_date, limit).select("service_date").collect()
+        chosen = [r["service_date"] for r in rows]
         if forced_date is not None and not chosen:
             raise ValueError(f"{forced_date} is not in the partition index")
         return chosen
@@ -75,29 +78,36 @@ class DailyRefresh:
         manifest = self.manifest(initial_manifest)
         chosen = self.select(manifest, forced_date, start_date, limit)
         if not chosen:
-            return RunResult({}, None)
-        try:
-            outcomes = self._process(chosen)
-        except Exception:
-            # A bad source file fails the whole batch; retry date by date so one bad
-            # date ends in error while the others carry on.
-            outcomes = {}
-            for row in chosen:
-                try:
-                    outcomes.update(self._process([row]))
-                except Exception:
-                    outcomes[row["service_date"]] = "error"
-        chosen_df = self.spark.createDataFrame(chosen, schemas.PARTITION_INDEX)
+            first = self.store.latest_version(self.store.manifest_root) is None
+            return RunResult({}, self.store.write_manifest(manifest) if first else None)
+        reasons: dict = {}
+        outcomes = self._attempt(chosen, reasons)
+        chosen_df = self._indexed(chosen)
         status_df = self.spark.createDataFrame(
             [(d, s) for d, s in outcomes.items()], "service_date date, status string"
         )
         new_manifest = inc.manifest_upsert(manifest, chosen_df.join(status_df, "service_date"))
         version = self.store.write_manifest(new_manifest)
-        return RunResult(outcomes, version)
+        return RunResult(outcomes, version, reasons)
+
+    def _indexed(self, dates: list[dt.date]) -> DataFrame:
+        """The dates' index rows, whose revision times never leave Spark."""
+        return self.tables.partition_index().where(F.col("service_date").isin(dates))
 
-    def _process(self, chosen: list) -> dict:
-        dates = [r["service_date"] for r in chosen]
-        selected = self.spark.createDataFrame(chosen, schemas.PARTITION_INDEX)
+    def _attempt(self, dates: list[dt.date], reasons: dict) -> dict:
+        """Process the dates in one batch. One bad source file fails all of it, so a failed
+        batch is halved until the bad dates stand alone; these end in error."""
+        try:
+            return self._process(dates)
+        except Exception as error:
+            if len(dates) == 1:
+                reasons[dates[0]] = str(error)
+                return {dates[0]: "error"}
+            half = len(dates) // 2
+            return self._attempt(dates[:half], reasons) | self._attempt(dates[half:], reasons)
+
+    def _process(self, dates: list[dt.date]) -> dict:
+        selected = self._indexed(dates)
         events = read_stop_events(self.spark, self.tables.path("stop_events"), dates).select(STOP_EVENT_COLUMNS)
         calendar = self.tables.service_calendar().where(F.col("service_date").isin(dates))
         trips = self.tables.trips()
@@ -114,8 +124,15 @@ class DailyRefresh:
             roster, schedule_ops.used_stop_times(self.tables.stop_times(), versions)
         )
         footprint = schedule_ops.schedule_footprint(stop_calls)
-        self.store.replace_dates("hourly_delay", summary, replaced, schemas.HOURLY_DELAY)
-        self.store.replace_dates("footprint", footprint, replaced, schemas.FOOTPRINT)
+        # Both results are complete before either is stored, so that a failure stores neither.
+        summary, footprint = summary.persist(), footprint.persist()
+        try:
+            summary.count(), footprint.count()
+            self.store.replace_dates("hourly_delay", summary, replaced, schemas.HOURLY_DELAY)
+            self.store.replace_dates("footprint", footprint, replaced, schemas.FOOTPRINT)
+        finally:
+            summary.unpersist()
+            footprint.unpersist()
         return outcomes
 
     def backfill(self, batch: int, start_date: dt.date | None = None,

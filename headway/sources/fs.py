@@ -15,3 +15,11 @@ def hadoop_path(spark: SparkSession, path: str):
 def path_exists(spark: SparkSession, path: str) -> bool:
     p, fs = hadoop_path(spark, path)
     return bool(fs.exists(p))
+
+
+def stream_folder(spark: SparkSession, path: str) -> tuple[str, str | None]:
+    """Where a stream finds a table: its folder, or that of a single file and the file's name."""
+    p, fs = hadoop_path(spark, path)
+    if fs.getFileStatus(p).isDirectory():
+        return path, None
+    return p.getParent().toString(), p.getName()

@@ -33,8 +33,8 @@ from headway.sources.tables import read_csv
 _INSTANT_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
-def committed_versions(spark: SparkSession, root: str) -> list[int]:
-    """Version numbers under ``root`` whose write committed, ascending."""
+def committed_versions(spark: SparkSession, root: str, complete: bool = True) -> list[int]:
+    """Version numbers under ``root``, ascending: those whose write committed, or all."""
     p, fs = hadoop_path(spark, root)
     if not fs.exists(p):
         return []
@@ -43,11 +43,16 @@ def committed_versions(spark: SparkSession, root: str) -> list[int]:
         name = status.getPath().getName()
         if status.isDirectory() and name.startswith("v=") and name[2:].isdigit():
             marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-            if fs.exists(marker):
+            if not complete or fs.exists(marker):
                 out.append(int(name[2:]))
     return sorted(out)
 
 
+def next_version(spark: SparkSession, root: str) -> int:
+    """A number above every version, so that one left half-written is never in the way."""
+    return max(committed_versions(spark, root, complete=False), default=0) + 1
+
+
 def version_path(root: str, version: int) -> str:
     return f"{root.rstrip('/')}/v={version:08d}"
 
@@ -176,7 +181,7 @@ class Store:
 
     def write_manifest(self, manifest: DataFrame) -> int:
         """Commit ``manifest`` as a new version, ordered by date; returns the version."""
-        v = (self.latest_version(self.manifest_root) or 0) + 1
+        v = next_version(self.spark, self.manifest_root)
         (
             manifest.select([F.col(f.name).cast(f.dataType) for f in schemas.MANIFEST.fields])
             .orderBy("service_date")
@@ -195,7 +200,7 @@ class Store:
 
     def write_alerts_state(self, state: DataFrame) -> int:
         """Commit the alerts table as a new version, ordered by route_id then start."""
-        v = (self.latest_version(self.alerts_root) or 0) + 1
+        v = next_version(self.spark, self.alerts_root)
         state.orderBy("route_id", "start").write.mode("errorifexists").parquet(
             version_path(self.alerts_root, v)
         )

@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from headway import schemas
 from headway.config import DEFAULT_POLICY, Policy
 from headway.operators import alerts as alert_ops
+from headway.sources.fs import stream_folder
 from headway.sources.store import fresh_store_root
+from headway.sources.tables import Tables
 from headway.streaming.sink import KeyedUpsertLog
 
 
@@ -53,7 +55,6 @@ def run_alert_compaction(spark: SparkSession, source_dir: str, sink_dir: str, ch
 def stream_alert_occurrences(spark: SparkSession, root: str) -> DataFrame:
     """Compact the folder's alert archive as a stream; the occurrence table once drained."""
     base = fresh_store_root(spark, "stream_alert_occurrences")
-    sink = run_alert_compaction(
-        spark, root, f"{base}/occurrences", f"{base}/_checkpoint", file_glob="alert_snapshots*.parquet"
-    )
+    folder, name = stream_folder(spark, Tables(spark, root).path("alert_snapshots"))
+    sink = run_alert_compaction(spark, folder, f"{base}/occurrences", f"{base}/_checkpoint", file_glob=name)
     return sink.current(schemas.ALERTS)

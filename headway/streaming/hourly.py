@@ -13,6 +13,7 @@ from headway import schemas
 from headway.config import DEFAULT_POLICY, Policy
 from headway.operators import delay as delay_ops
 from headway.operators import schedule as schedule_ops
+from headway.sources.fs import stream_folder
 from headway.sources.store import fresh_store_root
 from headway.sources.tables import Tables
 from headway.streaming.sink import KeyedUpsertLog
@@ -56,7 +57,6 @@ def stream_hourly_delay(spark: SparkSession, root: str) -> DataFrame:
     tables = Tables(spark, root)
     roster = schedule_ops.scheduled_roster(tables.service_calendar(), tables.trips())
     base = fresh_store_root(spark, "stream_hourly_delay")
-    sink = run_hourly_delay(
-        spark, root, roster, f"{base}/hourly", f"{base}/_checkpoint", file_glob="stop_events*.parquet"
-    )
+    folder, name = stream_folder(spark, tables.path("stop_events"))
+    sink = run_hourly_delay(spark, folder, roster, f"{base}/hourly", f"{base}/_checkpoint", file_glob=name)
     return sink.current(schemas.HOURLY_DELAY)

@@ -1,5 +1,7 @@
 import datetime as dt
+import os
 import tempfile
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -123,3 +125,43 @@ def test_missing_manifest_reads_as_empty_typed_table(spark):
     store = Store(spark, tempfile.mkdtemp(prefix="headway-store-"))
     m = store.read_manifest()
     assert m.count() == 0 and m.schema == schemas.MANIFEST
+
+
+def test_first_run_with_nothing_stale_keeps_the_whole_manifest(spark, folder):
+    refresh = DailyRefresh(spark, folder, tempfile.mkdtemp(prefix="headway-store-"))
+    given = refresh.tables.partition_index().selectExpr("service_date", "last_modified", "'ok' as status")
+    assert refresh.run(initial_manifest=given).outcomes == {}
+    assert sorted(refresh.manifest().collect()) == sorted(given.collect())
+
+
+def test_half_written_versions_do_not_block_the_next(spark, folder):
+    store = Store(spark, tempfile.mkdtemp(prefix="headway-store-"))
+    store.write_manifest(store.read_manifest())
+    for root in (store.manifest_root, store.alerts_root):
+        os.makedirs(f"{root}/v=00000002/_temporary")
+    assert store.write_manifest(spark.createDataFrame([(D1, ts(1), "ok")], schemas.MANIFEST)) == 3
+    assert store.read_manifest().count() == 1
+    assert store.write_alerts_state(spark.createDataFrame([("Red", ts(1))], "route_id string, start timestamp")) == 3
+
+
+def test_failed_dates_store_nothing_and_say_why(spark, folder):
+    spark.createDataFrame([("T1", "x")], "trip_id string, static_version_key string").write.mode("overwrite").parquet(f"{folder}/stop_times.parquet")
+    refresh = DailyRefresh(spark, folder, tempfile.mkdtemp(prefix="headway-store-"))
+    result = refresh.run()
+    assert result.outcomes[D2] == "error" and result.reasons[D2]
+    assert result.outcomes[D4] == "empty"
+    assert not os.path.exists(f"{refresh.store.hourly_delay_path}/service_date={D2.isoformat()}")
+
+
+def test_revision_in_a_repeated_hour_is_recorded_exactly(spark, folder):
+    os.environ["TZ"] = "America/New_York"
+    time.tzset()
+    try:
+        index = spark.sql(f"select date'{D2}' as service_date, timestamp'2023-11-05T06:30:00Z' as last_modified, 'u' as file_url")
+        index.write.mode("overwrite").parquet(f"{folder}/partition_index.parquet")
+        refresh = DailyRefresh(spark, folder, tempfile.mkdtemp(prefix="headway-store-"))
+        refresh.run()
+        assert refresh.manifest().selectExpr("unix_seconds(last_modified)").first()[0] == 1699165800
+    finally:
+        os.environ["TZ"] = "UTC"
+        time.tzset()

@@ -125,3 +125,11 @@ def test_labels_fall_back(spark):
     assert got[("Red-A", "DETOUR")] == ("Red Line (Ashmont)", "Toward Alewife", "Detour")
     assert got[("Red-A", "ODD")][2] == "ODD"
     assert got[("Ghost", None)] == ("Ghost", "Direction false", None)
+
+
+def test_trend_exactly_at_the_limit_is_not_flat(spark):
+    values = [10.1, 20.3, 30.7] * 3 + [16.1, 26.3, 36.7] * 3
+    rows = [("Blue", f"2024-02-{i + 1:02d}", v) for i, v in enumerate(values)]
+    trend = spark.createDataFrame(rows, "line string, service_date string, delay_p50_sec double")
+    lines = spark.createDataFrame([("Blue",)], "line string")
+    assert [tuple(r) for r in reports.trend_delta(lines, trend).collect()] == [("Blue", 6.0, "worse")]

@@ -7,8 +7,8 @@ from headway.operators import alerts as alert_ops
 from headway.operators import delay, schedule
 from headway.plans.workload import Workload
 from headway.sources.tables import Tables
-from headway.streaming.alerts import run_alert_compaction
-from headway.streaming.hourly import run_hourly_delay
+from headway.streaming.alerts import run_alert_compaction, stream_alert_occurrences
+from headway.streaming.hourly import run_hourly_delay, stream_hourly_delay
 
 
 def _split(df, folder, parts):
@@ -62,3 +62,22 @@ def test_candidates_keep_unusable_delays_out_of_counts(spark, sf0001):
     usable = w.candidates.where("arrival_delay_sec is not null").count()
     assert w.summary.groupBy().sum("n").first()[0] == usable
     assert delay.hourly_delay_summary(w.candidates).where("n = 0").count() == 0
+
+
+def test_tables_of_several_files_are_streamed_whole(spark, sf0001, tmp_path):
+    tables = Tables(spark, sf0001)
+    tables.alert_snapshots_raw().repartition(3).write.parquet(f"{tmp_path}/alert_snapshots.parquet")
+    for folder in (sf0001, str(tmp_path)):
+        got = sorted(stream_alert_occurrences(spark, folder).collect(), key=str)
+        snapshots = alert_ops.scan_alert_snapshots(tables.alert_snapshots_raw())
+        assert got == sorted(alert_ops.alert_occurrences(snapshots).select(alert_ops.OCCURRENCE_COLUMNS).collect(), key=str)
+
+
+def test_arrivals_stored_by_date_are_streamed_whole(spark, sf0001, tmp_path):
+    tables = Tables(spark, sf0001)
+    few = tables.stop_events().where("service_date between '2024-03-01' and '2024-04-10'")
+    few.write.partitionBy("service_date").parquet(f"{tmp_path}/stop_events.parquet")
+    for name in ("trips", "stop_times", "service_calendar"):
+        spark.read.parquet(tables.path(name)).write.parquet(f"{tmp_path}/{name}.parquet")
+    got = stream_hourly_delay(spark, str(tmp_path)).collect()
+    assert got and sorted(got) == sorted(Workload(spark, str(tmp_path)).summary.collect())
