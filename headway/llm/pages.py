@@ -17,9 +17,11 @@ from dataclasses import dataclass
 from urllib.parse import unquote
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from headway.llm.arrays import slices
 from headway.llm.neighbours import in_order
@@ -166,23 +168,9 @@ def url_key(url: str | None) -> tuple[str, str]:
     return host.lower(), unquote(path).rstrip("/")
 
 
-_PARSED = "page_id long, url string, place_key string, lines array<string>, kinds array<int>"
-
-
-def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches, "html"):
-        parsed = [text_lines(page or "") for page in batch.column("html").to_pylist()]
-        keys = ["\0".join(url_key(url)) for url in batch.column("url").to_pylist()]
-        yield pa.RecordBatch.from_arrays(
-            [
-                batch.column("page_id"),
-                batch.column("url"),
-                pa.array(keys, pa.string()),
-                pa.array([[x for x, _ in p] for p in parsed], pa.list_(pa.string())),
-                pa.array([[k for _, k in p] for p in parsed], pa.list_(pa.int32())),
-            ],
-            ["page_id", "url", "place_key", "lines", "kinds"],
-        )
+@F.pandas_udf(T.StringType())
+def _place_key(urls: pd.Series) -> pd.Series:
+    return urls.map(lambda url: "\0".join(url_key(url)))
 
 
 def _nearness(a: str, b: str) -> int:
@@ -205,10 +193,12 @@ def _difference(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return page_id, url, main_text(lines, kinds, shared)
 
     before = row = None
-    for batch in batches:
+    for batch in slices(batches, "html"):
         out = []
-        columns = ("range", "page_id", "url", "place_key", "lines", "kinds", "place")
-        for after in zip(*(batch.column(c).to_pylist() for c in columns)):
+        columns = ("range", "page_id", "url", "place_key", "html", "place")
+        for in_range, page_id, url, key, page, place in zip(*(batch.column(c).to_pylist() for c in columns)):
+            parsed = text_lines(page or "")
+            after = (in_range, page_id, url, key, [x for x, _ in parsed], [k for _, k in parsed], place)
             same = row is not None and after[0] == row[0]
             if row is not None and row[-1] == 0:
                 out.append(settle(before, row, after if same else None))
@@ -229,8 +219,8 @@ def extract_text(pages: DataFrame) -> DataFrame:
 
     Null html is empty. A page without a URL, or alone on its host, is judged by markup only.
     """
-    parsed = pages.select("page_id", "url", "html").mapInArrow(_parse, _PARSED)
-    keyed = parsed.withColumn("place_key", F.concat_ws("\0", "place_key", F.lpad(F.coalesce(F.col("page_id").cast("string"), F.lit("")), 20, "0")))
+    rows = pages.select("page_id", "url", "html")
+    keyed = rows.withColumn("place_key", F.concat_ws("\0", _place_key("url"), F.lpad(F.coalesce(F.col("page_id").cast("string"), F.lit("")), 20, "0")))
     return in_order(keyed, "place_key").mapInArrow(_difference, "page_id long, url string, text string")
 
 
