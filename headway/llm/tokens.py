@@ -14,6 +14,7 @@ from __future__ import annotations
 import json
 import os
 import re
+import struct
 import unicodedata
 from collections.abc import Callable, Iterator
 
@@ -60,7 +61,12 @@ class TokenAutomaton:
         self.pattern = regex.compile(split["pattern"]["Regex"].replace(r"\s", r"\p{White_Space}"))
         self.specials = re.compile("(" + "|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) + ")") if self.special else None
         self.arcs: dict[tuple[int, int], bool] = {}
-        self.prefixes = {token[:size] for token in self.ids for size in range(1, len(token) + 1)}
+        whole = {text: token for text, token in self.ids.items() if self._is_whole(token)}
+        #: Tokens inside a word by their text; -1 for a text that only begins one.
+        self.spelled = {text[:size]: -1 for text in whole for size in range(1, len(text))} | whole
+        #: Tokens that close a word.
+        self.closing = {text.removesuffix(self.end): token for text, token in whole.items() if text.endswith(self.end)}
+        self.longest = max(map(len, self.closing))
         self.words: dict[str, list[int]] = {}
 
     def may_follow(self, a: int, b: int) -> bool:
@@ -86,31 +92,61 @@ class TokenAutomaton:
                 a, a_merged = self.parts[a][1], a_born
 
     def encode_word(self, word: str) -> list[int]:
-        """The path of the automaton that spells a pre-split word."""
-        symbols = [self.alphabet[b] for b in word.encode()]
-        size = len(symbols)
-        text = "".join(symbols)
-        whole = self.ids.get(text + self.end)
-        if whole is not None and (size == 1 or self._is_whole(whole)):
-            return [whole]
-        came: list[tuple[int, int] | None] = [None] * (size + 1)
-        came[0] = (-1, 0)
-        for at in range(size):
-            if came[at] is None:
-                continue
-            last = came[at][0]
-            for to in range(at + 1, size + 1):
-                piece = text[at:to]
-                if piece not in self.prefixes:
+        """The path of the automaton that spells a pre-split word.
+
+        The longest token is nearly always right; where no arc leads to it, the word is searched.
+        """
+        text = word if word.isascii() and word.isprintable() else "".join([self.alphabet[b] for b in word.encode()])
+        size, at, last, path = len(text), 0, -1, []
+        arcs, spelled, closing = self.arcs, self.spelled.get, self.closing.get
+        while True:
+            if size - at <= self.longest:
+                token = closing(text[at:])
+                if token is not None and (last < 0 or (arcs[last, token] if (last, token) in arcs else self.may_follow(last, token))):
+                    path.append(token)
+                    return path
+            token = -1
+            for to in range(at + 1, size):
+                known = spelled(text[at:to])
+                if known is None:
                     break
-                token = self.ids.get(piece + self.end if to == size else piece)
-                if token is not None and came[to] is None and self._is_whole(token) and (last < 0 or self.may_follow(last, token)):
-                    came[to] = (token, at)
-        path, at = [], size
-        while at:
-            token, at = came[at]
+                if known >= 0:
+                    token, end = known, to
+            if token < 0 or not (last < 0 or (arcs[last, token] if (last, token) in arcs else self.may_follow(last, token))):
+                return self._search(text)
             path.append(token)
-        return path[::-1]
+            at, last = end, token
+
+    def _search(self, text: str) -> list[int]:
+        """The path, long tokens first. Each place of the word lies on one path at most, so a
+        place that leads nowhere is never tried again."""
+        size = len(text)
+        path, ends, open_ways, seen = [-1], [0], [self._ways(text, 0)], {0}
+        while ends[-1] < size:
+            if not open_ways[-1]:
+                path.pop(), ends.pop(), open_ways.pop()
+                continue
+            token, to = open_ways[-1].pop()
+            if to in seen or not (path[-1] < 0 or self.may_follow(path[-1], token)):
+                continue
+            seen.add(to)
+            path.append(token), ends.append(to), open_ways.append(self._ways(text, to) if to < size else [])
+        return path[1:]
+
+    def _ways(self, text: str, at: int) -> list[tuple[int, int]]:
+        """Tokens that stand at a place of the word and where they end, the longest last."""
+        size, spelled, ways = len(text), self.spelled, []
+        for to in range(at + 1, size):
+            token = spelled.get(text[at:to])
+            if token is None:
+                break
+            if token >= 0:
+                ways.append((token, to))
+        if size - at <= self.longest:
+            token = self.closing.get(text[at:], -1)
+            if token >= 0:
+                ways.append((token, size))
+        return ways
 
     def _is_whole(self, token: int) -> bool:
         """Whether the token's own parts may stand together until it is made."""
@@ -153,7 +189,8 @@ class _Runs(dict):
         self.automaton = automaton
 
     def __missing__(self, run: bytes) -> bytes:
-        ids = np.array(self.automaton.encode_run(run.decode()), "<u4").tobytes()
+        found = self.automaton.encode_run(run.decode())
+        ids = struct.pack(f"<{len(found)}I", *found)
         if len(run) < 64:
             if len(self) >= CACHE_WORDS:
                 self.clear()
