@@ -28,8 +28,8 @@ from pyspark.sql import types as T
 
 from headway.llm.arrays import slices
 
-#: Words whose encoding a task keeps at hand.
-CACHE_WORDS = 500_000
+#: Words whose encoding a task keeps at hand (about 150 MB), and arcs (about 30 MB).
+CACHE_WORDS, CACHE_ARCS = 700_000, 200_000
 
 
 def byte_alphabet() -> list[str]:
@@ -47,7 +47,6 @@ class TokenAutomaton:
         self.end = model.get("end_of_word_suffix") or ""
         self.ids: dict[str, int] = model["vocab"]
         self.special = {t["content"]: t["id"] for t in settings["added_tokens"]}
-        self.labels = {i: t for t, i in [*self.ids.items(), *self.special.items()]}
         self.rank: dict[tuple[int, int], int] = {}
         self.parts: dict[int, tuple[int, int]] = {}
         self.born: dict[int, int] = {}
@@ -67,12 +66,15 @@ class TokenAutomaton:
         #: Tokens that close a word.
         self.closing = {text.removesuffix(self.end): token for text, token in whole.items() if text.endswith(self.end)}
         self.longest = max(map(len, self.closing))
+        self.arcs.clear()
         self.words: dict[str, list[int]] = {}
 
     def may_follow(self, a: int, b: int) -> bool:
         """Whether there is an arc from a's state over b."""
         known = self.arcs.get((a, b))
         if known is None:
+            if len(self.arcs) >= CACHE_ARCS:
+                self.arcs.clear()
             known = self.arcs[a, b] = self._build_arc(a, b)
         return known
 
@@ -174,7 +176,7 @@ class TokenAutomaton:
             for word in [plain] if plain.isascii() and plain.isalpha() else self.pattern.findall(plain):
                 ids = self.words.get(word)
                 if ids is None:
-                    if len(self.words) >= CACHE_WORDS // 2:
+                    if len(self.words) >= CACHE_WORDS // 4:
                         self.words.clear()
                     ids = self.words[word] = self.encode_word(word)
                 out += ids
@@ -182,17 +184,22 @@ class TokenAutomaton:
 
 
 class _Runs(dict):
-    """Encoded runs by their UTF-8 text, worked out when first met."""
+    """Encoded runs by their UTF-8 text, worked out when first met. When half of the room is
+    used, the runs so far become the older half; those met again move back."""
 
     def __init__(self, automaton: TokenAutomaton) -> None:
         super().__init__()
         self.automaton = automaton
+        self.older: dict[bytes, bytes] = {}
 
     def __missing__(self, run: bytes) -> bytes:
-        found = self.automaton.encode_run(run.decode())
-        ids = struct.pack(f"<{len(found)}I", *found)
+        ids = self.older.get(run)
+        if ids is None:
+            found = self.automaton.encode_run(run.decode())
+            ids = struct.pack(f"<{len(found)}I", *found)
         if len(run) < 64:
-            if len(self) >= CACHE_WORDS:
+            if len(self) >= CACHE_WORDS // 2:
+                self.older = dict(self)
                 self.clear()
             self[run] = ids
         return ids
@@ -240,13 +247,18 @@ def encode(docs: DataFrame, path: str) -> DataFrame:
     return _map(docs, task, "token_ids", "binary")
 
 
+def labels(settings: dict) -> dict[int, str]:
+    """The text of each token id."""
+    return {i: t for t, i in settings["model"]["vocab"].items()} | {t["id"]: t["content"] for t in settings["added_tokens"]}
+
+
 def decode(tokens: DataFrame, path: str) -> DataFrame:
     """Add decoded: the labels of token_ids joined by spaces, as the tokenizer has no decoder of
     its own. Null ids give an empty text. A column of that name is replaced."""
-    shared = tokens.sparkSession.sparkContext.broadcast(read_settings(path))
+    shared = tokens.sparkSession.sparkContext.broadcast(labels(read_settings(path)))
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        label = _runs(shared).automaton.labels.__getitem__
+        label = shared.value.__getitem__
         for batch in slices(batches, "token_ids"):
             texts = [" ".join(map(label, np.frombuffer(ids or b"", "<u4").tolist())) for ids in batch.column("token_ids").to_pylist()]
             yield _with_column(batch, "decoded", pa.array(texts, pa.string()))
