@@ -23,3 +23,25 @@ def stream_folder(spark: SparkSession, path: str) -> tuple[str, str | None]:
     if fs.getFileStatus(p).isDirectory():
         return path, None
     return p.getParent().toString(), p.getName()
+
+
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders in a folder."""
+    p, fs = hadoop_path(spark, path)
+    return sorted(status.getPath().getName() for status in fs.listStatus(p))
+
+
+def move_part_files(spark: SparkSession, written: str, targets: dict[str, str]) -> None:
+    """Give Spark's output files fixed names: move the single part file of each folder to its
+    target, then remove ``written``, the folder of this run that held them."""
+    for folder, target in targets.items():
+        (part,) = [name for name in list_names(spark, folder) if name.startswith("part-")]
+        source, fs = hadoop_path(spark, f"{folder}/{part}")
+        to, _ = hadoop_path(spark, target)
+        if fs.exists(to):
+            raise FileExistsError(target)
+        fs.mkdirs(to.getParent())
+        if not fs.rename(source, to):
+            raise OSError(f"could not move {source} to {target}")
+    p, fs = hadoop_path(spark, written)
+    fs.delete(p, True)
