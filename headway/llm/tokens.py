@@ -28,8 +28,8 @@ from pyspark.sql import types as T
 
 from headway.llm.arrays import slices
 
-#: Words whose encoding a task keeps at hand (about 150 MB), and arcs (about 30 MB).
-CACHE_WORDS, CACHE_ARCS = 700_000, 200_000
+#: Words whose encoding a task keeps at hand (about 60 MB), and arcs (about 20 MB).
+CACHE_WORDS, CACHE_ARCS = 300_000, 120_000
 
 
 def byte_alphabet() -> list[str]:
@@ -210,10 +210,10 @@ _held: dict[int, _Runs] = {}
 
 def _runs(shared: Broadcast) -> _Runs:
     """One table for all tasks of a worker process."""
-    key = hash(json.dumps(shared.value["model"]["merges"][:50]) + str(len(shared.value["model"]["vocab"])))
+    key = hash(shared.value)
     if key not in _held:
         _held.clear()
-        _held[key] = _Runs(TokenAutomaton(shared.value))
+        _held[key] = _Runs(TokenAutomaton(json.loads(shared.value)))
     return _held[key]
 
 
@@ -236,7 +236,8 @@ def read_settings(path: str) -> dict:
 def encode(docs: DataFrame, path: str) -> DataFrame:
     """Add token_ids: the ids of the whole text as little-endian 32-bit integers, the form in
     which training reads them. A null text is empty. A column of that name is replaced."""
-    shared = docs.sparkSession.sparkContext.broadcast(read_settings(path))
+    # As text, a tenth of what the parsed settings take in every worker process.
+    shared = docs.sparkSession.sparkContext.broadcast(json.dumps(read_settings(path)))
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         find = _runs(shared).__getitem__
