@@ -36,8 +36,8 @@ PATTERNS = {
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-#: What a text must contain for a pattern to be tried.
-_NEEDS = {"email": "@", "ip": ".", "phone": "+"}
+#: IP addresses and cards are only looked for in texts with a match of this.
+_NUMBERS = r"[0-9](?:\.[0-9]+\.[0-9]+\.[0-9]|(?:[ -]?[0-9]){12})"
 _TERM = r"[\p{L}][\p{L}\p{M}\p{N}'_-]{2,}+"
 _SPANS = "array<struct<kind:string,start:int,end:int>>"
 
@@ -59,33 +59,47 @@ def _valid(kind: str, match: Column) -> Column:
 
 def _located(kind: str, text: Column, pattern: str, valid: Callable[[Column], Column]) -> Column:
     """The valid matches with their limits in characters: the lengths of the pieces between
-    matches and of the matches add up to the limits."""
-    pieces, matches = F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    matches and of the matches add up to the limits. The last piece has no match after it."""
+    pairs = F.arrays_zip(F.split(text, pattern, -1).alias("piece"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("match"))
     start = F.struct(F.lit(0).alias("end"), F.array().cast("array<struct<kind:string,start:int,end:int,value:string>>").alias("found"))
 
     def step(state: Column, pair: Column) -> Column:
         begin = state["end"] + F.length(pair["piece"])
         end = begin + F.length(pair["match"])
         found = F.array(F.struct(F.lit(kind).alias("kind"), begin.alias("start"), end.alias("end"), pair["match"].alias("value")))
-        grown = F.when(valid(pair["match"]), F.concat(state["found"], found)).otherwise(state["found"])
+        grown = F.when(pair["match"].isNotNull() & valid(pair["match"]), F.concat(state["found"], found)).otherwise(state["found"])
         return F.struct(end.alias("end"), grown.alias("found"))
 
-    pairs = F.arrays_zip(F.slice(pieces, F.lit(1), F.size(matches)).alias("piece"), matches.alias("match"))
     return F.aggregate(pairs, start, step, lambda state: state["found"])
 
 
 def _protected(text: Column) -> Column:
     """Protected data of a text, by kind, then start."""
     none = F.array().cast("array<struct<kind:string,start:int,end:int,value:string>>")
-    found = []
-    for kind, pattern in PATTERNS.items():
-        here = F.contains(text, F.lit(_NEEDS[kind])) if kind in _NEEDS else text.rlike("[0-9](?:[ -]?[0-9]){12}")
-        found.append(F.when(here, _located(kind, text, pattern, partial(_valid, kind))).otherwise(none))
-    return F.concat(*found)
+
+    def found(kind: str) -> Column:
+        return _located(kind, text, PATTERNS[kind], partial(_valid, kind))
+
+    return F.concat(
+        F.when(F.contains(text, F.lit("@")), found("email")).otherwise(none),
+        F.when(text.rlike(_NUMBERS), F.concat(found("ip"), found("card"))).otherwise(none),
+        F.when(F.contains(text, F.lit("+")), found("phone")).otherwise(none),
+    )
 
 
 def _terms(text: Column) -> Column:
-    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(_TERM), F.lit(0)))
+    return F.regexp_extract_all(F.lower(text), F.lit(_TERM), F.lit(0))
+
+
+def _neighbours(text: Column, protected: Column) -> Column:
+    """(value, term) for each term next to a protected value."""
+
+    def of(p: Column) -> Column:
+        before = F.substring(text, F.greatest(p["start"] - REACH, F.lit(0)) + 1, F.least(p["start"], F.lit(REACH)))
+        terms = _terms(F.concat_ws(" ", before, F.substring(text, p["end"] + 1, F.lit(REACH))))
+        return F.transform(F.array_distinct(terms), lambda term: F.struct(p["value"].alias("value"), term.alias("term")))
+
+    return F.flatten(F.transform(protected, of))
 
 
 def disclosing_terms(found: DataFrame, threshold: float = THRESHOLD, support: int = SUPPORT) -> DataFrame:
@@ -93,26 +107,19 @@ def disclosing_terms(found: DataFrame, threshold: float = THRESHOLD, support: in
 
     Only terms next to protected data can qualify; for these, all documents are counted.
     """
-    holders = found.where(F.size("protected") > 0)
-    near = holders.select("text", F.explode("protected").alias("p")).select(
-        F.col("p.value").alias("value"),
-        F.explode(
-            _terms(
-                F.concat_ws(
-                    " ",
-                    F.substring("text", F.greatest(F.col("p.start") - REACH, F.lit(0)) + 1, F.least(F.col("p.start"), F.lit(REACH))),
-                    F.substring("text", F.col("p.end") + 1, F.lit(REACH)),
-                )
-            )
-        ).alias("term"),
-    )
-    together = checkpointed(near.distinct().groupBy("term").agg(F.count("*").alias("values")).where(F.col("values") >= support))
-    totals = found.agg(F.count("*").alias("n"), F.count_if(F.size("protected") > 0).alias("c")).first()
-    if not totals["c"]:
-        return together.select("term").limit(0)
+    # One pass gives the terms next to each value and, as rows without a term, the numbers of
+    # documents with protected data (value is empty) and without (value is null).
+    document = F.struct(F.when(F.size("protected") > 0, "").alias("value"), F.lit(None).cast("string").alias("term"))
+    rows = F.concat(F.array(document), _neighbours(F.col("text"), F.col("protected")))
+    near = checkpointed(found.select(F.explode_outer(rows).alias("r")).groupBy("r.value", "r.term").agg(F.count("*").alias("n")))
+    totals = {r["value"]: r["n"] for r in near.where("term is null").collect()}
+    holders = totals.get("", 0)
+    together = near.where("term is not null").groupBy("term").agg(F.count("*").alias("values")).where(F.col("values") >= support)
+    if not holders:
+        return together.select("term")
     judged = F.broadcast(together) if together.count() <= BROADCAST_TERMS else together
-    seen = found.select(F.explode(_terms(F.col("text"))).alias("term")).join(judged, "term").groupBy("term", "values").agg(F.count("*").alias("documents"))
-    n, c = F.lit(float(totals["n"] + 1)), F.lit(float(totals["c"]))
+    seen = found.select(F.explode_outer(F.array_distinct(_terms(F.col("text")))).alias("term")).join(judged, "term").groupBy("term", "values").agg(F.count("*").alias("documents"))
+    n, c = F.lit(float(sum(totals.values()) + 1)), F.lit(float(holders))
     disclosed = F.log(F.least("values", "documents") * n / (F.col("documents") * c)) / F.log(n / c)
     return seen.where(disclosed >= threshold).select("term")
 
@@ -121,7 +128,8 @@ def _disclosing(terms: Column) -> Column:
     """The spans of a text's words that are among the terms."""
     text = F.coalesce("text", F.lit(""))
     words = _located("term", text, _TERM, lambda word: F.array_contains(terms, F.lower(word)))
-    return F.transform(words, lambda x: F.struct(x["kind"], x["start"], x["end"])).cast(_SPANS)
+    spans = F.transform(words, lambda x: F.struct(x["kind"], x["start"], x["end"])).cast(_SPANS)
+    return F.when(F.arrays_overlap(_terms(text), terms), spans).otherwise(F.array().cast(_SPANS))
 
 
 def find_personal_data(docs: DataFrame, threshold: float = THRESHOLD, support: int = SUPPORT) -> DataFrame:
@@ -140,7 +148,7 @@ def find_personal_data(docs: DataFrame, threshold: float = THRESHOLD, support: i
     if len(listed) <= LISTED_TERMS:
         return rest.withColumn("spans", F.concat(base.cast(_SPANS), _disclosing(F.array(*map(F.lit, sorted(listed))))))
     key = F.xxhash64("text")
-    marked = rest.select(key.alias("text_key"), F.explode(_terms(F.col("text"))).alias("term")).join(terms, "term")
+    marked = rest.select(key.alias("text_key"), F.explode_outer(F.array_distinct(_terms(F.col("text")))).alias("term")).join(terms, "term")
     marked = marked.groupBy("text_key").agg(F.collect_set("term").alias("terms"))
     joined = rest.withColumn("text_key", key).join(marked, "text_key", "left")
     extra = F.when(F.col("terms").isNotNull(), _disclosing(F.col("terms"))).otherwise(F.array().cast(_SPANS))
