@@ -104,17 +104,23 @@ def delay_observations(events: DataFrame, roster: DataFrame, policy: Policy = DE
 def hourly_delay_summary(candidates: DataFrame) -> DataFrame:
     """Exact interpolated p50 and p90 of delay, and the row count, per hourly group.
 
-    Rows with a null delay are skipped by both aggregates, and groups left with no
-    usable row are dropped. ``percentile`` keeps a value -> count map per group and
-    merges partial maps, so memory per group is bounded by the distinct delays (at
-    most 7,201 whole seconds) however many rows a hot group holds. Percentiles of
-    whole seconds are multiples of 0.1; rounding to tenths removes the interpolation's
-    floating residue.
+    Rows with a null delay count nowhere, and groups left with no usable row are dropped.
+    Equal delays of a group are counted first, in a plain hash aggregation that combines
+    them before the shuffle; ``percentile`` then takes each delay with its count. Its state
+    per group is bounded by the distinct delays (at most 7,201 whole seconds) however many
+    rows a hot group holds. A stream can't aggregate twice, so there ``percentile`` counts.
+    Percentiles of whole seconds are multiples of 0.1; rounding to tenths removes the
+    interpolation's floating residue.
     """
-    agg = candidates.groupBy(*HOURLY_KEY).agg(
-        F.percentile("arrival_delay_sec", [0.5, 0.9]).alias("p"),
-        F.count("arrival_delay_sec").alias("n"),
-    ).where(F.col("n") > 0)
+    delay, quantiles = F.col("arrival_delay_sec"), [0.5, 0.9]
+    if candidates.isStreaming:
+        agg = candidates.groupBy(*HOURLY_KEY).agg(F.percentile(delay, quantiles).alias("p"), F.count(delay).alias("n"))
+    else:
+        counted = candidates.groupBy(*HOURLY_KEY, "arrival_delay_sec").agg(F.count(delay).alias("times"))
+        agg = counted.groupBy(*HOURLY_KEY).agg(
+            F.percentile(delay, quantiles, F.col("times")).alias("p"), F.sum("times").alias("n")
+        )
+    agg = agg.where(F.col("n") > 0)
     return agg.select(
         *HOURLY_KEY,
         round_half_even(F.col("p")[0], 1).alias("delay_p50_sec"),
@@ -145,15 +151,6 @@ def report_summary(summary: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataF
     return summary.where(F.col("line") != F.lit(policy.branched_route))
 
 
-def latest_date(summary: DataFrame) -> Column:
-    """as_of: the latest service date in the summary, as a scalar subquery."""
-    return summary.select(F.max("service_date")).scalar()
-
-
-def earliest_date(summary: DataFrame) -> Column:
-    return summary.select(F.min("service_date")).scalar()
-
-
 def trailing_window(summary: DataFrame, as_of: Column, days: int) -> DataFrame:
     """Rows with service_date on or after ``as_of - days`` (days + 1 dates)."""
     return summary.where(F.col("service_date") >= F.date_sub(as_of, days))

@@ -17,10 +17,6 @@ from headway.functions.clock import duration_seconds, last_touched_day
 from headway.functions.numeric import div_round_half_even
 
 
-def reported_lines(summary: DataFrame) -> DataFrame:
-    return summary.select("line").distinct()
-
-
 def line_date_spine(lines: DataFrame, first: Column, last: Column) -> DataFrame:
     """Every line paired with every date from ``first`` to ``last``, both included."""
     return lines.select("line", F.explode(F.sequence(first, last)).alias("date"))

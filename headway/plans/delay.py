@@ -112,7 +112,7 @@ def hourly_delay_profile(spark: SparkSession, root: str) -> DataFrame:
 def worst_delay_days(spark: SparkSession, root: str) -> DataFrame:
     """The five highest blended-median days of the last year per line."""
     w = Workload(spark, root)
-    return delay_ops.worst_delay_days(w.report_summary, w.as_of, w.policy)
+    return delay_ops.worst_delay_days(w.detail, w.as_of, w.policy)
 
 
 def approx_hourly_delay(spark: SparkSession, root: str) -> DataFrame:
@@ -124,7 +124,8 @@ def approx_hourly_delay(spark: SparkSession, root: str) -> DataFrame:
 def line_delay_quantiles_approx(spark: SparkSession, root: str) -> DataFrame:
     """Pooled p50/p90 of raw delays per line over the overview window."""
     w = Workload(spark, root)
-    candidates = w.candidates.where(F.col("line") != F.lit(w.policy.branched_route))
+    events = delay_ops.trailing_window(w.events, w.as_of, w.policy.overview_window_days)
+    candidates = delay_ops.report_summary(delay_ops.delay_candidates(events, w.roster, w.policy), w.policy)
     return delay_ops.line_delay_quantiles_approx(candidates, w.as_of, w.policy)
 
 
@@ -137,4 +138,4 @@ def stop_event_quality(spark: SparkSession, root: str) -> DataFrame:
 def delay_by_weekday(spark: SparkSession, root: str) -> DataFrame:
     """Blended p50/p90 per line and day of week over the last year."""
     w = Workload(spark, root)
-    return delay_ops.delay_by_weekday(w.report_summary, w.as_of, w.policy)
+    return delay_ops.delay_by_weekday(w.detail, w.as_of, w.policy)

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from headway.config import DEFAULT_POLICY, Policy
@@ -71,16 +71,20 @@ class Workload:
     def summary(self) -> DataFrame:
         """Hourly delay summary over all dates (stored or computed).
 
-        A computed summary is checkpointed to the session's checkpoint folder: every
-        report reads it several times (its rows, its first and last dates, its lines),
-        and the date lookups would otherwise rescan all arrivals, since their pruned
-        plans cannot reuse the main plan's exchange. The summary is small next to the
-        arrivals it condenses. It is persisted while the checkpoint is written, since
-        writing the checkpoint files would otherwise compute it a second time.
+        A report of a recent window reads ``trailing`` or ``detail`` instead.
         """
         if self._summary is not None:
             return self._summary
-        computed = delay_ops.hourly_delay_summary(self.candidates).persist()
+        return self._computed(self.candidates)
+
+    def _computed(self, candidates: DataFrame) -> DataFrame:
+        """The summary of these arrivals, checkpointed to the session's checkpoint folder.
+
+        Reports read it several times, and it is small next to the arrivals it condenses.
+        It is persisted while the checkpoint is written, since writing the checkpoint files
+        would otherwise compute it a second time.
+        """
+        computed = delay_ops.hourly_delay_summary(candidates).persist()
         try:
             return computed.checkpoint(eager=True)
         finally:
@@ -90,17 +94,46 @@ class Workload:
     def report_summary(self) -> DataFrame:
         return delay_ops.report_summary(self.summary, self.policy)
 
+    @cached_property
+    def reported(self) -> Row:
+        """First and last date and the lines (a handful) of the reported summary.
+
+        Taken from the arrivals where no summary is stored, without any percentile, so that
+        reports of a short window need not summarise the whole history.
+        """
+        rows, counts = self._summary, F.lit(True)
+        if rows is None:
+            rows, counts = self.candidates, F.col("arrival_delay_sec").isNotNull()
+        return delay_ops.report_summary(rows, self.policy).agg(
+            F.min(F.when(counts, F.col("service_date"))).alias("first"),
+            F.max(F.when(counts, F.col("service_date"))).alias("last"),
+            F.collect_set(F.when(counts, F.col("line"))).alias("lines"),
+        ).first()
+
     @cached_property
     def as_of(self) -> Column:
-        return delay_ops.latest_date(self.report_summary)
+        return F.lit(self.reported["last"]).cast("date")
 
     @cached_property
     def first_date(self) -> Column:
-        return delay_ops.earliest_date(self.report_summary)
+        return F.lit(self.reported["first"]).cast("date")
+
+    def _recent(self, days: int) -> DataFrame:
+        """The reported summary of the last days; only their arrivals are read."""
+        if self._summary is not None:
+            return delay_ops.trailing_window(self.report_summary, self.as_of, days)
+        events = delay_ops.trailing_window(self.events, self.as_of, days)
+        roster = delay_ops.trailing_window(self.roster, self.as_of, days)
+        computed = self._computed(delay_ops.delay_candidates(events, roster, self.policy))
+        return delay_ops.report_summary(computed, self.policy)
 
     @cached_property
     def trailing(self) -> DataFrame:
-        return delay_ops.trailing_window(self.report_summary, self.as_of, self.policy.overview_window_days)
+        return self._recent(self.policy.overview_window_days)
+
+    @cached_property
+    def detail(self) -> DataFrame:
+        return self._recent(self.policy.detail_window_days)
 
     @cached_property
     def trend(self) -> DataFrame:
@@ -108,11 +141,15 @@ class Workload:
 
     @cached_property
     def series(self) -> DataFrame:
-        return delay_ops.direction_delay_series(self.report_summary, self.as_of, self.policy)
+        return delay_ops.direction_delay_series(self.detail, self.as_of, self.policy)
 
     @cached_property
     def durations(self) -> DataFrame:
-        return schedule_ops.scheduled_duration(self.roster, self.used_stop_times, self.as_of, self.policy)
+        """Scheduled trip lengths, from the schedule versions of the sampled dates alone."""
+        first = F.date_sub(self.as_of, self.policy.duration_sample_days - 1)
+        sampled = self.roster.where(F.col("service_date").between(first, self.as_of))
+        stop_times = schedule_ops.used_stop_times(self.tables.stop_times(), schedule_ops.roster_versions(sampled))
+        return schedule_ops.scheduled_duration(sampled, stop_times, self.as_of, self.policy)
 
     # ---- alerts and status -------------------------------------------------------
     @cached_property
@@ -131,7 +168,8 @@ class Workload:
 
     @cached_property
     def lines(self) -> DataFrame:
-        return status_ops.reported_lines(self.report_summary)
+        lines = F.array(*map(F.lit, sorted(self.reported["lines"]))).cast("array<string>")
+        return self.spark.range(1).select(F.explode(lines).alias("line"))
 
     @cached_property
     def spine(self) -> DataFrame:

@@ -1,6 +1,9 @@
 """Shape of the physical plans: pushdown, pruning, no Python UDFs, no nested loops."""
 
+import datetime as dt
+
 from headway.operators.delay import hourly_delay_summary
+from headway.plans.delay import line_delay_quantiles_approx
 from headway.plans.workload import Workload
 
 
@@ -36,3 +39,11 @@ def test_no_python_udfs_and_no_nested_loop_joins(spark, sf0001):
         plan = _plan(df)
         assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
         assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan
+
+
+def test_short_reports_read_only_their_dates(spark, sf0001):
+    w = Workload(spark, sf0001)
+    first = w.reported["last"] - dt.timedelta(days=30)
+    pushed = [line for line in _plan(line_delay_quantiles_approx(spark, sf0001)).splitlines() if line.startswith("PushedFilters:")]
+    assert any(f"GreaterThanOrEqual(service_date,{first})" in line for line in pushed)
+    assert "summary" not in w.__dict__ and w.trailing.agg({"service_date": "min"}).first()[0] >= first
