@@ -1,4 +1,4 @@
-"""Exact Jaccard similarity join of documents on 3-word shingles, by partition and pigeonhole.
+"""Exact Jaccard similarity join of documents on word shingles, by partition and pigeonhole.
 
 Two sets of similar size that reach the similarity differ in at most `differences` shingles.
 The shingles' hash space is cut into segments. If the differences are fewer than what the
@@ -14,7 +14,8 @@ comparison, in blocks of bounded size.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, partial
+from math import lgamma
 
 import numpy as np
 import pyarrow as pa
@@ -24,26 +25,23 @@ from pyspark.sql import functions as F
 from headway.llm.arrays import SPACED_LOWER, mix, slices, windows, words
 from headway.llm.components import checkpointed, components
 
-SHINGLE = 3
-#: Two documents link at this many percent of shared shingles.
-PERCENT = 90
-#: Empty segments that a document may have before they get signatures.
-SPARE = 2
+#: Words of a shingle, and the percentage of shared shingles at which two documents link, unless the caller says otherwise.
+SHINGLE, PERCENT = 3, 90
 #: Cost of a match on empty segments only, in signatures: all such documents of a band meet.
 CHANCE_COST = 20_000
 #: Documents that one task compares with each other at most, twice.
 BLOCK = 1500
 
 
-def shingle_sets(text: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def shingle_sets(text: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Distinct shingle hashes of each text, ordered, and the offsets of the texts.
 
     A text with fewer words is one shingle as a whole; one without words has none.
     """
     w = words(text, SPACED_LOWER)
-    at, h = windows(w, SHINGLE)
+    at, h = windows(w, width)
     owner = w.owner()[at]
-    for short in range(1, SHINGLE):
+    for short in range(1, width):
         starts = w.first[:-1][w.counts == short]
         where, key = windows(w, short, seed=short)
         chosen = np.isin(where, starts)
@@ -60,10 +58,10 @@ def _sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return total[offsets[1:]] - total[offsets[:-1]]
 
 
-def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _describe(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     """n_shingles and 128 bits of hash of each document's set."""
     for batch in slices(batches, "text"):
-        h, offsets = shingle_sets(batch.column("text"))
+        h, offsets = shingle_sets(batch.column("text"), width)
         yield pa.record_batch({
             "doc_id": batch.column("doc_id"),
             "n_shingles": pa.array(np.diff(offsets)),
@@ -73,53 +71,61 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 @lru_cache
-def bands(largest: int) -> list[int]:
+def bands(largest: int, percent: int) -> list[int]:
     """First size of each band up to the one above the largest set, and of two more. Sets that
     can link lie in the same band or in neighbouring ones."""
     out = [1]
     while out[-1] <= largest:
-        out.append(out[-1] * 100 // PERCENT + 1)
-    return [*out, out[-1] * 100 // PERCENT + 1]
+        out.append(out[-1] * 100 // percent + 1)
+    return [*out, out[-1] * 100 // percent + 1]
 
 
-def differences(band: int, edges: list[int]) -> int:
+def differences(band: int, edges: list[int], percent: int) -> int:
     """Most shingles in which two linked sets differ, the smaller of which is in the band."""
     small = edges[band + 1] - 1
-    return (small + small * 100 // PERCENT) * (100 - PERCENT) // (100 + PERCENT)
+    return (small + small * 100 // percent) * (100 - percent) // (100 + percent)
 
 
-def allocate(size: int, spread: int) -> tuple[int, int]:
+def allocate(size: int, spread: int) -> tuple[int, int, int]:
     """Numbers of plain segments and of segments with one-deletion neighbourhoods for sets of
-    `size` shingles that may differ in `spread`, at the least expected cost per document.
+    `size` shingles that may differ in `spread`, at the least expected cost per document; and
+    the weight of empty segments that a document may have before they get signatures.
 
     A plain segment absorbs no difference and weighs 1, the other kind absorbs one and weighs
-    2. With SPARE more weight than the differences take, linked sets agree on segments of more
+    2. With `spare` more weight than the differences take, linked sets agree on segments of more
     than that weight, so that only documents with more empty segments need signatures for these.
     """
-    best = (float("inf"), 0, 0)
-    weight = spread + 1 + SPARE
-    for deleting in range(weight // 2 + 1):
+    best = (float("inf"), 0, 0, 0)
+    spare = 2
+    while spare <= max(2, spread):
+        weight = spread + 1 + spare
+        deleting = np.arange(weight // 2 + 1)
         plain = weight - 2 * deleting
         each = size / (plain + deleting)
         empty = (plain + deleting * (1 + each)) * np.exp(-each)
-        trivial = empty**3 / 6 if not deleting else empty**2 / 2
-        best = min(best, (plain + deleting * (1 + each) + CHANCE_COST * trivial, plain, deleting))
+        more = np.where(deleting > 0, spare // 2, spare) + 1
+        chance = np.exp(more * np.log(empty) - empty - np.array([lgamma(m + 1) for m in more]))
+        trivial = np.where(empty < more, np.minimum(chance / (1 - np.minimum(empty / (more + 1), 0.99)), 1), 1)
+        cost = plain + deleting * (1 + each) + CHANCE_COST * trivial
+        least = int(cost.argmin())
+        best = min(best, (float(cost[least]), int(plain[least]), least, spare))
+        spare += max(1, spare // 4)
     return best[1:]
 
 
 @lru_cache
-def _plans(count: int) -> np.ndarray:
+def _plans(count: int, percent: int) -> np.ndarray:
     """Segments of each band but the last; sets too small to differ need none."""
     edges = [1]
     while len(edges) < count:
-        edges.append(edges[-1] * 100 // PERCENT + 1)
-    spread = [differences(band, edges) for band in range(count - 1)]
-    return np.array([allocate(edges[band], s) if s else (0, 0) for band, s in enumerate(spread)] + [(0, 0)])
+        edges.append(edges[-1] * 100 // percent + 1)
+    spread = [differences(band, edges, percent) for band in range(count - 1)]
+    return np.array([allocate(edges[band], s) if s else (0, 0, 0) for band, s in enumerate(spread)] + [(0, 0, 0)])
 
 
-def _segment_hashes(h: np.ndarray, doc: np.ndarray, scheme: np.ndarray, plain: np.ndarray, deleting: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _segment_hashes(h: np.ndarray, doc: np.ndarray, scheme: np.ndarray, plain: np.ndarray, deleting: np.ndarray, spare: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Signatures (hash, doc) of documents under their schemes. h and doc: shingles and their
-    document; scheme, plain, deleting: by document."""
+    document; scheme, plain, deleting, spare: by document."""
     count = plain + deleting
     segment = ((h >> np.uint64(32)) * count[doc].astype(np.uint64)) >> np.uint64(32)
     first = np.concatenate([[0], np.cumsum(count)])
@@ -133,21 +139,21 @@ def _segment_hashes(h: np.ndarray, doc: np.ndarray, scheme: np.ndarray, plain: n
     held = np.bincount(cell, minlength=first[-1])
     deletes = index >= plain[owner]
     trivial = np.where(deletes, 2 * (held <= 1), held == 0)
-    meets_empty = np.bincount(owner, trivial, minlength=len(count)) > SPARE
+    meets_empty = np.bincount(owner, trivial, minlength=len(count)) > spare
     own = (held > 0) | meets_empty[owner]
     less = deletes[cell] & ((held[cell] > 1) | meets_empty[doc])
     left_out = mix(content[cell[less]] - value[less] + name[cell[less]])
     return np.concatenate([mix(content + name)[own], left_out]), np.concatenate([owner[own], doc[less]])
 
 
-def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _signatures(batches: Iterator[pa.RecordBatch], width: int, percent: int) -> Iterator[pa.RecordBatch]:
     """Pairs (doc_id, settled) that share a signature within the batch; and for each signature
     one row without the second, to meet those of other batches."""
     for batch in slices(batches, "text"):
-        h, offsets = shingle_sets(batch.column("text"))
+        h, offsets = shingle_sets(batch.column("text"), width)
         sizes = np.diff(offsets)
-        edges = bands(int(sizes.max()))
-        plans = _plans(len(edges))
+        edges = bands(int(sizes.max()), percent)
+        plans = _plans(len(edges), percent)
         band = np.searchsorted(edges, sizes, side="right") - 1
         doc = np.repeat(np.arange(len(sizes)), sizes)
         keys, owners = [], []
@@ -155,7 +161,7 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             valid = scheme >= 0
             plan = np.where(valid[:, None], plans[scheme], 0)
             use = (plan.sum(axis=1) > 0)[doc]
-            key, owner = _segment_hashes(h[use], doc[use], scheme, plan[:, 0], plan[:, 1])
+            key, owner = _segment_hashes(h[use], doc[use], scheme, *plan.T)
             keys.append(key)
             owners.append(owner)
         key, owner = np.concatenate(keys), np.concatenate(owners)
@@ -184,14 +190,14 @@ def _distinct_pairs(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return a[new], b[new]
 
 
-def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "text"):
-        h, offsets = shingle_sets(batch.column("text"))
+        h, offsets = shingle_sets(batch.column("text"), width)
         shingles = pa.LargeListArray.from_arrays(pa.array(offsets), pa.array(h.view(np.int64))).cast(pa.list_(pa.int64()))
         yield pa.record_batch({"doc_id": batch.column("doc_id"), "canopy": batch.column("canopy"), "blocks": batch.column("blocks"), "shingles": shingles})
 
 
-def spanning_links(ids: np.ndarray, offsets: np.ndarray, shingles: np.ndarray) -> tuple[list[int], list[int]]:
+def spanning_links(ids: np.ndarray, offsets: np.ndarray, shingles: np.ndarray, percent: int) -> tuple[list[int], list[int]]:
     """Links (set, smallest set reached) that connect all sets which links connect.
 
     Breadth first: each newly reached set is compared with all sets not yet reached, by
@@ -216,7 +222,7 @@ def spanning_links(ids: np.ndarray, offsets: np.ndarray, shingles: np.ndarray) -
             begin, count = first[own], first[own + 1] - first[own]
             places = np.arange(count.sum()) + np.repeat(begin - np.cumsum(count) + count, count)
             both = np.bincount(holders[places], minlength=len(ids))
-            near = np.flatnonzero(waiting & (100 * both >= PERCENT * (sizes + sizes[at] - both)) & (both > 0))
+            near = np.flatnonzero(waiting & (100 * both >= percent * (sizes + sizes[at] - both)) & (both > 0))
             waiting[near] = False
             a += ids[near].tolist()
             b += [int(ids[seed])] * len(near)
@@ -224,7 +230,7 @@ def spanning_links(ids: np.ndarray, offsets: np.ndarray, shingles: np.ndarray) -
     return a, b
 
 
-def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _compare(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
     """Links within each run of rows with the same group."""
     held: list[pa.RecordBatch] = []
 
@@ -232,7 +238,7 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = pa.Table.from_batches(held).combine_chunks()
         lists = table.column("shingles").combine_chunks()
         offsets = lists.offsets.to_numpy().astype(np.int64)
-        a, b = spanning_links(table.column("doc_id").to_numpy(), offsets - offsets[0], lists.flatten().to_numpy())
+        a, b = spanning_links(table.column("doc_id").to_numpy(), offsets - offsets[0], lists.flatten().to_numpy(), percent)
         return pa.record_batch({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
     for batch in batches:
@@ -249,18 +255,19 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield close()
 
 
-def similar_groups(docs: DataFrame, block: int = BLOCK) -> DataFrame:
-    """doc_id, n_shingles and component_id: the smallest doc_id that links reach.
+def similar_groups(docs: DataFrame, block: int = BLOCK, width: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
+    """doc_id, n_shingles and component_id: the smallest doc_id that links reach. Two documents
+    link if they share `percent` of their shingles of `width` words.
 
     A null or empty text has no shingles and links with nothing. doc_id identifies a document;
     a row without one is in no component. Equal sets are joined by their hashes first, so that
     copies are never compared.
     """
     known = docs.select("doc_id", "text")
-    described = checkpointed(known.mapInArrow(_describe, "doc_id long, n_shingles long, low long, high long"))
+    described = checkpointed(known.mapInArrow(partial(_describe, width=width), "doc_id long, n_shingles long, low long, high long"))
     full = described.where("doc_id is not null and n_shingles > 0")
     classes = checkpointed(full.groupBy("n_shingles", "low", "high").agg(F.min("doc_id").alias("first")))
-    signed = known.where("doc_id is not null").mapInArrow(_signatures, "key long, doc_id long, settled long")
+    signed = known.where("doc_id is not null").mapInArrow(partial(_signatures, width=width, percent=percent), "key long, doc_id long, settled long")
     least = F.min("doc_id").over(Window.partitionBy("key", F.col("settled").isNotNull()))
     near = signed.select("doc_id", F.coalesce("settled", least).alias("other")).where("doc_id <> other").distinct()
     member = full.join(classes, ["n_shingles", "low", "high"]).select("doc_id", "first")
@@ -269,7 +276,7 @@ def similar_groups(docs: DataFrame, block: int = BLOCK) -> DataFrame:
 
     blocks = canopies.groupBy("component").agg(F.ceil(F.count("*") / block).cast("int").alias("blocks"))
     placed = canopies.join(blocks, "component").select(F.col("node").alias("doc_id"), F.col("component").alias("canopy"), "blocks")
-    sets = known.join(placed.hint("shuffle_hash"), "doc_id").mapInArrow(_sets, "doc_id long, canopy long, blocks int, shingles array<long>")
+    sets = known.join(placed.hint("shuffle_hash"), "doc_id").mapInArrow(partial(_sets, width=width), "doc_id long, canopy long, blocks int, shingles array<long>")
     own = F.pmod(F.xxhash64("doc_id"), "blocks").cast("int")
     pairs = (
         sets.withColumn("own", own)
@@ -277,7 +284,7 @@ def similar_groups(docs: DataFrame, block: int = BLOCK) -> DataFrame:
         .select("doc_id", "canopy", F.least("own", "with").alias("x"), F.greatest("own", "with").alias("y"), "shingles")
     )
     group = ["canopy", "x", "y"]
-    links = pairs.repartition(*group).sortWithinPartitions(*group).mapInArrow(_compare, "a long, b long")
+    links = pairs.repartition(*group).sortWithinPartitions(*group).mapInArrow(partial(_compare, percent=percent), "a long, b long")
     linked = components(links).select(F.col("node").alias("first"), "component")
 
     found = classes.join(linked, "first", "left").select("n_shingles", "low", "high", F.coalesce("component", "first").alias("component"))
@@ -286,12 +293,12 @@ def similar_groups(docs: DataFrame, block: int = BLOCK) -> DataFrame:
     )
 
 
-def keep_one_of_each_group(docs: DataFrame) -> DataFrame:
+def keep_one_of_each_group(docs: DataFrame, width: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
     """The document with the smallest id of each group; documents alone or without an id stay."""
-    first = similar_groups(docs).where("component_id <> doc_id").select("doc_id").distinct()
+    first = similar_groups(docs, width=width, percent=percent).where("component_id <> doc_id").select("doc_id").distinct()
     return docs.join(first, "doc_id", "left_anti").select(*docs.columns)
 
 
 def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The near-duplicate group of each document."""
-    return similar_groups(spark.read.parquet(f"{sf_dir}/documents.parquet"))
+    return similar_groups(spark.read.parquet(f"{sf_dir}/documents.parquet"), width=3, percent=90)

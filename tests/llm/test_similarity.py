@@ -6,17 +6,17 @@ from headway.llm.similarity import keep_one_of_each_group, similar_groups
 from tests.llm.texts import ODD
 
 
-def shingles(text):
+def shingles(text, width=3):
     words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]+", lambda m: m[0].lower(), text or ""))
-    return {tuple(words[i : i + 3]) for i in range(max(1, len(words) - 2))} if words else set()
+    return {tuple(words[i : i + width]) for i in range(max(1, len(words) - width + 1))} if words else set()
 
 
-def expected(rows):
-    sets = [(i, shingles(t)) for i, t in rows]
+def expected(rows, width=3, percent=90):
+    sets = [(i, shingles(t, width)) for i, t in rows]
     root = {i: i for i, _ in rows}
     for i, a in sets:
         for j, b in sets:
-            if i < j and a and 100 * len(a & b) >= 90 * len(a | b):
+            if i < j and a and 100 * len(a & b) >= percent * len(a | b):
                 x, y = root[i], root[j]
                 root = {k: min(x, y) if v in (x, y) else v for k, v in root.items()}
     return {i: (len(s), root[i]) for i, s in sets}
@@ -49,6 +49,15 @@ def test_groups_equal_comparing_all_pairs(spark):
     assert sorted(r["doc_id"] for r in kept.collect()) == sorted({c for _, c in wanted.values()})
 
 
+def test_groups_of_another_width_and_percentage(spark):
+    rows = edited_copies()
+    rows += [(i + 1000, f"{t} " + " ".join(f"more{k}" for k in range(len(t.split()) * 15 // 100))) for i, t in rows if t and t.strip()]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    wanted = expected(rows, 5, 80)
+    assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in similar_groups(docs, width=5, percent=80).collect()} == wanted
+    assert len({c for _, c in wanted.values()}) < len({c for _, c in expected(rows).values()})
+
+
 def test_no_rows_and_rows_without_id(spark):
     assert similar_groups(spark.createDataFrame([], "doc_id long, text string")).count() == 0
     docs = spark.createDataFrame([(None, "a b c"), (None, "a b c"), (4, "a b c")], "doc_id long, text string")
