@@ -1,6 +1,7 @@
 import hashlib
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from headway.llm.fingerprints import PhraseParser, compare_with_next, fingerprint
 from headway.llm.neighbours import in_order
@@ -58,3 +59,14 @@ def test_every_range_has_its_neighbours(spark):
         assert found[0] == (-1, (own[0] - 1) % 1000)
         assert own[-1] == 999 or found[-1] == (1, own[-1] + 1)
     assert in_order(df.limit(0), "k", ring=True).count() == 0
+
+
+def test_more_neighbours_and_a_fixed_number_of_ranges(spark, monkeypatch):
+    monkeypatch.setattr("headway.llm.neighbours.MOST_RANGES", 5)
+    rows = in_order(spark.range(1000).select(F.col("id").alias("k")), "k", range_rows=20, reach=3).select("range", "place", "k").collect()
+    assert sorted(r["k"] for r in rows if r["place"] == 0) == list(range(1000))
+    assert 1 < len({r["range"] for r in rows}) <= 5
+    for wanted in {r["range"] for r in rows}:
+        found = [r["k"] for r in sorted(rows, key=lambda r: (r["place"], r["k"])) if r["range"] == wanted]
+        own = [r["k"] for r in rows if r["range"] == wanted and r["place"] == 0]
+        assert found == list(range(max(0, min(own) - 3), min(1000, max(own) + 4)))
