@@ -2,18 +2,21 @@
 
 Pages of a site are made from templates, so that the lines a page shares with the page whose
 URL is nearest are menus, notices and the like. The pages of a host are paired by URL path,
-their lines of text aligned by longest common subsequence, and the shared lines deleted. The
-markup then settles what one comparison can't: lines of an article element stay even if the
-neighbour repeats them, and elements that are marked as adverts, forms or comments go even
-if their lines are unique.
+their lines of text aligned by longest common subsequence, and the shared lines deleted.
+Copies and near copies of a page share its main text too, so they are passed over. The markup
+settles what a comparison can't: elements that are marked as adverts, forms or comments go
+even if their lines are unique, and where no other page is left to compare with, the article
+elements are the main text.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections import deque
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from urllib.parse import unquote
 
 import numpy as np
@@ -23,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from headway.llm.arrays import slices
+from headway.llm.arrays import SLICE_BYTES, slices
 from headway.llm.neighbours import in_order
 
 _TOKEN = re.compile(
@@ -50,6 +53,13 @@ _CHROME_NAMES = re.compile(
 _NAMES = re.compile(r"(?:^|\s)(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 _HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|$)|display\s*:\s*none", re.I)
 
+#: A page that holds this share of another's words, in equal lines, is its copy or near copy.
+COPY = 0.8
+#: A page that holds less than this share is surely another text; of others the least alike is taken.
+OTHER = 0.5
+#: Different pages before and after a page that are looked at.
+REACH = 8
+
 #: What the markup says about a line.
 OPEN, ARTICLE, CHROME = 0, 1, 2
 
@@ -155,10 +165,11 @@ def shared_lines(a: list[int], b: list[int]) -> np.ndarray:
     return out
 
 
-def main_text(lines: list[str], kinds: list[int], shared: np.ndarray) -> str:
+def main_text(lines: list[str], kinds: list[int], shared: np.ndarray | None) -> str:
     """The lines of articles; in a page without any, the open lines that are not shared."""
     wanted = ARTICLE if ARTICLE in kinds else OPEN
-    return "\n".join(x for x, kind, s in zip(lines, kinds, shared) if kind == wanted and (kind == ARTICLE or not s))
+    gone = np.zeros(len(lines), bool) if shared is None or wanted == ARTICLE else shared
+    return "\n".join(x for x, kind, s in zip(lines, kinds, gone) if kind == wanted and not s)
 
 
 def url_key(url: str | None) -> tuple[str, str]:
@@ -181,32 +192,98 @@ def _nearness(a: str, b: str) -> int:
     return next((k for k, (x, y) in enumerate(zip(a, b)) if x != y), min(len(a), len(b)))
 
 
+@dataclass
+class _Page:
+    page_id: int | None
+    url: str | None
+    key: str
+    own: bool
+    lines: list[str]
+    kinds: list[int]
+
+    @cached_property
+    def numbers(self) -> list[int]:
+        return [hash(x) for x in self.lines]
+
+    @cached_property
+    def words(self) -> dict[int, int]:
+        """Number of words of each different line outside chrome."""
+        return {n: len(x.split()) for n, x, kind in zip(self.numbers, self.lines, self.kinds) if kind != CHROME}
+
+    def held_by(self, other: _Page) -> float:
+        """The share of this page's words in lines that the other page has too."""
+        return sum(self.words[n] for n in self.words.keys() & other.words.keys()) / max(1, sum(self.words.values()))
+
+    def text(self, others: list[_Page]) -> str:
+        """Main text by comparison with the nearest of the others that is another text."""
+        best, least = None, COPY
+        for other in sorted(others, key=lambda x: -_nearness(self.key, x.key)):
+            if other.words and (held := self.held_by(other)) < least:
+                best, least = other, held
+            if least < OTHER:
+                break
+        return main_text(self.lines, self.kinds, None if best is None else shared_lines(self.numbers, best.numbers))
+
+
+def _settled(pages: Iterator[_Page | None]) -> Iterator[tuple]:
+    """page_id, url and text of each own page, from pages in order of host and path; None ends a
+    range. A page waits until REACH different ones have come after it or its host ends; a
+    run of equal pages counts as one and is held once."""
+    before: deque[_Page] = deque(maxlen=REACH)
+    runs: deque[list[_Page]] = deque()
+
+    def settle() -> Iterator[tuple]:
+        run = runs.popleft()
+        after = [x[0] for x in runs]
+        for page in run:
+            if page.own:
+                yield page.page_id, page.url, page.text([*reversed(before), *after])
+        before.append(run[0])
+
+    for page in pages:
+        last = runs[-1][-1] if runs else None
+        if last is not None and (page is None or _nearness(last.key, page.key) < 0):
+            while runs:
+                yield from settle()
+            last = None
+        if last is None:
+            before.clear()
+        if page is None:
+            continue
+        if last is not None and last.lines == page.lines and last.kinds == page.kinds:
+            page.lines, page.kinds = last.lines, last.kinds
+            runs[-1].append(page)
+        else:
+            runs.append([page])
+        if len(runs) > REACH + 1:
+            yield from settle()
+    while runs:
+        yield from settle()
+
+
 def _difference(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows in order of host and path: the nearest URL is the row before or the row after."""
-
-    def settle(before: tuple | None, row: tuple, after: tuple | None) -> tuple:
-        _, page_id, url, key, lines, kinds, _ = row
-        near = [(_nearness(key, x[3]), x) for x in (before, after) if x is not None]
-        best = max(near, key=lambda x: x[0], default=(-1, None))
-        numbers = [hash(x) for x in lines]
-        shared = shared_lines(numbers, [hash(x) for x in best[1][4]]) if best[0] >= 0 else np.zeros(len(lines), bool)
-        return page_id, url, main_text(lines, kinds, shared)
-
-    before = row = None
-    for batch in slices(batches, "html"):
-        out = []
+    """The main text of each range's own rows."""
+
+    def parsed() -> Iterator[_Page | None]:
+        in_range = None
         columns = ("range", "page_id", "url", "place_key", "html", "place")
-        for in_range, page_id, url, key, page, place in zip(*(batch.column(c).to_pylist() for c in columns)):
-            parsed = text_lines(page or "")
-            after = (in_range, page_id, url, key, [x for x, _ in parsed], [k for _, k in parsed], place)
-            same = row is not None and after[0] == row[0]
-            if row is not None and row[-1] == 0:
-                out.append(settle(before, row, after if same else None))
-            before, row = (row if same else None), after
-        if out:
+        for batch in slices(batches, "html"):
+            for new, page_id, url, key, page, place in zip(*(batch.column(c).to_pylist() for c in columns)):
+                if new != in_range:
+                    yield None
+                    in_range = new
+                found = text_lines(page or "")
+                yield _Page(page_id, url, key, place == 0, [x for x, _ in found], [k for _, k in found])
+
+    out, size = [], 0
+    for row in _settled(parsed()):
+        out.append(row)
+        size += len(row[2])
+        if size > SLICE_BYTES or len(out) >= 1000:
             yield _pages(out)
-    if row is not None and row[-1] == 0:
-        yield _pages([settle(before, row, None)])
+            out, size = [], 0
+    if out:
+        yield _pages(out)
 
 
 def _pages(rows: list[tuple]) -> pa.RecordBatch:
@@ -217,11 +294,12 @@ def _pages(rows: list[tuple]) -> pa.RecordBatch:
 def extract_text(pages: DataFrame) -> DataFrame:
     """page_id, url and text: the main text of each page, empty if it has none.
 
-    Null html is empty. A page without a URL, or alone on its host, is judged by markup only.
+    Null html is empty. A page without a URL, or without another text near it on its host, is
+    judged by markup only.
     """
     rows = pages.select("page_id", "url", "html")
     keyed = rows.withColumn("place_key", F.concat_ws("\0", _place_key("url"), F.lpad(F.coalesce(F.col("page_id").cast("string"), F.lit("")), 20, "0")))
-    return in_order(keyed, "place_key").mapInArrow(_difference, "page_id long, url string, text string")
+    return in_order(keyed, "place_key", reach=REACH).mapInArrow(_difference, "page_id long, url string, text string")
 
 
 def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -31,6 +31,18 @@ def test_pages_without_article_lose_what_the_nearest_page_shares(spark):
     assert found[99] == "Welcome\nText 99\nImprint"
 
 
+def test_copies_are_not_compared_with_each_other(spark):
+    page = "<body><div>Welcome to all</div>{}<div>Imprint</div></body>"
+    parts = [[f"Part {k} of text {t} tells of river {k * t} and stone" for k in range(8)] for t in range(3)]
+    html = [page.format("".join(f"<p>{x}</p>" for x in text)) for text in parts]
+    near = html[0].replace("Part 3", "Changed part 3")
+    rows = [(k, f"http://h.org/a?crawl={k}", html[0], None) for k in range(20)] + [(20, "http://h.org/a/new", near, None), (21, "http://h.org/b", html[1], None)]
+    found = texts(spark, [*rows, (30, "http://two.org/a?1", html[2], None), (31, "http://two.org/a?2", html[2], None)])
+    assert all(found[k] == "\n".join(parts[0]) for k in range(20))
+    assert found[20] == "\n".join(parts[0]).replace("Part 3", "Changed part 3") and found[21] == "\n".join(parts[1])
+    assert found[30] == found[31] == "\n".join(["Welcome to all", *parts[2], "Imprint"])
+
+
 def test_kinds_of_odd_markup():
     assert text_lines('<p class=ad>x<p>y') == [("x", CHROME), ("y", OPEN)]
     assert text_lines('<main>a<div><div class="side-menu"><div>b</div></div>c</div></main>d') == [("a", ARTICLE), ("b", CHROME), ("c", ARTICLE), ("d", OPEN)]
