@@ -166,10 +166,12 @@ def shared_lines(a: list[int], b: list[int]) -> np.ndarray:
 
 
 def main_text(lines: list[str], kinds: list[int], shared: np.ndarray | None) -> str:
-    """The lines of articles; in a page without any, the open lines that are not shared."""
-    wanted = ARTICLE if ARTICLE in kinds else OPEN
-    gone = np.zeros(len(lines), bool) if shared is None or wanted == ARTICLE else shared
-    return "\n".join(x for x, kind, s in zip(lines, kinds, gone) if kind == wanted and not s)
+    """The lines outside chrome that are not shared. With nothing to compare (None), the lines
+    of articles if these hold most of the text, else all outside chrome."""
+    if shared is None:
+        size = [sum(len(x.split()) for x, kind in zip(lines, kinds) if kind == wanted) for wanted in (OPEN, ARTICLE)]
+        shared = np.array([kind == OPEN and size[ARTICLE] >= size[OPEN] and ARTICLE in kinds for kind in kinds], bool)
+    return "\n".join(x for x, kind, s in zip(lines, kinds, shared) if kind != CHROME and not s)
 
 
 def url_key(url: str | None) -> tuple[str, str]:

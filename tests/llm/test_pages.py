@@ -43,6 +43,13 @@ def test_copies_are_not_compared_with_each_other(spark):
     assert found[30] == found[31] == "\n".join(["Welcome to all", *parts[2], "Imprint"])
 
 
+def test_comparison_decides_inside_and_outside_of_articles(spark):
+    page = "<body><div><p>Long text {0} beside a teaser</p><p>More of text {0}</p></div><article>Teaser {0}</article><main><p>We use cookies</p><p>Main {0}</p></main></body>"
+    found = texts(spark, [(k, f"http://h.org/{k}", page.format(k), None) for k in range(3)] + [(9, "http://alone.org/", page.format(9), None)])
+    assert all(found[k] == f"Long text {k} beside a teaser\nMore of text {k}\nTeaser {k}\nMain {k}" for k in range(3))
+    assert found[9].startswith("Long text 9 beside a teaser")
+
+
 def test_kinds_of_odd_markup():
     assert text_lines('<p class=ad>x<p>y') == [("x", CHROME), ("y", OPEN)]
     assert text_lines('<main>a<div><div class="side-menu"><div>b</div></div>c</div></main>d') == [("a", ARTICLE), ("b", CHROME), ("c", ARTICLE), ("d", OPEN)]
