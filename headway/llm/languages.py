@@ -110,13 +110,16 @@ def _predict(shared: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator
 def identify(docs: DataFrame, labelled: DataFrame, rows: int = TRAINING_ROWS) -> DataFrame:
     """Add lang_pred and lang_score (0 to 1) to docs, learned from text and lang of `labelled`.
 
-    Of each language the `rows` texts with the smallest hashes are used. A text that is null or
+    Of each language the `rows` different texts with the smallest hashes are used. A text that is null or
     has no letter is `und` with score 0, as is any text if nothing is labelled. Columns of
     those names are replaced.
     """
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text")
-    sample = labelled.where("lang is not null and text rlike '[\\\\p{L}]'").select("lang", "text").withColumn("rank", F.row_number().over(order))
-    learned = sorted((r["rank"], r["lang"], r["text"]) for r in sample.where(F.col("rank") <= rows).collect())
+    order = Window.partitionBy("lang").orderBy("hash")
+    sample = labelled.where("lang is not null and text rlike '[\\\\p{L}]'").select("lang", "text", F.xxhash64("text").alias("hash"))
+    # Only hashes are ranked, so that the texts that aren't chosen stay where they are.
+    chosen = sample.select("lang", "hash").distinct().withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= rows)
+    chosen = sample.join(F.broadcast(chosen), ["lang", "hash"]).groupBy("lang", "rank").agg(F.min("text").alias("text"))
+    learned = sorted((r["rank"], r["lang"], r["text"]) for r in chosen.collect())
     model = docs.sparkSession.sparkContext.broadcast(train([(lang, text) for _, lang, text in learned]))
     rest = docs.drop("lang_pred", "lang_score")
     fields = [T.StructField(f.name, f.dataType, True) for f in rest.schema]

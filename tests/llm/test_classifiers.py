@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from headway.llm.languages import document_languages, identify
+from headway.llm.languages import document_languages, identify, train
 from headway.llm.quality import document_quality, isotonic, score_documents
 from tests.llm.texts import ODD
 
@@ -30,6 +30,15 @@ def test_languages_of_odd_rows(spark):
     assert {r["lang_pred"] for r in identify(docs, labelled.limit(0)).collect()} == {"und"}
 
 
+def test_copies_take_one_place_in_the_sample(spark, monkeypatch):
+    learned = []
+    monkeypatch.setattr("headway.llm.languages.train", lambda rows: learned.extend(rows) or train(rows))
+    texts = [f"text {'abcdefghij'[k]}" for k in range(10)]
+    labelled = spark.createDataFrame([("en", t) for t in texts for _ in range(50)] + [("de", texts[0])], "lang string, text string")
+    identify(labelled.select("text"), labelled, rows=10)
+    assert sorted(learned) == sorted([("de", texts[0]), *(("en", t) for t in texts)])
+
+
 def test_quality_of_held_out_documents(spark, folder):
     truth = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "quality")
     rows = document_quality(spark, folder).where("held_out").join(truth, "doc_id").collect()
