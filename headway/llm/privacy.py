@@ -2,9 +2,10 @@
 
 E-mail addresses, IP addresses, card and phone numbers are found by their form and protected.
 Other terms, such as the name of their owner, are judged by how much information they
-disclose: over the whole corpus, the pointwise mutual information of a term with protected
-data next to it, as a share of the information content of protected data itself. It is 1 if
-the term never stands anywhere else. Terms at or above the threshold are spans as well.
+disclose: over the different texts of the corpus, the pointwise mutual information of a term
+with protected data next to it, or with a single value of it, as a share of the information
+content of that data itself. It is 1 if the term never stands anywhere else. Terms at or above
+the threshold are spans as well.
 
 Everything is built from Spark's own functions.
 """
@@ -21,7 +22,7 @@ from headway.llm.components import checkpointed
 
 #: Share of the information content of protected data that a term may disclose.
 THRESHOLD = 0.9
-#: Different protected values next to a term before it is judged. Copies of a text count once.
+#: Different texts in which a term stands next to protected data before it is judged.
 SUPPORT = 5
 #: Characters before and after protected data in which terms count as next to it.
 REACH = 40
@@ -105,23 +106,31 @@ def _neighbours(text: Column, protected: Column) -> Column:
 def disclosing_terms(found: DataFrame, threshold: float = THRESHOLD, support: int = SUPPORT) -> DataFrame:
     """Terms that disclose protected data, from documents with their protected spans.
 
-    Only terms next to protected data can qualify; for these, all documents are counted.
+    A term is judged against protected data in general and against each single value next to
+    it. Only terms next to protected data can qualify; for these, all texts are counted.
     """
-    # One pass gives the terms next to each value and, as rows without a term, the numbers of
-    # documents with protected data (value is empty) and without (value is null).
-    document = F.struct(F.when(F.size("protected") > 0, "").alias("value"), F.lit(None).cast("string").alias("term"))
-    rows = F.concat(F.array(document), _neighbours(F.col("text"), F.col("protected")))
-    near = checkpointed(found.select(F.explode_outer(rows).alias("r")).groupBy("r.value", "r.term").agg(F.count("*").alias("n")))
-    totals = {r["value"]: r["n"] for r in near.where("term is null").collect()}
-    holders = totals.get("", 0)
-    together = near.where("term is not null").groupBy("term").agg(F.count("*").alias("values")).where(F.col("values") >= support)
-    if not holders:
-        return together.select("term")
+    # One pass gives the numbers of different texts by (value, term): a value "" stands for any
+    # protected data, and a row without a term counts the texts that hold the value at all.
+    key = F.xxhash64("text").alias("text_key")
+    none = F.lit(None).cast("string").alias("term")
+    near = _neighbours(F.col("text"), F.col("protected"))
+    rows = F.concat(
+        F.array(F.struct(F.when(F.size("protected") > 0, "").alias("value"), none)),
+        F.transform("protected", lambda p: F.struct(p["value"].alias("value"), none)),
+        near,
+        F.transform(near, lambda r: F.struct(F.lit("").alias("value"), r["term"].alias("term"))),
+    )
+    counted = found.select(key, F.explode(F.array_distinct(rows)).alias("r")).groupBy("r.value", "r.term").agg(F.count_distinct("text_key").alias("n"))
+    counted = checkpointed(counted)
+    alone = counted.where("term is null")
+    n = float(sum(r["n"] for r in alone.where("value is null or value = ''").collect()) + 1)
+    # The score reaches the threshold if the term is in no more texts than this.
+    most = F.col("n") * F.pow(F.lit(n) / F.col("holders"), F.lit(1 - threshold))
+    together = counted.where(F.col("term").isNotNull() & (F.col("n") >= support)).join(alone.select("value", F.col("n").alias("holders")), "value")
+    together = checkpointed(together.groupBy("term").agg(F.max(most).alias("most")))
     judged = F.broadcast(together) if together.count() <= BROADCAST_TERMS else together
-    seen = found.select(F.explode_outer(F.array_distinct(_terms(F.col("text")))).alias("term")).join(judged, "term").groupBy("term", "values").agg(F.count("*").alias("documents"))
-    n, c = F.lit(float(sum(totals.values()) + 1)), F.lit(float(holders))
-    disclosed = F.log(F.least("values", "documents") * n / (F.col("documents") * c)) / F.log(n / c)
-    return seen.where(disclosed >= threshold).select("term")
+    seen = found.select(key, F.explode(F.array_distinct(_terms(F.col("text")))).alias("term")).join(judged, "term")
+    return seen.groupBy("term", "most").agg(F.count_distinct("text_key").alias("texts")).where("texts <= most").select("term")
 
 
 def _disclosing(terms: Column) -> Column:

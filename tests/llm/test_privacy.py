@@ -57,6 +57,17 @@ def test_terms_that_stand_only_next_to_protected_data(spark):
     assert {s[0] for x in spans(find_personal_data(copies)).values() for s in x} == {"email"}
 
 
+def test_names_beside_one_value_and_beside_values_in_several_texts(spark):
+    one = [f"Report {i}: ask Zaphod, zb@example.org, again" for i in range(6)]
+    several = [f"{start} Trillian: t{i}@example.org" for i in range(5) for start in ("Write to", "Or ask")]
+    rest = [f"Report {i}: write again or ask to wait" for i in range(140)]
+    docs = spark.createDataFrame(list(enumerate([*one, *several, *several, *rest])), "doc_id long, text string")
+    found = {r["doc_id"]: {r["text"][s["start"] : s["end"]] for s in r["spans"] if s["kind"] == "term"} for r in find_personal_data(docs).collect()}
+    assert all(found[i] == {"Zaphod"} for i in range(6))
+    assert all(found[i] == {"Trillian"} for i in range(6, 26))
+    assert not any(found[i] for i in range(26, 166))
+
+
 def test_masking(spark):
     docs = spark.createDataFrame([(1, "to jo@example.org or 10.0.0.1.", 31), (2, "clean", 99), (3, None, None)], "doc_id long, text string, n_chars long")
     rows = {r["doc_id"]: (r["text"], r["n_chars"]) for r in mask(docs).collect()}
