@@ -27,7 +27,41 @@ NAMES = [
     ("mit", "mit license"),
 ]
 
+#: The permissions that licence texts open with; texts are quoted up to here, or go on with other terms.
+_MIT = (
+    "permission is hereby granted free of charge to any person obtaining a copy of {6} and associated documentation files {4} to deal in "
+    "{4} without restriction including without limitation the rights to use copy modify merge publish distribute sublicense and or sell "
+    "copies of {4} and to permit persons to whom {4} is furnished to do so subject to the following conditions the above copyright notice "
+    "and this permission notice [including the next paragraph] shall be included in all copies or substantial portions of {4}"
+)
+_ISC = (
+    "permission to use copy modify and [or] distribute this software for any purpose with or without fee is hereby granted provided that "
+    "the above copyright notice and this permission notice appear in all copies"
+)
+_BSD = (
+    "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions "
+    "are met {1} redistributions of source code must retain the above copyright notice this list of conditions and the following disclaimer "
+    "{1} redistributions in binary form must reproduce the above copyright notice"
+)
+_BSD_BINARY = " this list of conditions and the following disclaimer in the documentation and or other materials provided with the distribution "
+_BSD_ADVERTS = (
+    "{1} all advertising materials mentioning features or use of this software must display the following acknowledgement this product "
+    "includes software developed by {20} "
+)
+_BSD_NAMES = (
+    "{1} neither the name of {12} nor the names of its contributors may be used to endorse or promote products derived from this software "
+    "without specific prior written permission "
+)
+_BSD_DISCLAIMER = (
+    "this software is provided by {12} as is and any express or implied warranties including but not limited to the implied warranties of "
+    "merchantability and fitness for a particular purpose are disclaimed in no event shall {12} be liable for any direct indirect incidental "
+    "special exemplary or consequential damages including but not limited to procurement of substitute goods or services loss of use data or "
+    "profits or business interruption however caused and on any theory of liability whether in contract strict liability or tort including "
+    "negligence or otherwise arising in any way out of the use of this software even if advised of the possibility of such damage"
+)
+
 #: Statements that put a text under a licence: label, template. Each starts with two mandatory words.
+#: A licence that is there to its last word has a label of its own besides that of its permission.
 STATEMENTS = [
     ("gpl-notice", "licensed under the gnu general public license"),
     ("gpl-notice", "this program is free software [you can] redistribute it and or modify it under the terms of the gnu general public license"),
@@ -36,24 +70,26 @@ STATEMENTS = [
     ("cc-by-notice", "licensed under a creative commons attribution {3} license"),
     ("mit-notice", "released under the [terms of the] mit license"),
     ("mit-notice", "licensed under the [terms of the] mit license"),
+    ("mit-text", _MIT),
     (
-        "mit-text",
-        "permission is hereby granted free of charge to any person obtaining a copy of {6} and associated documentation files {4} to deal in "
-        "{4} without restriction including without limitation the rights to use copy modify merge publish distribute sublicense and or sell "
-        "copies of {4} and to permit persons to whom {4} is furnished to do so subject to the following conditions the above copyright notice "
-        "and this permission notice [including the next paragraph] shall be included in all copies or substantial portions of {4}",
-    ),
-    (
-        "isc-text",
-        "permission to use copy modify and [or] distribute this software for any purpose with or without fee is hereby granted provided that "
-        "the above copyright notice and this permission notice appear in all copies",
+        "mit-whole",
+        _MIT + " the software is provided as is without warranty of any kind express or implied including but not limited to the warranties of "
+        "merchantability fitness for a particular purpose and noninfringement in no event shall the authors or copyright holders be liable for "
+        "any claim damages or other liability whether in an action of contract tort or otherwise arising from out of or in connection with the "
+        "software or the use or other dealings in the software",
     ),
+    ("isc-text", _ISC),
     (
-        "bsd-text",
-        "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions "
-        "are met {1} redistributions of source code must retain the above copyright notice this list of conditions and the following disclaimer "
-        "{1} redistributions in binary form must reproduce the above copyright notice",
+        "isc-whole",
+        _ISC + " the software is provided as is and {4} disclaims all warranties with regard to this software including all implied warranties "
+        "of merchantability and fitness in no event shall {4} be liable for any special direct indirect or consequential damages or any damages "
+        "whatsoever resulting from loss of use data or profits whether in an action of contract negligence or other tortious action arising out "
+        "of or in connection with the use or performance of this software",
     ),
+    ("bsd-text", _BSD),
+    ("bsd-2-whole", _BSD + _BSD_BINARY + _BSD_DISCLAIMER),
+    ("bsd-3-whole", _BSD + _BSD_BINARY + _BSD_NAMES + _BSD_DISCLAIMER),
+    ("bsd-4-whole", _BSD + _BSD_BINARY + _BSD_ADVERTS + _BSD_NAMES + _BSD_DISCLAIMER),
     ("mpl-notice", "subject to the terms of the mozilla public license"),
     ("rights-reserved", "all rights reserved"),
 ]

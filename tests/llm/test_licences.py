@@ -55,5 +55,23 @@ def test_optional_and_replaceable_regions():
         compile_template("x", "a [b] c")
 
 
+def test_whole_licences_are_told_from_altered_ones(spark):
+    bsd = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following
+    conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following
+    disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer
+    in the documentation and/or other materials provided with the distribution. {}THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND
+    CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND
+    FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT,
+    INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF
+    USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT
+    (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
+    names = """3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from
+    this software without specific prior written permission. """
+    texts = [bsd.format(""), bsd.format(names), bsd.format("3. Only on Mondays. "), bsd.format("").replace("ARE DISCLAIMED", "ARE GIVEN")]
+    rows = find_licences(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    labels = {r["doc_id"]: {x["label"] for x in r["licences"]} for r in rows}
+    assert labels == {0: {"bsd-text", "bsd-2-whole"}, 1: {"bsd-text", "bsd-3-whole"}, 2: {"bsd-text"}, 3: {"bsd-text"}}
+
+
 def test_empty_table(spark):
     assert find_licences(spark.createDataFrame([], "text string")).count() == 0
