@@ -28,7 +28,7 @@ class WordRule:
     weight: np.ndarray
 
 
-def _rule(separators: set[int], fold_case: bool) -> WordRule:
+def rule_of(separators: set[int], fold_case: bool) -> WordRule:
     inside = np.array([b not in separators for b in range(256)])
     weight = np.random.default_rng(20).integers(1, 1 << 63, 256, dtype=np.uint64)
     if fold_case:
@@ -39,11 +39,11 @@ def _rule(separators: set[int], fold_case: bool) -> WordRule:
 _SPACES = {0x20, *range(0x09, 0x0E)}
 _NOT_ALPHANUMERIC = {*range(0x30), *range(0x3A, 0x61), *range(0x7B, 0x80)}
 #: Runs of anything but ASCII white space, as written.
-SPACED = _rule(_SPACES, fold_case=False)
+SPACED = rule_of(_SPACES, fold_case=False)
 #: The same with A-Z lowered.
-SPACED_LOWER = _rule(_SPACES, fold_case=True)
+SPACED_LOWER = rule_of(_SPACES, fold_case=True)
 #: Runs of ASCII letters (A-Z lowered), digits and all characters beyond ASCII.
-ALPHANUMERIC_LOWER = _rule(_NOT_ALPHANUMERIC, fold_case=True)
+ALPHANUMERIC_LOWER = rule_of(_NOT_ALPHANUMERIC, fold_case=True)
 
 
 @dataclass(frozen=True)
