@@ -30,7 +30,9 @@ LEAST_COUNT = 10
 ABSORBED_PERCENT = 50
 PHRASES = 2000
 #: Words that a task counts before it passes the counts on.
-HELD_WORDS = 3_000_000
+HELD_WORDS = 2_000_000
+#: Bytes of text that are cut into words at once.
+SLICE_BYTES = 1 << 20
 #: Phrases looked up in one pass over the texts (24 bytes each).
 LOOKED_UP = 2_000_000
 
@@ -79,60 +81,68 @@ def _combined(gram: np.ndarray) -> np.ndarray:
     return total
 
 
-def _count(gram: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Equal grams added up."""
-    key = _combined(gram)
-    order = np.argsort(key)
-    key = key[order]
-    first = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]])) if len(key) else np.zeros(0, np.int64)
-    return gram[:, order[first]], np.add.reduceat(n[order], first) if len(first) else n
+def _count(gram: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Different grams and their counts, almost in order, so that shuffled rows compress well.
+
+    The order looks at the first bits of each word only; grams that agree in these may come
+    apart into several rows.
+    """
+    order = np.argsort((gram[0] >> np.uint64(40) << np.uint64(40)) | (gram[1] >> np.uint64(44) << np.uint64(20)) | (gram[2] >> np.uint64(44)))
+    gram = gram[:, order]
+    first = np.flatnonzero(np.concatenate([[True], (gram[:, 1:] != gram[:, :-1]).any(axis=0)]))
+    return gram[:, first], np.diff(first, append=gram.shape[1])
 
 
 def _count_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Counts of edges and piece ends (no lang), and of single words and all words (with it)."""
+    known: dict[str, int] = {}
     held: list[np.ndarray] = []
-    single: dict[str, list[np.ndarray]] = {}
+    langs: list[np.ndarray] = []
 
     def made() -> Iterator[pa.RecordBatch]:
-        gram = np.concatenate(held, axis=1)
-        edges, n = _count(gram, np.ones(gram.shape[1], np.int64))
-        yield _rows(edges, n, None)
-        for lang, parts in single.items():
-            word, n = np.unique(np.concatenate(parts), return_counts=True)
-            flow = np.zeros((LONGEST, len(word)), np.uint64)
-            flow[0] = word
-            yield _rows(flow, n, lang)
-            yield _rows(np.zeros((LONGEST, 1), np.uint64), np.array([n.sum()]), lang)
+        gram, lang = np.concatenate(held, axis=1), np.concatenate(langs)
         held.clear()
-        single.clear()
-
-    for batch in slices(batches, "text"):
+        langs.clear()
+        names = np.array([*known, None], object)
+        for code, n in zip(*np.unique(lang, return_counts=True)):
+            yield _rows(np.zeros((LONGEST, 1), np.uint64), np.array([n]), names[[code]])
+        word, at, n = np.unique(gram[0], return_index=True, return_counts=True)
+        yield _rows(np.stack([word, *np.zeros((LONGEST - 1, len(word)), np.uint64)]), n, names[lang[at]])
+        edges = gram[:, gram[1] > 0]
+        if edges.shape[1]:
+            del gram
+            edges, n = _count(edges)
+            yield _rows(edges, n, names[np.full(len(n), len(known))])
+
+    for batch in slices(batches, "text", SLICE_BYTES):
         _, gram, lang, names = grams(batch)
-        held.append(gram[:, gram[1] > 0])
-        for k, name in enumerate(names):
-            single.setdefault(name, []).append(gram[0][lang == k])
-        if sum(part.shape[1] for part in held) >= HELD_WORDS:
+        codes = np.array([known.setdefault(name, len(known)) for name in names], np.int32)
+        if gram.shape[1]:
+            held.append(gram)
+            langs.append(codes[lang])
+        if sum(map(len, langs)) >= HELD_WORDS:
             yield from made()
     if held:
         yield from made()
 
 
-def _rows(gram: np.ndarray, n: np.ndarray, lang: str | None) -> pa.RecordBatch:
+def _rows(gram: np.ndarray, n: np.ndarray, lang: np.ndarray) -> pa.RecordBatch:
     columns = {f"w{k + 1}": pa.array(part.view(np.int64)) for k, part in enumerate(gram)}
-    return pa.record_batch({**columns, "lang": pa.array([lang] * len(n), pa.string()), "n": pa.array(n.astype(np.int64))})
+    return pa.record_batch({**columns, "lang": pa.array(lang, pa.string()), "n": pa.array(n.astype(np.int64))})
 
 
 def phrase_graph(docs: DataFrame, least: int = LEAST_COUNT) -> DataFrame:
     """Edges (w1, w2, w3), nodes (w1, w2, 0) and words (w1, 0, 0) that occur `least` times or more,
     with their number n; only words have a lang. A row of zeros holds the words of each language.
 
-    The edges of a node meet in one task, each once per `HELD_WORDS` words that it was counted in.
+    The edges of a node meet in one task, each about once per `HELD_WORDS` words it was counted in.
     """
     counted = docs.select("text", "lang").mapInArrow(_count_edges, _EDGES).repartition("w1", "w2")
-    edges = counted.where("w3 <> 0").groupBy("w1", "w2", "w3", "lang").agg(F.sum("n").alias("n"))
     # The flow through a node: all edges that leave it, and the pieces that end there.
-    nodes = counted.groupBy("w1", "w2", F.lit(0).cast("long").alias("w3"), "lang").agg(F.sum("n").alias("n"))
-    return edges.unionByName(nodes).where((F.col("n") >= least) | (F.col("w1") == 0))
+    ends = F.array(F.lit(0).cast("long"))
+    parts = F.explode(F.when(F.col("w3") != 0, F.concat(F.array("w3"), ends)).otherwise(ends)).alias("w3")
+    summed = counted.select("w1", "w2", "lang", "n", parts).groupBy("w1", "w2", "w3", "lang").agg(F.sum("n").alias("n"))
+    return summed.where((F.col("n") >= least) | (F.col("w1") == 0))
 
 
 def _score(a: Column, left: Column, right: Column) -> Column:
@@ -175,7 +185,7 @@ def _find(shared: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa
         order = np.argsort(keys)
         keys, wanted = keys[order], wanted[:, order]
         seen = np.zeros(len(keys), bool)
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", SLICE_BYTES):
             w, gram, _, _ = grams(batch)
             for length in range(2, LONGEST + 1):
                 part = gram.copy()
