@@ -62,3 +62,14 @@ def last_touched_day(end: Column) -> Column:
 def duration_seconds(start: Column, end: Column) -> Column:
     """Whole seconds between two wall clocks (null if either is null)."""
     return F.timestamp_diff("SECOND", start, end)
+
+
+def wall_seconds(t: Column) -> Column:
+    """Seconds of a wall clock since 1970-01-01 00:00, with fractions, whatever the session's zone."""
+    whole = F.unix_date(F.to_date(t)).cast("long") * 86400 + F.hour(t) * 3600 + F.minute(t) * 60
+    return whole.cast("decimal(20,6)") + F.extract(F.lit("SECOND"), t)
+
+
+def epoch_wall_clock(epoch: Column, zone: str) -> Column:
+    """The wall clock in ``zone`` at a UTC epoch, in seconds since 1970-01-01 00:00 local."""
+    return F.unix_seconds(F.from_utc_timestamp(F.timestamp_seconds(epoch), zone))

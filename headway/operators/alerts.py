@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from headway.config import DEFAULT_POLICY, Policy
-from headway.functions.clock import duration_seconds
+from headway.functions.clock import duration_seconds, wall_seconds
 from headway.functions.text import facility_noise
 
 KEY = ["id", "route_id", "direction_id", "start"]
@@ -158,3 +158,29 @@ def alert_effect_counts(occurrences: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("n"))
         .orderBy(F.col("n").desc(), F.col("effect"))
     )
+
+
+def alert_end_slip(snapshots: DataFrame) -> DataFrame:
+    """How far announced ends move, per route and effect.
+
+    An occurrence's first and last announcement come from one aggregation that combines
+    before the shuffle: the earliest and latest snapshot with an end, of equally old ones that
+    with the greatest end. Occurrences that never had an end are left out.
+    """
+    end = wall_seconds(F.col("end"))
+    counts = F.col("end").isNotNull() & F.col("last_modified").isNotNull()
+    seen = snapshots.withColumn("latest", _latest_struct(snapshots)).groupBy(*KEY).agg(
+        F.min(F.when(counts, F.struct("last_modified", (-end).alias("end")))).alias("a"),
+        F.max(F.when(counts, F.struct("last_modified", end.alias("end")))).alias("b"),
+        F.max_by("latest", _snapshot_order(F.col("latest"))).alias("latest"),
+    )
+    slips = seen.where(F.col("a").isNotNull()).select(
+        "route_id", F.col("latest.effect").alias("effect"), (F.col("b.end") + F.col("a.end")).cast("double").alias("slip")
+    )
+    return slips.groupBy("route_id", "effect").agg(
+        F.count("*").alias("occurrences"),
+        F.count_if(F.col("slip") > 0).alias("extended"),
+        F.count_if(F.col("slip") < 0).alias("shortened"),
+        F.percentile("slip", 0.5).alias("slip_p50_sec"),
+        F.percentile("slip", 0.9).alias("slip_p90_sec"),
+    )

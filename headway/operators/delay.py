@@ -7,6 +7,8 @@ observation-weighted mean of percentiles (a blend), never as a pooled percentile
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -69,7 +71,8 @@ def usable_delay(policy: Policy = DEFAULT_POLICY) -> Column:
     return F.when(F.abs(delay) <= F.lit(policy.max_plausible_delay_sec), delay)
 
 
-def delay_candidates(events: DataFrame, roster: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+def delay_candidates(events: DataFrame, roster: DataFrame, policy: Policy = DEFAULT_POLICY,
+                     keep: Sequence[str] = ()) -> DataFrame:
     """Rostered, complete, branch-resolved arrivals with line, hour and usable delay.
 
     ``arrival_delay_sec`` is null where the scheduled time has no instant or the
@@ -77,7 +80,7 @@ def delay_candidates(events: DataFrame, roster: DataFrame, policy: Policy = DEFA
     shuffles only rows that can count, and only the columns the aggregation needs.
     The delay is filtered by the consumers' aggregates rather than by a row filter:
     a filter on it would be pushed below the projection and evaluate the zone
-    conversions once per reference.
+    conversions once per reference. ``keep`` names further columns of the arrivals to carry.
     """
     cleaned = (
         complete_observations(events)
@@ -91,6 +94,7 @@ def delay_candidates(events: DataFrame, roster: DataFrame, policy: Policy = DEFA
             "direction_id",
             clock.scheduled_hour(F.col("scheduled_arrival_time")).alias("hour"),
             usable_delay(policy).alias("arrival_delay_sec"),
+            *keep,
         )
     )
     return rostered_observations(cleaned, roster)
@@ -240,3 +244,30 @@ def delay_by_weekday(summary: DataFrame, as_of: Column, policy: Policy = DEFAULT
     return weighted_blend(recent, ["line", "weekday"], rounded=True).select(
         "line", "weekday", "delay_p50_sec", "delay_p90_sec", "n"
     )
+
+
+# ---- delay counts: a mergeable history ---------------------------------------------
+
+def delay_counts(candidates: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """How many arrivals of each date, line and direction had which delay.
+
+    Unlike percentiles, counts of several dates can be added up, so any span of dates has exact
+    percentiles. A date, line and direction has at most 7,201 rows, however many trains run.
+    """
+    counted = report_summary(candidates, policy).groupBy("service_date", "line", "direction_id", "arrival_delay_sec")
+    return counted.agg(F.count("arrival_delay_sec").alias("times")).where(F.col("times") > 0)
+
+
+def pooled_delay_history(counts: DataFrame, as_of: Column, windows: Sequence[int]) -> DataFrame:
+    """Exact p50 and p90 of all delays per line and direction, for each window of days up to ``as_of``."""
+    days = F.explode(F.array(*map(F.lit, windows))).alias("window_days")
+    recent = counts.where(F.col("service_date") >= F.date_sub(as_of, max(windows))).select("*", days)
+    recent = recent.where(F.col("service_date") >= F.date_sub(as_of, F.col("window_days")))
+    pooled = recent.groupBy("window_days", "line", "direction_id", "arrival_delay_sec").agg(F.sum("times").alias("times"))
+    found = pooled.groupBy("window_days", "line", "direction_id").agg(
+        F.sum("times").alias("n"), F.percentile("arrival_delay_sec", [0.5, 0.9], F.col("times")).alias("p")
+    )
+    return found.select(
+        "window_days", "line", "direction_id", "n",
+        round_half_even(F.col("p")[0], 1).alias("delay_p50_sec"), round_half_even(F.col("p")[1], 1).alias("delay_p90_sec"),
+    )

@@ -49,7 +49,8 @@ def date_outcomes(selected: DataFrame, events: DataFrame, calendar: DataFrame, t
     ``empty``: the source has no row for the date. ``error``: some rows carry both
     times but no trip matches the date's calendar (or the date has no calendar rows).
     ``ok`` otherwise - including a date whose rows all fall to later rules, which then
-    stores an empty summary.
+    stores an empty summary. ``reason`` tells a date without calendar rows (``no_calendar``)
+    from one whose calendar rows match no trip (``no_trips``).
     """
     rows = events.groupBy("service_date").agg(
         F.count(F.lit(1)).alias("_rows"),
@@ -58,13 +59,16 @@ def date_outcomes(selected: DataFrame, events: DataFrame, calendar: DataFrame, t
         ),
     )
     matches = calendar_trips(calendar, trips).groupBy("service_date").agg(F.count(F.lit(1)).alias("_matched"))
+    planned = calendar.select("service_date", F.lit(True).alias("_planned")).distinct()
     joined = selected.join(rows, "service_date", "left").join(matches, "service_date", "left")
+    joined = joined.join(planned, "service_date", "left")
     status = (
         F.when(F.coalesce(F.col("_rows"), F.lit(0)) == 0, "empty")
         .when((F.col("_complete") > 0) & (F.coalesce(F.col("_matched"), F.lit(0)) == 0), "error")
         .otherwise("ok")
     )
-    return joined.select(*INDEX_COLUMNS, status.alias("status"))
+    reason = F.when(F.col("_planned"), "no_trips").otherwise("no_calendar")
+    return joined.select(*INDEX_COLUMNS, status.alias("status"), F.when(status == "error", reason).alias("reason"))
 
 
 def manifest_upsert(manifest: DataFrame, outcomes: DataFrame) -> DataFrame:

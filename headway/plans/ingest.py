@@ -24,6 +24,7 @@ from headway.operators import delay as delay_ops
 from headway.operators import incremental as inc
 from headway.operators import quality as quality_ops
 from headway.operators import schedule as schedule_ops
+from headway.sources.date_files import read_date_files, rows_in_date_files
 from headway.sources.store import Store, fresh_store_root, write_by_date
 from headway.sources.tables import Tables, scan_stop_events as read_stop_events
 
@@ -39,8 +40,10 @@ class RunResult:
 
     outcomes: dict
     manifest_version: int | None
-    #: Why a date ended in error, where its processing failed.
+    #: Why a date ended in error.
     reasons: dict = field(default_factory=dict)
+    #: Rows in each date's source file (null: unreadable), where dates have files of their own.
+    rows_read: dict = field(default_factory=dict)
 
     @property
     def recorded(self) -> list:
@@ -52,11 +55,16 @@ class RunResult:
 
 
 class DailyRefresh:
-    """Incremental, idempotent refresh of the stored daily tables from a data folder."""
+    """Incremental, idempotent refresh of the stored daily tables from a data folder.
 
-    def __init__(self, spark: SparkSession, tables_root: str, store_root: str, policy: Policy = DEFAULT_POLICY):
+    ``index`` replaces the folder's own list of daily source files.
+    """
+
+    def __init__(self, spark: SparkSession, tables_root: str, store_root: str, policy: Policy = DEFAULT_POLICY,
+                 index: DataFrame | None = None):
         self.spark = spark
         self.tables = Tables(spark, tables_root)
+        self.index = self.tables.partition_index() if index is None else index
         self.store = Store(spark, store_root)
         self.policy = policy
 
@@ -66,8 +74,7 @@ class DailyRefresh:
     def select(self, manifest: DataFrame, forced_date: dt.date | None = None,
                start_date: dt.date | None = None, limit: int = 0) -> list[dt.date]:
         """The chosen dates, collected: at most one per calendar day."""
-        index = self.tables.partition_index()
-        rows = inc.backfill_selection(index, manifest, forced_date, start_date, limit).select("service_date").collect()
+        rows = inc.backfill_selection(self.index, manifest, forced_date, start_date, limit).select("service_date").collect()
         chosen = [r["service_date"] for r in rows]
         if forced_date is not None and not chosen:
             raise ValueError(f"{forced_date} is not in the partition index")
@@ -92,13 +99,13 @@ class DailyRefresh:
 
     def _indexed(self, dates: list[dt.date]) -> DataFrame:
         """The dates' index rows, whose revision times never leave Spark."""
-        return self.tables.partition_index().where(F.col("service_date").isin(dates))
+        return self.index.where(F.col("service_date").isin(dates))
 
     def _attempt(self, dates: list[dt.date], reasons: dict) -> dict:
         """Process the dates in one batch. One bad source file fails all of it, so a failed
         batch is halved until the bad dates stand alone; these end in error."""
         try:
-            return self._process(dates)
+            return self._process(dates, reasons)
         except Exception as error:
             if len(dates) == 1:
                 reasons[dates[0]] = str(error)
@@ -106,15 +113,17 @@ class DailyRefresh:
             half = len(dates) // 2
             return self._attempt(dates[:half], reasons) | self._attempt(dates[half:], reasons)
 
-    def _process(self, dates: list[dt.date]) -> dict:
+    def _events(self, dates: list[dt.date]) -> DataFrame:
+        return read_stop_events(self.spark, self.tables.path("stop_events"), dates)
+
+    def _process(self, dates: list[dt.date], reasons: dict) -> dict:
         selected = self._indexed(dates)
-        events = read_stop_events(self.spark, self.tables.path("stop_events"), dates).select(STOP_EVENT_COLUMNS)
+        events = self._events(dates).select(STOP_EVENT_COLUMNS)
         calendar = self.tables.service_calendar().where(F.col("service_date").isin(dates))
         trips = self.tables.trips()
-        outcomes = {
-            r["service_date"]: r["status"]
-            for r in inc.date_outcomes(selected, events, calendar, trips).collect()
-        }
+        found = inc.date_outcomes(selected, events, calendar, trips).collect()
+        outcomes = {r["service_date"]: r["status"] for r in found}
+        reasons.update({r["service_date"]: r["reason"] for r in found if r["status"] == "error"})
         ok = [d for d, s in outcomes.items() if s == "ok"]
         replaced = [d for d, s in outcomes.items() if s in ("ok", "empty")]
         roster = schedule_ops.scheduled_roster(calendar.where(F.col("service_date").isin(ok)), trips, self.policy)
@@ -153,6 +162,32 @@ class DailyRefresh:
                 return results
 
 
+class DateFileRefresh(DailyRefresh):
+    """Refresh from one source file per service date, at the addresses in the index.
+
+    Only the files of chosen dates are opened. A file that is missing or damaged fails its own
+    date alone, as ``unreadable``. Any other failure isn't due to one date's file and ends
+    the run before the manifest is written, so that the next run takes up the same dates.
+    """
+
+    def run(self, *args, **options) -> RunResult:
+        self._rows: dict = {}
+        result = super().run(*args, **options)
+        result.rows_read = self._rows
+        return result
+
+    def _events(self, dates: list[dt.date]) -> DataFrame:
+        return read_date_files(self.spark, {d: self._files[d] for d in dates})
+
+    def _attempt(self, dates: list[dt.date], reasons: dict) -> dict:
+        self._files = {r["service_date"]: r["file_url"] for r in self._indexed(dates).collect()}
+        self._rows = rows_in_date_files(self.spark, self._files)
+        unreadable = [d for d in dates if self._rows[d] is None]
+        reasons.update(dict.fromkeys(unreadable, "unreadable"))
+        readable = [d for d in dates if self._rows[d] is not None]
+        return dict.fromkeys(unreadable, "error") | (self._process(readable, reasons) if readable else {})
+
+
 # ---- jobs over a data folder ---------------------------------------------------------
 
 def _refresh(spark: SparkSession, root: str, job: str) -> DailyRefresh:
@@ -166,6 +201,23 @@ def ingest_daily(spark: SparkSession, root: str) -> DataFrame:
     return refresh.manifest()
 
 
+def date_report(refresh: DailyRefresh, result: RunResult) -> DataFrame:
+    """One row per date of a run: rows read, outcome, reason of an error, and the
+    observations now stored for it."""
+    rows = [(d, result.rows_read.get(d), s, result.reasons.get(d)) for d, s in result.outcomes.items()]
+    outcomes = refresh.spark.createDataFrame(rows, "service_date date, rows_read long, status string, reason string")
+    ok = [d for d, s in result.outcomes.items() if s == "ok"]
+    stored = refresh.store.read_hourly_delay().where(F.col("service_date").isin(ok))
+    counts = stored.groupBy("service_date").agg(F.sum("n").alias("observations"))
+    return outcomes.join(counts, "service_date", "left").fillna(0, ["observations"])
+
+
+def ingest_date_files(spark: SparkSession, root: str, index: DataFrame) -> DataFrame:
+    """Process every stale date of an index from that date's own file; how each date ended."""
+    refresh = DateFileRefresh(spark, root, fresh_store_root(spark, "ingest_date_files"), index=index)
+    return date_report(refresh, refresh.run(initial_manifest=refresh.tables.manifest()))
+
+
 def ingest_daily_forced_date(spark: SparkSession, root: str, date: dt.date = dt.date(2024, 3, 10)) -> DataFrame:
     """Reprocess one named date regardless of the manifest, then record it."""
     refresh = _refresh(spark, root, "ingest_daily_forced_date")

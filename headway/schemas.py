@@ -119,6 +119,14 @@ HOURLY_DELAY = _schema(
     ("n", LongType()),
 )
 
+DELAY_COUNTS = _schema(
+    ("service_date", DateType()),
+    ("line", StringType()),
+    ("direction_id", BooleanType()),
+    ("arrival_delay_sec", LongType()),
+    ("times", LongType()),
+)
+
 FOOTPRINT = _schema(
     ("service_date", DateType()),
     ("line", StringType()),

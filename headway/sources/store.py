@@ -4,6 +4,7 @@ Layout under a store root::
 
     hourly_delay/service_date=YYYY-MM-DD/...   stored daily delay summary
     footprint/service_date=YYYY-MM-DD/...      stored schedule footprint
+    delay_counts/service_date=YYYY-MM-DD/...   arrivals per line, direction and delay
     quarantine/service_date=YYYY-MM-DD/...     rejected stop arrivals with reasons
     manifest/v=00000001/...                    processed-date manifest, one version per run
     alerts/v=00000001/...                      compact alert occurrences, one version per run
@@ -108,6 +109,10 @@ class Store:
     def footprint_path(self) -> str:
         return self.table_path("footprint")
 
+    @property
+    def delay_counts_path(self) -> str:
+        return self.table_path("delay_counts")
+
     @property
     def quarantine_path(self) -> str:
         return self.table_path("quarantine")
@@ -139,6 +144,9 @@ class Store:
     def read_footprint(self) -> DataFrame:
         return self.read_partitioned("footprint", schemas.FOOTPRINT)
 
+    def read_delay_counts(self) -> DataFrame:
+        return self.read_partitioned("delay_counts", schemas.DELAY_COUNTS)
+
     def replace_dates(self, name: str, rows: DataFrame, dates: Iterable, schema: StructType) -> None:
         """Make each of ``dates`` hold exactly its rows of ``rows`` in table ``name``.
 
