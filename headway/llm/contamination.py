@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from headway.llm.arrays import ALPHANUMERIC_LOWER, slices, words
+from headway.llm.arrays import ALPHANUMERIC_LOWER, buffer, slices, words
+from headway.llm.columns import set_aside
 
 WINDOW = 13
 #: A document is contaminated when at least one word in this many is hit.
@@ -227,9 +228,41 @@ def is_contaminated() -> Column:
     return (F.col("n_hit") > 0) & (F.col("n_hit") * COVERAGE >= F.col("n_words"))
 
 
+def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Take the passages out of the texts, from their first word to their last."""
+    for batch in batches:
+        for part in slices(iter([batch]), "text"):
+            text, spans = part.column("text"), part.column("hit_spans")
+            rows = np.flatnonzero(np.asarray(spans.value_lengths().fill_null(0)))
+            if len(rows):
+                texts = text.to_pylist()
+                w = words(text, ALPHANUMERIC_LOWER)
+                _, offsets = buffer(text)
+                for row in rows.tolist():
+                    data, at, left = texts[row].encode(), 0, []
+                    for span in spans[row].as_py():
+                        first = int(w.first[row])
+                        left.append(data[at : int(w.start[first + span["start"]] - offsets[row])])
+                        at = int(w.end[first + span["end"] - 1] - offsets[row])
+                    texts[row] = b"".join([*left, data[at:]]).decode()
+                text = pa.array(texts, text.type)
+            yield part.set_column(part.schema.get_field_index("text"), "text", text)
+
+
 def remove_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """Documents without those of which test passages cover a twentieth or more; the rest stay as they are."""
-    return find_passages(docs, items).where(~is_contaminated()).select(*docs.columns)
+    """Documents without test passages: those of which passages cover a twentieth or more go,
+    and the passages of the others are taken out of their texts.
+
+    All other columns stay as they are, but n_chars, if there is such a column, counts the new text.
+    """
+    renamed, own = set_aside(docs, ["n_words", "hit_spans", "hit_items", "n_hit"])
+    found = find_passages(renamed, items).where(~is_contaminated())
+    found = found.withColumn("text", F.col("text").cast("string"))
+    cut = found.mapInArrow(_cut, _nullable(found.schema))
+    if "n_chars" in docs.columns:
+        counted = F.when(F.col("n_hit") > 0, F.length("text")).otherwise(F.col("n_chars"))
+        cut = cut.withColumn("n_chars", counted.cast(docs.schema["n_chars"].dataType))
+    return cut.select(*own)
 
 
 def benchmark_hits(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -27,6 +27,8 @@ TRAINING_ROWS, LANDMARKS = 300, 60
 #: Hashed n-grams, a power of two.
 NGRAMS = 1 << 13
 RIDGE = 1e-2
+#: Bytes of text judged at once; each takes about 30 more while its n-grams are hashed.
+SLICE_BYTES = 1 << 20
 _ROWS = 512
 
 _LOWER = np.arange(256, dtype=np.uint32)
@@ -94,7 +96,7 @@ def _predict(shared: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model: LanguageModel = shared.value
         names = np.array([*model.languages, UNKNOWN])
-        for part in slices(batches, "text"):
+        for part in slices(batches, "text", SLICE_BYTES):
             for at in range(0, part.num_rows, _ROWS):
                 batch = part.slice(at, _ROWS)
                 scores = model.scores(batch.column("text")) if model.languages else np.zeros((batch.num_rows, 1))

@@ -18,6 +18,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from headway.llm.columns import set_aside
 from headway.llm.components import checkpointed
 
 #: Share of the information content of protected data that a term may disclose.
@@ -170,7 +171,8 @@ def mask(docs: DataFrame) -> DataFrame:
     Overlapping spans are replaced together, under the kind of the first. n_chars, if there is
     such a column, counts the new text.
     """
-    found = find_personal_data(docs)
+    renamed, own = set_aside(docs, ["spans"])
+    found = find_personal_data(renamed)
     ordered = F.array_sort("spans", lambda a, b: F.when(a["start"] != b["start"], a["start"] - b["start"]).otherwise(b["end"] - a["end"]))
     start = F.struct(F.lit(0).alias("end"), F.lit("").alias("out"))
 
@@ -183,7 +185,7 @@ def mask(docs: DataFrame) -> DataFrame:
     out = found.withColumn("text", F.when(F.size("spans") > 0, masked).otherwise(F.col("text")))
     if "n_chars" in docs.columns:
         out = out.withColumn("n_chars", F.when(F.size("spans") > 0, F.length("text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType))
-    return out.select(*docs.columns)
+    return out.select(*own)
 
 
 def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -47,8 +47,18 @@ def test_no_items(spark):
 def test_only_contaminated_documents_go(spark):
     passage = " ".join(f"t{i}" for i in range(13))
     texts = [passage, passage + " x" * 247, passage + " x" * 248, None, "clean"]
-    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    docs = spark.createDataFrame([(i, t, "own") for i, t in enumerate(texts)], "doc_id long, text string, n_words string")
     items = spark.createDataFrame([(1, passage)], "item_id long, text string")
     kept = remove_contaminated(docs, items)
     assert kept.columns == docs.columns
-    assert sorted(r["doc_id"] for r in kept.collect()) == [2, 3, 4]
+    assert sorted(tuple(r) for r in kept.collect()) == [(2, " x" * 248, "own"), (3, None, "own"), (4, "clean", "own")]
+
+
+def test_passages_leave_longer_texts(spark):
+    passage = " ".join(f"Tür{i}" for i in range(20))
+    start, end = "é, " + "a b. " * 200, "! " + "c d. " * 300
+    texts = [f"{start}{passage}{end}{passage}.", start, passage]
+    docs = spark.createDataFrame([(i, t, len(t)) for i, t in enumerate(texts)], "doc_id long, text string, n_chars int")
+    items = spark.createDataFrame([(1, passage)], "item_id long, text string")
+    left = f"{start}{end}."
+    assert sorted(tuple(r) for r in remove_contaminated(docs, items).collect()) == [(0, left, len(left)), (1, start, len(start))]

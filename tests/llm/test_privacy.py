@@ -69,8 +69,10 @@ def test_names_beside_one_value_and_beside_values_in_several_texts(spark):
 
 
 def test_masking(spark):
-    docs = spark.createDataFrame([(1, "to jo@example.org or 10.0.0.1.", 31), (2, "clean", 99), (3, None, None)], "doc_id long, text string, n_chars long")
-    rows = {r["doc_id"]: (r["text"], r["n_chars"]) for r in mask(docs).collect()}
+    rows = [(1, "to jo@example.org or 10.0.0.1.", 31, "own"), (2, "clean", 99, "own"), (3, None, None, "own")]
+    found = mask(spark.createDataFrame(rows, "doc_id long, text string, n_chars long, spans string")).collect()
+    assert {r["spans"] for r in found} == {"own"}
+    rows = {r["doc_id"]: (r["text"], r["n_chars"]) for r in found}
     assert rows == {1: ("to <email> or <ip>.", 19), 2: ("clean", 99), 3: (None, None)}
 
 
