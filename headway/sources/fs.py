@@ -31,17 +31,22 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in fs.listStatus(p))
 
 
-def move_part_files(spark: SparkSession, written: str, targets: dict[str, str]) -> None:
+def move_part_files(spark: SparkSession, targets: dict[str, str]) -> None:
     """Give Spark's output files fixed names: move the single part file of each folder to its
-    target, then remove ``written``, the folder of this run that held them."""
+    target, which it replaces."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    overwrite = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    overwrite[0] = hadoop.Options.Rename.OVERWRITE
     for folder, target in targets.items():
         (part,) = [name for name in list_names(spark, folder) if name.startswith("part-")]
-        source, fs = hadoop_path(spark, f"{folder}/{part}")
-        to, _ = hadoop_path(spark, target)
-        if fs.exists(to):
-            raise FileExistsError(target)
+        source, _ = hadoop_path(spark, f"{folder}/{part}")
+        to, fs = hadoop_path(spark, target)
         fs.mkdirs(to.getParent())
-        if not fs.rename(source, to):
-            raise OSError(f"could not move {source} to {target}")
-    p, fs = hadoop_path(spark, written)
-    fs.delete(p, True)
+        # A reader finds either document, never a part of one.
+        hadoop.FileContext.getFileContext(fs.getUri(), fs.getConf()).rename(source, to, overwrite)
+
+
+def remove_written(spark: SparkSession, written: str) -> None:
+    """Remove a folder that this run wrote."""
+    path, fs = hadoop_path(spark, written)
+    fs.delete(path, True)
