@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from headway.llm.columns import set_aside
 from headway.llm.components import checkpointed
+from headway.operators.sizing import broadcast_if_small
 
 #: Share of the information content of protected data that a term may disclose.
 THRESHOLD = 0.9
@@ -93,45 +94,62 @@ def _terms(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(_TERM), F.lit(0))
 
 
+def _key(value: Column | str, term: Column | str = "") -> Column:
+    """A protected value and a term as one string: unlike structs, Spark tells strings apart by
+    their hashes, so that a text with thousands of addresses takes no longer than it is."""
+    return F.concat(*(F.lit(x) if isinstance(x, str) else x for x in (value, "\0", term)))
+
+
 def _neighbours(text: Column, protected: Column) -> Column:
-    """(value, term) for each term next to a protected value."""
+    """The terms next to each protected value, as keys of both."""
 
     def of(p: Column) -> Column:
         before = F.substring(text, F.greatest(p["start"] - REACH, F.lit(0)) + 1, F.least(p["start"], F.lit(REACH)))
         terms = _terms(F.concat_ws(" ", before, F.substring(text, p["end"] + 1, F.lit(REACH))))
-        return F.transform(F.array_distinct(terms), lambda term: F.struct(p["value"].alias("value"), term.alias("term")))
+        return F.transform(F.array_distinct(terms), lambda term: _key(p["value"], term))
 
     return F.flatten(F.transform(protected, of))
 
 
+def _counted_once(found: DataFrame) -> DataFrame:
+    """Add share: 1 over the number of copies of a text, so that sums count different texts.
+
+    Only texts with copies are looked up, and only their hashes travel.
+    """
+    key = F.xxhash64("text").alias("text_key")
+    copies = found.groupBy(key).agg(F.count("*").alias("copies")).where("copies > 1")
+    joined = found.withColumn("text_key", key).join(broadcast_if_small(copies), "text_key", "left")
+    return joined.withColumn("share", 1 / F.coalesce("copies", F.lit(1)))
+
+
 def disclosing_terms(found: DataFrame, threshold: float = THRESHOLD, support: int = SUPPORT) -> DataFrame:
     """Terms that disclose protected data, from documents with their protected spans.
 
     A term is judged against protected data in general and against each single value next to
     it. Only terms next to protected data can qualify; for these, all texts are counted.
     """
-    # One pass gives the numbers of different texts by (value, term): a value "" stands for any
-    # protected data, and a row without a term counts the texts that hold the value at all.
-    key = F.xxhash64("text").alias("text_key")
-    none = F.lit(None).cast("string").alias("term")
+    texts = _counted_once(found)
+    number = F.round(F.sum("share")).cast("long")
+    # One pass gives the numbers of different texts by value and term: an empty value stands for
+    # any protected data, "-" for none, and a key without a term counts the texts with the value.
     near = _neighbours(F.col("text"), F.col("protected"))
     rows = F.concat(
-        F.array(F.struct(F.when(F.size("protected") > 0, "").alias("value"), none)),
-        F.transform("protected", lambda p: F.struct(p["value"].alias("value"), none)),
+        F.array(F.when(F.size("protected") > 0, _key("")).otherwise(_key("-"))),
+        F.transform("protected", lambda p: _key(p["value"])),
         near,
-        F.transform(near, lambda r: F.struct(F.lit("").alias("value"), r["term"].alias("term"))),
+        F.transform(near, lambda key: F.concat(F.lit("\0"), F.substring_index(key, "\0", -1))),
     )
-    counted = found.select(key, F.explode(F.array_distinct(rows)).alias("r")).groupBy("r.value", "r.term").agg(F.count_distinct("text_key").alias("n"))
-    counted = checkpointed(counted)
-    alone = counted.where("term is null")
-    n = float(sum(r["n"] for r in alone.where("value is null or value = ''").collect()) + 1)
+    counted = texts.select("share", F.explode(F.array_distinct(rows)).alias("key")).groupBy("key").agg(number.alias("n"))
+    parts = (F.substring_index("key", "\0", at).alias(name) for at, name in ((1, "value"), (-1, "term")))
+    counted = checkpointed(counted.select(*parts, "n"))
+    alone = counted.where("term = ''")
+    n = float(sum(r["n"] for r in alone.where("value in ('', '-')").collect()) + 1)
     # The score reaches the threshold if the term is in no more texts than this.
     most = F.col("n") * F.pow(F.lit(n) / F.col("holders"), F.lit(1 - threshold))
-    together = counted.where(F.col("term").isNotNull() & (F.col("n") >= support)).join(alone.select("value", F.col("n").alias("holders")), "value")
+    together = counted.where((F.col("term") != "") & (F.col("n") >= support)).join(alone.select("value", F.col("n").alias("holders")), "value")
     together = checkpointed(together.groupBy("term").agg(F.max(most).alias("most")))
-    judged = F.broadcast(together) if together.count() <= BROADCAST_TERMS else together
-    seen = found.select(key, F.explode(F.array_distinct(_terms(F.col("text")))).alias("term")).join(judged, "term")
-    return seen.groupBy("term", "most").agg(F.count_distinct("text_key").alias("texts")).where("texts <= most").select("term")
+    seen = texts.select("share", F.explode(F.array_distinct(_terms(F.col("text")))).alias("term")).join(broadcast_if_small(together, BROADCAST_TERMS), "term")
+    return seen.groupBy("term", "most").agg(number.alias("texts")).where("texts <= most").select("term")
 
 
 def _disclosing(terms: Column) -> Column:

@@ -87,3 +87,10 @@ def test_many_terms_are_joined(spark, monkeypatch):
     monkeypatch.setattr("headway.llm.privacy.LISTED_TERMS", 0)
     monkeypatch.setattr("headway.llm.privacy.BROADCAST_TERMS", 0)
     assert spans(find_personal_data(docs)) == listed
+
+
+def test_a_text_with_thousands_of_addresses(spark):
+    text = " ".join(f"see n{i}@example.org or" for i in range(3000))
+    docs = spark.createDataFrame([(1, text), (2, text), (3, "see it")], "doc_id long, text string")
+    found = spans(find_personal_data(docs))
+    assert found[1] == found[2] == expected(text) and not found[3]
