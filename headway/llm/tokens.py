@@ -20,6 +20,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +31,8 @@ from headway.llm.arrays import slices
 
 #: Words whose encoding a task keeps at hand (about 60 MB), and arcs (about 20 MB).
 CACHE_WORDS, CACHE_ARCS = 300_000, 120_000
+#: Bytes of text or ids that a task turns into the other at once.
+SLICE_BYTES = 1 << 20
 
 
 def byte_alphabet() -> list[str]:
@@ -241,7 +244,7 @@ def encode(docs: DataFrame, path: str) -> DataFrame:
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         find = _runs(shared).__getitem__
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", SLICE_BYTES):
             texts = batch.column("text").cast(pa.binary()).to_pylist()
             yield _with_column(batch, "token_ids", pa.array([b"".join(map(find, (t or b"").split())) for t in texts], pa.binary()))
 
@@ -256,13 +259,18 @@ def labels(settings: dict) -> dict[int, str]:
 def decode(tokens: DataFrame, path: str) -> DataFrame:
     """Add decoded: the labels of token_ids joined by spaces, as the tokenizer has no decoder of
     its own. Null ids give an empty text. A column of that name is replaced."""
-    shared = tokens.sparkSession.sparkContext.broadcast(labels(read_settings(path)))
+    known = labels(read_settings(path))
+    shared = tokens.sparkSession.sparkContext.broadcast([known.get(i, "") for i in range(max(known, default=-1) + 1)])
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        label = shared.value.__getitem__
-        for batch in slices(batches, "token_ids"):
-            texts = [" ".join(map(label, np.frombuffer(ids or b"", "<u4").tolist())) for ids in batch.column("token_ids").to_pylist()]
-            yield _with_column(batch, "decoded", pa.array(texts, pa.string()))
+        label = pa.array(shared.value, pa.string())
+        for batch in slices(batches, "token_ids", SLICE_BYTES):
+            column = pc.fill_null(batch.column("token_ids"), b"").cast(pa.large_binary())
+            limits = np.frombuffer(column.buffers()[1], np.int64)[column.offset : column.offset + len(column) + 1]
+            ids = np.frombuffer(column.buffers()[2] or b"", np.uint8)[limits[0] : limits[-1]].copy().view("<u4")
+            # The texts' labels lie one after another, as their ids do.
+            found = pa.ListArray.from_arrays(pa.array((limits - limits[0]) // 4, pa.int32()), label.take(pa.array(ids)))
+            yield _with_column(batch, "decoded", pc.binary_join(found, " "))
 
     return _map(tokens, task, "decoded", "string")
 
