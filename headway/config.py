@@ -114,7 +114,8 @@ class Policy:
         ("Red-A", False, "Ashmont"), ("Red-A", True, "Alewife"),
         ("Red-B", False, "Braintree"), ("Red-B", True, "Alewife"),
     )
-    # Display label and explanation of alert effects (effect, label, description).
+    # Display label and explanation of alert effects (effect, label, description). Effects that
+    # name no category are shown as they are.
     effect_labels: tuple[tuple[str, str, str], ...] = (
         ("NO_SERVICE", "No service", "The alert suspends trains between some or all stations."),
         ("REDUCED_SERVICE", "Reduced service", "Riders get fewer trains than the timetable promises."),
@@ -124,8 +125,6 @@ class Policy:
         ("STOP_MOVED", "Stop moved", "Boarding happens at a different spot for now."),
         ("ADDITIONAL_SERVICE", "Additional service", "More trains run than planned, for instance for an event."),
         ("ACCESSIBILITY_ISSUE", "Accessibility issue", "Lifts, escalators or ramps are out of use; trains are unaffected."),
-        ("OTHER_EFFECT", "Delays / slow zone", "The feed names no category; its headlines mostly report slow or late trains."),
-        ("UNKNOWN_EFFECT", "Schedule change", "The feed gives no effect; its headlines mostly announce a changed timetable."),
     )
 
     def alert_route_map(self) -> dict[str, str]:
