@@ -3,7 +3,8 @@
 Pages of a site are made from templates, so that the lines a page shares with the page whose
 URL is nearest are menus, notices and the like. The pages of a host are paired by URL path,
 their lines of text aligned by longest common subsequence, and the shared lines deleted.
-Copies and near copies of a page share its main text too, so they are passed over. The markup
+Copies and near copies of a page share its main text too, so they are passed over. Articles may
+share a paragraph by themselves: inside them, only what nearly every page repeats goes. The markup
 settles what a comparison can't: elements that are marked as adverts, forms or comments go
 even if their lines are unique, and where no other page is left to compare with, the article
 elements are the main text.
@@ -16,7 +17,8 @@ import re
 from collections import deque
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
+from itertools import accumulate
 from urllib.parse import unquote
 
 import numpy as np
@@ -31,7 +33,7 @@ from headway.llm.neighbours import in_order
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(?P<raw>script|style|noscript|template|textarea|title|iframe|svg|select|object)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
+    r"|<(?P<raw>script|style|textarea|title|iframe)(?=[\s/>])[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
     r"|<(?P<close>/?)(?P<tag>[a-z][a-z0-9:-]*)(?P<attributes>(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>"
     r"|</?(?P<odd>[a-z][a-z0-9:-]*)[^>]*>"
     r"|<[!?/][^>]*>",
@@ -43,9 +45,23 @@ _BLOCKS = frozenset(
     "head header hr html legend li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-#: Elements and names of classes, ids and roles that never belong to the main text.
+#: Elements without main text; one that is never closed is passed over alone.
+_CLOSED = {tag: re.compile(rf"</{tag}\s*>", re.I) for tag in ("noscript", "object", "select", "svg", "template")}
+#: Elements that never belong to the main text.
 _CHROME = frozenset("aside button dialog footer form head menu nav".split())
-_CHROME_NAMES = re.compile(
+#: Words of classes, ids and roles that never belong to the main text. A name counts if all its
+#: words are such words, or words of place and shape beside at least one: `site-footer` counts,
+#: `no-sidebar` and `share-price` don't.
+_CHROME_WORDS = frozenset(
+    "ad ads advert adverts advertisement advertisements alert banner breadcrumb breadcrumbs comment comments complementary consent contentinfo "
+    "cookie cookies disqus footer masthead menu modal nav navbar navigation newsletter notice popup promo related replies reply respond share "
+    "sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
+)
+_PLACE_WORDS = frozenset(
+    "area articles bar block body bottom box buttons center column container content footer form global header icons inner item items left "
+    "links list main mobile outer page panel popular post posts primary right secondary section side site slot sticky thread top unit wrap wrapper".split()
+)
+_NAMES = re.compile(
     r"(?<![a-z])(?:ads?|adverts?|advertisements?|alert|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|disqus|footer|"
     r"masthead|menu|modal|nav|navbar|navigation|newsletter|notice|popup|promo|related|replies|reply|respond|share|sharing|sidebar|signup|social|"
     r"sponsor(?:ed)?|subscribe|toolbar|widget)(?![a-z])"
@@ -60,6 +76,12 @@ OTHER = 0.5
 #: Different pages before and after a page that are looked at.
 REACH = 8
 
+#: A line inside an article is no part of it if this share of the different pages repeats it, and
+#: at least so many do.
+REPEATED, REPEATS = 0.9, 2
+#: Pairs of lines that are aligned at once.
+MOST_PAIRS = 4_000_000
+
 #: What the markup says about a line.
 OPEN, ARTICLE, CHROME = 0, 1, 2
 
@@ -70,7 +92,12 @@ def _is_chrome(tag: str, attributes: str, in_article: bool) -> bool:
     if tag in ("html", "body", "article", "main") or not attributes:
         return False
     names = " ".join(a or b or c for a, b, c in _NAMES.findall(attributes))
-    return bool(_CHROME_NAMES.search(names.lower().replace("_", "-"))) or bool(_HIDDEN.search(attributes))
+    return any(map(_is_chrome_name, names.split())) or bool(_HIDDEN.search(attributes))
+
+
+def _is_chrome_name(name: str) -> bool:
+    words = set(re.findall("[a-z]+", re.sub("([a-z])([A-Z])", r"\1-\2", name).lower()))
+    return not words.isdisjoint(_CHROME_WORDS) and words <= _CHROME_WORDS | _PLACE_WORDS
 
 
 @dataclass
@@ -93,10 +120,18 @@ def text_lines(page: str) -> list[tuple[str, int]]:
             lines.append((line, inside[-1].kind if inside else OPEN))
 
     at = 0
-    for found in _TOKEN.finditer(page):
+    unclosed: set[str] = set()
+    while found := _TOKEN.search(page, at):
         pieces.append(page[at : found.start()])
         at = found.end()
         tag = (found["tag"] or found["odd"] or "").lower()
+        if tag in _CLOSED:
+            if not found["close"] and not found[0].endswith("/>") and tag not in unclosed:
+                if end := _CLOSED[tag].search(page, at):
+                    at = end.end()
+                else:
+                    unclosed.add(tag)
+            continue
         if tag == "br":
             pieces.append(" ")
         if not tag or tag in _VOID and tag != "hr":
@@ -117,7 +152,9 @@ def text_lines(page: str) -> list[tuple[str, int]]:
             end_line()
             inside.pop()
         new = kind = inside[-1].kind if inside else OPEN
-        if kind != CHROME:
+        if kind == CHROME and tag == "main" and inside[-1].tag not in _CHROME:
+            new = ARTICLE
+        elif kind != CHROME:
             if _is_chrome(tag, found["attributes"] or "", kind == ARTICLE):
                 new = CHROME
             elif tag in ("article", "main"):
@@ -146,23 +183,45 @@ def shared_lines(a: list[int], b: list[int]) -> np.ndarray:
     out[len(a) - stop :] = True
     common = set(a[start : len(a) - stop]) & set(b[start : len(b) - stop])
     left = [k for k in range(start, len(a) - stop) if a[k] in common]
-    right = np.array([x for x in b[start : len(b) - stop] if x in common])
-    if not left:
-        return out
-    longest = np.zeros((len(left) + 1, len(right) + 1), np.int32)
-    for row, k in enumerate(left, 1):
-        above = longest[row - 1]
-        longest[row, 1:] = np.maximum.accumulate(np.where(right == a[k], above[:-1] + 1, above[1:]))
+    right = np.array([x for x in b[start : len(b) - stop] if x in common], np.int64)
+    out[[left[k] for k in _aligned(np.array([a[k] for k in left], np.int64), right)]] = True
+    return out
+
+
+def _longer(longest: np.ndarray, line: int, right: np.ndarray) -> np.ndarray:
+    """Lengths of the longest common subsequences with each start of right, after one more line."""
+    out = np.zeros_like(longest)
+    out[1:] = np.maximum.accumulate(np.where(right == line, longest[:-1] + 1, longest[1:]))
+    return out
+
+
+def _aligned(left: np.ndarray, right: np.ndarray) -> list[int]:
+    """Places in left of a longest common subsequence with right.
+
+    Memory grows with the lines, not with their pairs: where these are many, left is halved, and
+    right is cut where both halves together have the most in common.
+    """
+    if not len(left) or not len(right):
+        return []
+    none = np.zeros(len(right) + 1, np.int32)
+    if len(left) > 1 and len(left) * len(right) > MOST_PAIRS:
+        half = len(left) // 2
+        ahead = reduce(lambda row, x: _longer(row, x, right), left[:half], none)
+        behind = reduce(lambda row, x: _longer(row, x, right[::-1]), left[half:][::-1], none)
+        cut = int(np.argmax(ahead + behind[::-1]))
+        return [*_aligned(left[:half], right[:cut]), *(half + k for k in _aligned(left[half:], right[cut:]))]
+    longest = list(accumulate(left, lambda row, x: _longer(row, x, right), initial=none))
+    found: list[int] = []
     row, column = len(left), len(right)
     while row and column:
-        if longest[row, column] == longest[row - 1, column]:
+        if longest[row][column] == longest[row - 1][column]:
             row -= 1
-        elif longest[row, column] == longest[row, column - 1]:
+        elif longest[row][column] == longest[row][column - 1]:
             column -= 1
         else:
             row, column = row - 1, column - 1
-            out[left[row]] = True
-    return out
+            found.append(row)
+    return found[::-1]
 
 
 def main_text(lines: list[str], kinds: list[int], shared: np.ndarray | None) -> str:
@@ -224,7 +283,19 @@ class _Page:
                 best, least = other, held
             if least < OTHER:
                 break
-        return main_text(self.lines, self.kinds, None if best is None else shared_lines(self.numbers, best.numbers))
+        if best is None:
+            return main_text(self.lines, self.kinds, None)
+        shared = shared_lines(self.numbers, best.numbers)
+        inside = [k for k in np.flatnonzero(shared) if self.kinds[k] == ARTICLE]
+        if inside:
+            different: list[_Page] = []
+            for other in others:
+                if other.words and all(x.held_by(other) < COPY for x in (self, *different)):
+                    different.append(other)
+            for k in inside:
+                repeats = sum(self.numbers[k] in other.words for other in different)
+                shared[k] = repeats >= max(REPEATS, REPEATED * len(different))
+        return main_text(self.lines, self.kinds, shared)
 
 
 def _settled(pages: Iterator[_Page | None]) -> Iterator[tuple]:

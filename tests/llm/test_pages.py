@@ -2,6 +2,7 @@ import random
 
 import numpy as np
 
+from headway.llm import pages
 from headway.llm.pages import ARTICLE, CHROME, OPEN, extract_text, shared_lines, text_lines, url_key
 
 MENU = '<nav><ul><li><a href="/a">Home</a></li></ul></nav><div class="box">Site of the year</div>'
@@ -57,6 +58,35 @@ def test_kinds_of_odd_markup():
     assert text_lines("<" * 3000 + "p") == [("<" * 3000 + "p", OPEN)]
 
 
+def test_names_that_only_mention_chrome():
+    for name in ("layout with-sidebar", "no-sidebar", "share-price", "headings"):
+        assert text_lines(f'<div class="{name}"><article>Text</article></div>') == [("Text", ARTICLE)]
+    for name in ("sidebar", "x site-footer", "cookieBanner", "comment_list", "ad-slot-3"):
+        assert text_lines(f'<div class="{name}"><article>Text</article></div>') == [("Text", CHROME)]
+    assert text_lines('<div class="sidebar"><main>Text</main>Menu</div>') == [("Text", ARTICLE), ("Menu", CHROME)]
+
+
+def test_elements_without_text():
+    assert text_lines("<object-view>Hello</object-view><p>World</p>") == [("Hello", OPEN), ("World", OPEN)]
+    assert text_lines("a<svg><text>x</text></SVG >b<svg/>c<select>d<p>e") == [("abcd", OPEN), ("e", OPEN)]
+    assert text_lines("a<script>if (x</p>)") == [("a", OPEN)]
+
+
+def test_articles_keep_paragraphs_that_other_articles_have_too(spark):
+    page = "<main><p>We use cookies</p><p>Text {0}</p>{1}</main>"
+    found = texts(spark, [(k, f"http://h.org/{k}", page.format(k, "<p>A known saying</p>" * (k % 3 > 0)), None) for k in range(30)])
+    assert all(found[k] == f"Text {k}" + "\nA known saying" * (k % 3 > 0) for k in range(30))
+
+
+def test_empty_table(spark):
+    assert texts(spark, []) == {}
+
+
+def test_long_pages_are_aligned_in_parts(monkeypatch):
+    monkeypatch.setattr(pages, "MOST_PAIRS", 6)
+    test_shared_lines_are_a_longest_common_subsequence()
+
+
 def test_shared_lines_are_a_longest_common_subsequence():
     rng = random.Random(3)
     for _ in range(300):
