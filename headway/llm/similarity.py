@@ -7,8 +7,10 @@ shingle on either side where it is also indexed with each of its shingles left o
 compared within size bands; for each band the cheaper mix of both kinds of segment is taken,
 by the signatures that it makes and the chance matches that small segments bring.
 
-Documents that share a signature form canopies. Inside a canopy all links are found by exact
-comparison, in blocks of bounded size.
+Texts with a passage in common often share a signature by chance. So the few sets of a signature
+are held against each other first, by sketches that tell a least number of differences: only
+those that may link stay together. What remains forms canopies. Inside a canopy all links are
+found by exact comparison, in blocks of bounded size.
 """
 
 from __future__ import annotations
@@ -31,6 +33,10 @@ SHINGLE, PERCENT = 3, 90
 CHANCE_COST = 20_000
 #: Documents that one task compares with each other at most, twice.
 BLOCK = 1500
+#: Sets that share a signature up to which each is held against each other; more form one canopy.
+CROWD = 64
+#: 64-bit words of a sketch.
+SKETCH = 16
 
 
 def shingle_sets(text: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -58,8 +64,18 @@ def _sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return total[offsets[1:]] - total[offsets[:-1]]
 
 
+def sketches(h: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """One row of bits for each set: whether an odd number of its shingles falls on a bit. Two sets
+    differ in at least as many shingles as their sketches do in bits."""
+    out = np.zeros((len(offsets) - 1, SKETCH), np.uint64)
+    doc, bit = np.repeat(np.arange(len(out)), np.diff(offsets)), mix(h ^ np.uint64(0x5C5C5C5C)) >> np.uint64(32)
+    word = (bit >> np.uint64(6)) % np.uint64(SKETCH)
+    np.bitwise_xor.at(out, (doc, word.astype(np.int64)), np.uint64(1) << (bit & np.uint64(63)))
+    return out
+
+
 def _describe(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    """n_shingles and 128 bits of hash of each document's set."""
+    """n_shingles, 128 bits of hash and the sketch of each document's set."""
     for batch in slices(batches, "text"):
         h, offsets = shingle_sets(batch.column("text"), width)
         yield pa.record_batch({
@@ -67,6 +83,7 @@ def _describe(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Reco
             "n_shingles": pa.array(np.diff(offsets)),
             "low": pa.array(_sums(mix(h), offsets).view(np.int64)),
             "high": pa.array(_sums(mix(h + np.uint64(1)), offsets).view(np.int64)),
+            "sketch": pa.array([row.tobytes() for row in sketches(h, offsets)], pa.binary()),
         })
 
 
@@ -147,19 +164,24 @@ def _segment_hashes(h: np.ndarray, doc: np.ndarray, scheme: np.ndarray, plain: n
 
 
 def _signatures(batches: Iterator[pa.RecordBatch], width: int, percent: int) -> Iterator[pa.RecordBatch]:
-    """Pairs (doc_id, settled) that share a signature within the batch; and for each signature
-    one row without the second, to meet those of other batches."""
+    """One row for each signature of each different set, which goes by its hash (`low`).
+
+    Where more than CROWD sets of the batch share a signature, only the least has such a row, with
+    `crowded`; each of the others has one row that names it in `settled`.
+    """
     for batch in slices(batches, "text"):
         h, offsets = shingle_sets(batch.column("text"), width)
         sizes = np.diff(offsets)
+        low = _sums(mix(h), offsets).view(np.int64)
+        different = np.zeros(len(low), bool)
+        different[np.unique(low, return_index=True)[1]] = True
         edges = bands(int(sizes.max()), percent)
         plans = _plans(len(edges), percent)
         band = np.searchsorted(edges, sizes, side="right") - 1
         doc = np.repeat(np.arange(len(sizes)), sizes)
         keys, owners = [], []
         for scheme in (band, band - 1):
-            valid = scheme >= 0
-            plan = np.where(valid[:, None], plans[scheme], 0)
+            plan = np.where((different & (scheme >= 0))[:, None], plans[scheme], 0)
             use = (plan.sum(axis=1) > 0)[doc]
             key, owner = _segment_hashes(h[use], doc[use], scheme, *plan.T)
             keys.append(key)
@@ -167,21 +189,52 @@ def _signatures(batches: Iterator[pa.RecordBatch], width: int, percent: int) ->
         key, owner = np.concatenate(keys), np.concatenate(owners)
         if not len(key):
             continue
-        ids = batch.column("doc_id").to_numpy(zero_copy_only=False)[owner]
+        ids = low[owner]
         order = np.lexsort((ids, key))
         key, ids = key[order], ids[order]
         new = np.concatenate([[True], key[1:] != key[:-1]])
         starts = np.flatnonzero(new)
-        least = np.repeat(ids[starts], np.diff(starts, append=len(ids)))
-        settled = ids != least
-        a, b = _distinct_pairs(ids[settled], least[settled])
+        count = np.diff(starts, append=len(ids))
+        crowded = np.repeat(count > CROWD, count)
+        settled = crowded & ~new
+        a, b = _distinct_pairs(ids[settled], np.repeat(ids[starts], count)[settled])
+        rows = len(key) - int(settled.sum())
         yield pa.record_batch({
-            "key": pa.array(np.concatenate([key[new].view(np.int64), a])),
-            "doc_id": pa.array(np.concatenate([ids[new], a])),
-            "settled": pa.array(np.concatenate([np.full(len(starts), None), b]), pa.int64(), from_pandas=True),
+            "key": pa.array(np.concatenate([key[~settled].view(np.int64), a])),
+            "low": pa.array(np.concatenate([ids[~settled], a])),
+            "settled": pa.array(np.concatenate([np.zeros(rows, np.int64), b]), mask=np.arange(rows + len(b)) < rows),
+            "crowded": pa.array(np.concatenate([crowded[~settled], np.ones(len(a), bool)])),
         })
 
 
+def _may_link(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """Pairs (a, b) that connect the sets of each group which may link by their sketches."""
+    for batch in batches:
+        lists = batch.column("sets")
+        sets = lists.flatten()
+        group = np.repeat(np.arange(len(lists)), np.diff(lists.offsets.to_numpy()))
+        low, size = (sets.field(name).to_numpy() for name in ("low", "n_shingles"))
+        sketch = np.frombuffer(b"".join(sets.field("sketch").to_pylist()), np.uint64).reshape(-1, SKETCH)
+        left, right = [], []
+        for step in range(1, int(np.bincount(group).max()) if len(group) else 0):
+            at = np.flatnonzero(group[step:] == group[:-step])
+            apart = np.bitwise_count(sketch[at] ^ sketch[at + step]).sum(axis=1, dtype=np.int64)
+            near = at[apart * (100 + percent) <= (size[at] + size[at + step]) * (100 - percent)]
+            left.append(near)
+            right.append(near + step)
+        if not left:
+            continue
+        a, b = np.concatenate(left), np.concatenate(right)
+        label, before = np.arange(len(low)), None
+        while before is None or (label != before).any():
+            before = label.copy()
+            np.minimum.at(label, a, before[b])
+            np.minimum.at(label, b, before[a])
+        joined = np.flatnonzero(label != np.arange(len(low)))
+        a, b = _distinct_pairs(low[joined], low[label[joined]])
+        yield pa.record_batch({"a": pa.array(a), "b": pa.array(b)})
+
+
 def _distinct_pairs(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     order = np.lexsort((b, a))
     a, b = a[order], b[order]
@@ -255,6 +308,25 @@ def _compare(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Rec
         yield close()
 
 
+def _candidates(signed: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of set hashes that connect all sets which share a signature and may link."""
+    one = Window.partitionBy("key", "pair")
+    shared = (
+        signed.withColumn("pair", F.col("settled").isNotNull())
+        .select("*", F.min("low").over(one).alias("least"), F.max("low").over(one).alias("greatest"))
+        .where("pair or least < greatest")
+        .groupBy("key", "pair", "low", "settled", "least").agg(F.max("crowded").alias("crowded"))
+        .withColumn("crowded", F.max("crowded").over(one) | (F.count("*").over(one) > CROWD))
+    )
+    shared = checkpointed(shared)
+    crowds = shared.where("crowded").select(F.col("low").alias("a"), F.coalesce("settled", "least").alias("b")).distinct()
+    # Near copies share many signatures: equal groups are looked at once.
+    groups = shared.where("not crowded").groupBy("key").agg(F.sort_array(F.collect_set("low")).alias("lows")).select("lows").distinct()
+    sets = groups.select(F.xxhash64("lows").alias("group"), F.explode("lows").alias("low")).join(classes, "low")
+    sets = sets.groupBy("group").agg(F.collect_list(F.struct("low", "n_shingles", "sketch")).alias("sets")).select("sets")
+    return crowds.unionByName(sets.mapInArrow(partial(_may_link, percent=percent), "a long, b long"))
+
+
 def similar_groups(docs: DataFrame, block: int = BLOCK, width: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
     """doc_id, n_shingles and component_id: the smallest doc_id that links reach. Two documents
     link if they share `percent` of their shingles of `width` words.
@@ -264,18 +336,15 @@ def similar_groups(docs: DataFrame, block: int = BLOCK, width: int = SHINGLE, pe
     copies are never compared.
     """
     known = docs.select("doc_id", "text")
-    described = checkpointed(known.mapInArrow(partial(_describe, width=width), "doc_id long, n_shingles long, low long, high long"))
+    described = checkpointed(known.mapInArrow(partial(_describe, width=width), "doc_id long, n_shingles long, low long, high long, sketch binary"))
     full = described.where("doc_id is not null and n_shingles > 0")
-    classes = checkpointed(full.groupBy("n_shingles", "low", "high").agg(F.min("doc_id").alias("first")))
-    signed = known.where("doc_id is not null").mapInArrow(partial(_signatures, width=width, percent=percent), "key long, doc_id long, settled long")
-    least = F.min("doc_id").over(Window.partitionBy("key", F.col("settled").isNotNull()))
-    near = signed.select("doc_id", F.coalesce("settled", least).alias("other")).where("doc_id <> other").distinct()
-    member = full.join(classes, ["n_shingles", "low", "high"]).select("doc_id", "first")
-    near = near.join(member, "doc_id").select(F.col("first").alias("a"), F.col("other").alias("doc_id")).join(member, "doc_id")
-    canopies = components(near.select("a", F.col("first").alias("b")))
+    classes = checkpointed(full.groupBy("n_shingles", "low", "high").agg(F.min(F.struct("doc_id", "sketch")).alias("s")).select("n_shingles", "low", "high", F.col("s.doc_id").alias("first"), "s.sketch"))
+    signed = known.where("doc_id is not null").mapInArrow(partial(_signatures, width=width, percent=percent), "key long, low long, settled long, crowded boolean")
+    canopies = components(_candidates(signed, classes, percent))
 
     blocks = canopies.groupBy("component").agg(F.ceil(F.count("*") / block).cast("int").alias("blocks"))
-    placed = canopies.join(blocks, "component").select(F.col("node").alias("doc_id"), F.col("component").alias("canopy"), "blocks")
+    placed = canopies.join(blocks, "component").join(classes, F.col("node") == F.col("low"))
+    placed = placed.select(F.col("first").alias("doc_id"), F.col("component").alias("canopy"), "blocks")
     sets = known.join(placed.hint("shuffle_hash"), "doc_id").mapInArrow(partial(_sets, width=width), "doc_id long, canopy long, blocks int, shingles array<long>")
     own = F.pmod(F.xxhash64("doc_id"), "blocks").cast("int")
     pairs = (

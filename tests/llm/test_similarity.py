@@ -1,6 +1,9 @@
 import random
 import re
 
+import numpy as np
+
+from headway.llm import similarity
 from headway.llm.components import components
 from headway.llm.similarity import keep_one_of_each_group, similar_groups
 from tests.llm.texts import ODD
@@ -49,6 +52,20 @@ def test_groups_equal_comparing_all_pairs(spark):
     assert sorted(r["doc_id"] for r in kept.collect()) == sorted({c for _, c in wanted.values()})
 
 
+def test_crowds_of_sets_with_one_signature(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "CROWD", 3)
+    test_groups_equal_comparing_all_pairs(spark)
+
+
+def test_sketches_differ_in_no_more_bits_than_sets():
+    rng = np.random.default_rng(2)
+    for size in (0, 1, 30, 2000):
+        a, b = (np.unique(rng.integers(0, 1 << 63, size + 9, np.uint64)) for _ in range(2))
+        b = np.unique(np.concatenate([a[: size // 2], b]))
+        one, two = similarity.sketches(np.concatenate([a, b]), np.array([0, len(a), len(a) + len(b)]))
+        assert np.bitwise_count(one ^ two).sum() <= len(np.setxor1d(a, b))
+
+
 def test_groups_of_another_width_and_percentage(spark):
     rows = edited_copies()
     rows += [(i + 1000, f"{t} " + " ".join(f"more{k}" for k in range(len(t.split()) * 15 // 100))) for i, t in rows if t and t.strip()]
