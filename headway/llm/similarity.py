@@ -70,7 +70,7 @@ def sketches(h: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     out = np.zeros((len(offsets) - 1, SKETCH), np.uint64)
     doc, bit = np.repeat(np.arange(len(out)), np.diff(offsets)), mix(h ^ np.uint64(0x5C5C5C5C)) >> np.uint64(32)
     word = (bit >> np.uint64(6)) % np.uint64(SKETCH)
-    np.bitwise_xor.at(out, (doc, word.astype(np.int64)), np.uint64(1) << (bit & np.uint64(63)))
+    np.bitwise_xor.at(out.reshape(-1), doc * SKETCH + word.astype(np.int64), np.uint64(1) << (bit & np.uint64(63)))
     return out
 
 
