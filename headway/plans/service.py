@@ -58,7 +58,8 @@ def pooled_delay_history(spark: SparkSession, root: str) -> DataFrame:
     w = Workload(spark, root)
     store = Store(spark, fresh_store_root(spark, "pooled_delay_history"))
     dates = w.calendar.select("service_date").distinct().count()
-    write_by_date(delay_ops.delay_counts(w.candidates, w.policy), store.delay_counts_path, dates, dynamic=False)
+    candidates = delay_ops.dealt(w.candidates, w.events, ["service_date", "line", "direction_id"])
+    write_by_date(delay_ops.delay_counts(candidates, w.policy), store.delay_counts_path, dates, dynamic=False)
     counts = store.read_delay_counts()
     as_of = F.lit(counts.agg(F.max("service_date")).first()[0]).cast("date")
     return delay_ops.pooled_delay_history(counts, as_of, [w.policy.overview_window_days, w.policy.detail_window_days])
