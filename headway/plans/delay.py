@@ -118,7 +118,7 @@ def worst_delay_days(spark: SparkSession, root: str) -> DataFrame:
 def approx_hourly_delay(spark: SparkSession, root: str) -> DataFrame:
     """Hourly percentiles from a bounded-memory sketch; groups and n exact."""
     w = Workload(spark, root)
-    return delay_ops.approx_hourly_delay(w.candidates, w.policy)
+    return delay_ops.approx_hourly_delay(delay_ops.dealt(w.candidates, w.events), w.policy)
 
 
 def line_delay_quantiles_approx(spark: SparkSession, root: str) -> DataFrame:
