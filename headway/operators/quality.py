@@ -12,23 +12,25 @@ from pyspark.sql import functions as F
 from headway.config import DEFAULT_POLICY, Policy
 from headway.functions import clock
 from headway.operators.schedule import is_unbranched
-from headway.operators.sizing import broadcast_if_small
+from headway.operators.sizing import join_sides, tasks_for
 
 REASONS = (
     "missing_time", "not_rostered", "unbranched_red", "null_direction", "no_instant", "implausible_delay",
 )
+TRIP_KEY = ["service_date", "trip_id"]
 
 
-def classify_stop_events(events: DataFrame, roster: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+def classify_stop_events(events: DataFrame, roster: DataFrame, policy: Policy = DEFAULT_POLICY,
+                         dealt: int = 0) -> DataFrame:
     """``events`` with a ``reason`` column: the first rule a row fails, or null.
 
     The roster membership comes from a left join to the distinct (date, trip) keys
-    of the roster, so every input row survives with its reason.
+    of the roster, so every input row survives with its reason. ``dealt`` is the number of
+    tasks over which ``events`` are dealt by date and trip already, if they are.
     """
-    keys = broadcast_if_small(
-        roster.select("service_date", "trip_id").distinct().withColumn("_rostered", F.lit(True))
-    )
-    joined = events.join(keys, ["service_date", "trip_id"], "left")
+    keys = roster.select(*TRIP_KEY).withColumn("_rostered", F.lit(True))
+    events, keys = join_sides(events, keys, TRIP_KEY, dealt)
+    joined = events.join(keys, TRIP_KEY, "left")
     epoch = clock.scheduled_epoch(F.col("service_date"), F.col("scheduled_arrival_time"), policy.time_zone)
     delay = F.col("stop_timestamp") - epoch
     reason = (
@@ -54,13 +56,12 @@ def stop_event_quality(events: DataFrame, roster: DataFrame, policy: Policy = DE
     """Per service date: rows, repeated rows, one count per rejection reason, accepted.
 
     Identical rows share a reason, so rows are first collapsed to distinct rows with
-    a multiplicity (nulls equal). That groupBy pre-aggregates map-side, which keeps
-    a hot group of copies from landing whole in one task, and it shrinks the input of
-    the roster join.
+    a multiplicity (nulls equal). Rows are dealt by date and trip once, which serves both
+    the copies and the roster join: whole rows are shuffled a single time.
     """
-    cols = events.columns
-    distinct_rows = events.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
-    classified = classify_stop_events(distinct_rows, roster, policy)
+    cols, tasks = events.columns, tasks_for(events)
+    distinct_rows = events.repartition(tasks, *TRIP_KEY).groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
+    classified = classify_stop_events(distinct_rows, roster, policy, dealt=tasks)
     copies = F.col("_copies")
     per_reason = [
         F.sum(F.when(F.col("reason") == r, copies).otherwise(0)).cast("long").alias(r) for r in REASONS

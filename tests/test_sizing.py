@@ -3,7 +3,7 @@
 import datetime as dt
 
 from headway import schemas
-from headway.operators import delay, sizing
+from headway.operators import delay, quality, sizing
 
 D = dt.date(2024, 1, 15)
 
@@ -35,3 +35,13 @@ def test_delays_are_dealt_by_the_number_of_arrivals(spark, monkeypatch):
     assert _shuffles(summary) == [40, 40, 40]
     assert summary.collect() == plain and plain[0].n == 195
     assert delay.approx_hourly_delay(candidates).first().n == 195
+
+
+def test_the_quality_report_shuffles_whole_rows_once(spark, monkeypatch):
+    events, roster = _tables(spark)
+    plain = quality.stop_event_quality(events, roster).collect()
+    _small_tasks(monkeypatch)
+    report = quality.stop_event_quality(events, roster)
+    # The arrivals, the roster's keys and the sums per date.
+    assert sorted(_shuffles(report)) == [8, 40, 40]
+    assert report.collect() == plain and plain[0].not_rostered == 5
