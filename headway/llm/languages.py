@@ -42,20 +42,22 @@ def presence(text: pa.Array) -> np.ndarray:
     data, offsets = buffer(text)
     letters = _LOWER[data]
     letters[~ALPHANUMERIC_LOWER.inside[data] | (letters < 58)] = 32
-    row = np.repeat(np.arange(len(text), dtype=np.int64) * NGRAMS, np.diff(offsets))
+    row = np.repeat(np.arange(len(text), dtype=np.int32) * np.int32(NGRAMS), np.diff(offsets))
     seen = np.zeros(len(text) * NGRAMS, np.float32)
     code = letters.copy()
     for n in (2, 3, 4):
         code = code[:-1] * np.uint32(0x01000193) ^ letters[n - 1 :]
         if not len(code):
             break
-        same = row[n - 1 :] == row[: 1 - n]
-        ends = letters[n - 2 : -1] != 32
-        use = same & ends
-        mixed = code[use] * np.uint32(0x9E3779B1)
-        seen[row[n - 1 :][use] + (mixed >> np.uint32(19))] = 1
+        use = row[n - 1 :] == row[: 1 - n]
+        use &= letters[n - 2 : -1] != 32
+        # Hashes take 13 bits, so a place fits where the row's own number does.
+        place = (code[use] * np.uint32(0x9E3779B1) >> np.uint32(19)).view(np.int32)
+        place += row[n - 1 :][use]
+        seen[place] = 1
     seen = seen.reshape(len(text), NGRAMS)
-    return seen / np.sqrt(np.maximum(seen.sum(axis=1, keepdims=True), 1))
+    seen /= np.sqrt(np.maximum(seen.sum(axis=1, keepdims=True), 1))
+    return seen
 
 
 @dataclass(frozen=True)
