@@ -17,13 +17,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from headway.llm.components import checkpointed
+from headway.operators.sizing import broadcast_if_small
 
 #: Buckets of hashed words and pairs; every task gets their ratios (a few MB).
 BUCKETS = 1 << 18
 #: A score counts this many more n-grams of no weight, so that short texts aren't judged by a few words.
 PRIOR = 20
-#: Trusted texts to learn from, about; of more, those with the smallest hashes count.
-TRUSTED = 100_000
 #: Share of the trusted texts that may lie below the limit.
 LOST = 0.001
 #: Steps per unit in which scores are compared with the limit.
@@ -125,20 +124,20 @@ def likelihood_ratios(docs: DataFrame) -> DataFrame:
 
 
 def measure(docs: DataFrame, ratios: DataFrame) -> DataFrame:
-    """doc_id, trusted, the base measures and the score of each document."""
-    known = ["doc_id", "trusted", "text_key", *BASE]
-    measured = docs.select("doc_id", "trusted", "text", F.xxhash64("text").alias("text_key"), *base_measures(F.col("text")))
+    """doc_id, the base measures and the score of each document."""
+    known = ["doc_id", "text_key", *BASE]
+    measured = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"), *base_measures(F.col("text")))
     # Each row has one more bucket without a ratio, which counts rows and keeps empty texts.
     grams = measured.select(*known, F.explode(F.concat(_buckets(F.col("text")), F.array(F.lit(-1)))).alias("bucket"))
     summed = grams.join(F.broadcast(ratios), "bucket", "left").groupBy(*known)
     summed = summed.agg(F.coalesce(F.sum("ratio"), F.lit(0)).alias("sum"), F.count("*").alias("grams"), F.count_if(F.col("bucket") < 0).alias("rows"))
     score = F.col("sum") / (F.col("grams") + (PRIOR - 1) * F.col("rows")) / UNIT
-    return summed.select("doc_id", "trusted", *BASE, score.alias("score"), F.explode(F.sequence(F.lit(1), "rows"))).drop("col")
+    return summed.select("doc_id", *BASE, score.alias("score"), F.explode(F.sequence(F.lit(1), "rows"))).drop("col")
 
 
-def _limit(measured: DataFrame, lost: float) -> int:
-    """The lowest step that leaves at most `lost` of the trusted texts below it."""
-    steps = measured.where("trusted").groupBy(F.floor(F.col("score") * STEPS).alias("step")).count().collect()
+def _limit(trusted: DataFrame, lost: float) -> int:
+    """The lowest step that leaves at most `lost` of the measured trusted texts below it."""
+    steps = trusted.groupBy(F.floor(F.col("score") * STEPS).alias("step")).count().collect()
     below, total = 0, sum(r["count"] for r in steps)
     for step, count in sorted((r["step"], r["count"]) for r in steps):
         below += count
@@ -150,19 +149,19 @@ def _limit(measured: DataFrame, lost: float) -> int:
 def select_documents(docs: DataFrame, trusted: DataFrame, lost: float = LOST) -> DataFrame:
     """Measure each document and judge it: doc_id, the base measures, score, base_failed and kept.
 
-    `trusted` holds the doc_ids of texts of the wanted kind, of which about `TRUSTED` are used, so
-    that the texts need no shuffle to find them; without any, the fixed rules decide alone. Null texts are empty, and texts of fewer than `LEAST_WORDS` words fail. Repeated
-    rows are judged one by one; copies get equal scores.
+    `trusted` holds the doc_ids of texts of the wanted kind, all of which are learned from; without
+    any, the fixed rules decide alone. Only where they are too many to broadcast are the texts
+    shuffled, once, to find them. Null texts are empty, and texts of fewer than `LEAST_WORDS` words
+    fail. Repeated rows are judged one by one; copies get equal scores.
     """
     marks = trusted.select("doc_id").where("doc_id is not null").distinct()
-    chosen = F.pmod(F.xxhash64("doc_id"), F.lit(max(1, marks.count()))) < TRUSTED
-    marks = F.broadcast(marks.where(chosen).withColumn("trusted", F.lit(True)))
-    marked = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(marks, "doc_id", "left")
-    marked = marked.withColumn("trusted", F.coalesce("trusted", F.lit(False)))
-    measured = checkpointed(measure(marked, likelihood_ratios(marked)))
+    marks = broadcast_if_small(marks.withColumn("trusted", F.lit(True)))
+    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    marked = texts.join(marks, "doc_id", "left").withColumn("trusted", F.coalesce("trusted", F.lit(False)))
+    measured = checkpointed(measure(texts, likelihood_ratios(marked)))
     failed = (F.col("n_words") < LEAST_WORDS) | (F.col("n_repeat_words") * 100 > F.col("n_words") * REPEATED_PERCENT)
-    passed = F.floor(F.col("score") * STEPS) >= _limit(measured, lost)
-    return measured.withColumn("base_failed", failed).withColumn("kept", ~failed & passed).drop("trusted")
+    passed = F.floor(F.col("score") * STEPS) >= _limit(measured.join(marks, "doc_id"), lost)
+    return measured.withColumn("base_failed", failed).withColumn("kept", ~failed & passed)
 
 
 def selected_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

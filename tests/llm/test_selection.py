@@ -49,6 +49,14 @@ def test_scores_equal_plain_ratios(spark):
     assert all(rows[i]["kept"] for i in range(20)) and not any(rows[i]["kept"] for i in range(40, 80))
 
 
+def test_every_trusted_text_counts(spark):
+    """However many are trusted, here more than are broadcast, each has its part in the ratios."""
+    docs = spark.createDataFrame([(i, " ".join(f"w{i}x{k}" for k in range(12))) for i in range(60)], "doc_id long, text string")
+    rows = select_documents(docs, spark.range(30, 1_500_000).withColumnRenamed("id", "doc_id")).collect()
+    low, high = ([r["score"] for r in rows if (r["doc_id"] >= 30) == trusted] for trusted in (False, True))
+    assert len(low) == len(high) == 30 and max(low) < min(high)
+
+
 def test_good_documents_stay(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     rows = selected_documents(spark, folder).join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id").where("not base_failed").collect()
