@@ -62,10 +62,13 @@ def _pairs(hashes: Column, apart: int = 1) -> Column:
     return F.zip_with(F.slice(hashes, 1, F.greatest(F.size(hashes) - apart, F.lit(0))), _rest(hashes, apart), _both)
 
 
-def _buckets(text: Column) -> Column:
-    """The buckets of a text's words and pairs of words."""
-    hashes = F.transform(_words(F.lower(text)), lambda word: F.xxhash64(word))
-    return _let(hashes, lambda h: F.transform(F.concat(h, _pairs(h)), lambda x: F.pmod(x, F.lit(BUCKETS)).cast("int")))
+def _grams(text: Column) -> Column:
+    """Hashes of a text's words and pairs of words."""
+    return _let(F.transform(_words(text), lambda word: F.xxhash64(F.lower(word))), lambda h: F.concat(h, _pairs(h)))
+
+
+def _bucket(gram: str) -> Column:
+    return F.pmod(gram, F.lit(BUCKETS)).cast("int").alias("bucket")
 
 
 def _repeated_words(words: Column) -> Column:
@@ -83,15 +86,16 @@ def _repeated_words(words: Column) -> Column:
         steps = _let(starts, lambda s: F.zip_with(s, _rest(s, 1), lambda a, b: F.least(F.coalesce(b - a, F.lit(WINDOW)), F.lit(WINDOW))))
         return F.aggregate(steps, F.lit(0), lambda total, step: total + step)
 
-    def counted(windows: Column) -> Column:
-        return F.when(F.size(F.array_distinct(windows)) < F.size(windows), covered(windows)).otherwise(0)
-
-    def windows(h: Column) -> Column:
-        fours = _let(_pairs(h), lambda two: _pairs(two, 2))
+    def counted(h: Column, fours: Column) -> Column:
+        """Only a text that repeats four words can repeat `WINDOW`."""
         whole = F.greatest(F.size(h) - WINDOW + 1, F.lit(0))
-        return F.zip_with(F.slice(fours, 1, whole), _rest(h, WINDOW - 1), _both)
+        windows = F.zip_with(F.slice(fours, 1, whole), _rest(h, WINDOW - 1), _both)
+        return F.when(F.size(F.array_distinct(fours)) < F.size(fours), covered(windows)).otherwise(0)
+
+    def fours(h: Column) -> Column:
+        return _let(_pairs(h), lambda two: _pairs(two, 2))
 
-    return _let(F.transform(words, lambda word: F.xxhash64(word)), lambda h: _let(windows(h), counted))
+    return _let(F.transform(words, lambda word: F.xxhash64(word)), lambda h: _let(fours(h), lambda f: counted(h, f)))
 
 
 def _repeated_lines(text: Column) -> Column:
@@ -103,7 +107,7 @@ def base_measures(text: Column) -> list[Column]:
     """What the fixed rules look at, under the names of `BASE`."""
     found = [
         F.size(_words(text)),
-        F.length(F.regexp_replace(text, _SPACES, "")),
+        F.length(F.array_join(_words(text), "")),
         F.length(F.regexp_replace(text, _SYMBOLS, "")),
         _repeated_lines(text),
         _repeated_words(_words(text)),
@@ -115,7 +119,10 @@ def likelihood_ratios(docs: DataFrame) -> DataFrame:
     """bucket and ratio: the log of its share in texts marked `trusted` over its share in all
     texts, each count raised by 1; 0 without trusted texts. Ratios are whole millionths, so that sums
     don't depend on order."""
-    counted = docs.select("trusted", F.explode(_buckets(F.col("text"))).alias("bucket")).groupBy("bucket")
+    # As a column of their own the grams are exploded by compiled code. A plain explode would drop
+    # empty arrays by a filter that works the grams out a second time.
+    grams = docs.select("trusted", _grams(F.col("text")).alias("grams")).select("trusted", F.explode_outer("grams").alias("gram"))
+    counted = grams.where("gram is not null").select("trusted", _bucket("gram")).groupBy("bucket")
     counted = checkpointed(counted.agg(F.count("*").alias("all"), F.count_if("trusted").alias("trusted")))
     totals = counted.agg(F.coalesce(F.sum("all"), F.lit(0)), F.coalesce(F.sum("trusted"), F.lit(0))).first()
     shift = math.log(totals[0] + BUCKETS) - math.log(totals[1] + BUCKETS)
@@ -126,11 +133,12 @@ def likelihood_ratios(docs: DataFrame) -> DataFrame:
 def measure(docs: DataFrame, ratios: DataFrame) -> DataFrame:
     """doc_id, the base measures and the score of each document."""
     known = ["doc_id", "text_key", *BASE]
-    measured = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"), *base_measures(F.col("text")))
-    # Each row has one more bucket without a ratio, which counts rows and keeps empty texts.
-    grams = measured.select(*known, F.explode(F.concat(_buckets(F.col("text")), F.array(F.lit(-1)))).alias("bucket"))
-    summed = grams.join(F.broadcast(ratios), "bucket", "left").groupBy(*known)
-    summed = summed.agg(F.coalesce(F.sum("ratio"), F.lit(0)).alias("sum"), F.count("*").alias("grams"), F.count_if(F.col("bucket") < 0).alias("rows"))
+    # Each row has one more gram, null, which counts rows and keeps empty texts.
+    grams = F.concat(_grams(F.col("text")), F.array(F.lit(None).cast("long"))).alias("grams")
+    measured = docs.select("doc_id", F.xxhash64("text").alias("text_key"), *base_measures(F.col("text")), grams)
+    buckets = measured.select(*known, F.explode_outer("grams").alias("gram")).select(*known, _bucket("gram"))
+    summed = buckets.join(F.broadcast(ratios), "bucket", "left").groupBy(*known)
+    summed = summed.agg(F.coalesce(F.sum("ratio"), F.lit(0)).alias("sum"), F.count("*").alias("grams"), F.count_if(F.col("bucket").isNull()).alias("rows"))
     score = F.col("sum") / (F.col("grams") + (PRIOR - 1) * F.col("rows")) / UNIT
     return summed.select("doc_id", *BASE, score.alias("score"), F.explode(F.sequence(F.lit(1), "rows"))).drop("col")
 

@@ -4,7 +4,7 @@ import random
 import re
 from collections import Counter
 
-from headway.llm.selection import select_documents, selected_documents
+from headway.llm.selection import measure, select_documents, selected_documents
 from tests.llm.texts import ODD, sentences
 
 
@@ -21,7 +21,7 @@ def plain(text):
 
 def test_measures_equal_plain_loops(spark):
     line = "one two three four five six\n"
-    texts = [*ODD, *sentences(5, 80, vocabulary=12), line * 3, "a " * 40, f"{line}x\n\n \n{line}# $$ <b>|&*%", "\x0b".join("abcdeabcde"), "w " * 20_000 + "end"]
+    texts = [*ODD, *sentences(5, 80, vocabulary=12), line * 3, "a " * 40, f"{line}x\n\n \n{line}# $$ <b>|&*%", "\x0b".join("abcdeabcde"), "w " * 20_000 + "end", "a b c d x a b c d y a b c d"]
     docs = spark.createDataFrame([(i, t, 7) for i, t in enumerate(texts)], "doc_id long, text string, score int")
     rows = {r["doc_id"]: r for r in select_documents(docs, docs.limit(0)).collect()}
     for i, text in enumerate(texts):
@@ -31,6 +31,13 @@ def test_measures_equal_plain_loops(spark):
         assert r["kept"] == (not r["base_failed"]) and r["score"] == 0
 
 
+def test_grams_are_worked_out_once_and_exploded_by_compiled_code(spark, capsys):
+    docs = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
+    measure(docs, spark.createDataFrame([(1, 5)], "bucket int, ratio long")).explain()
+    plan = capsys.readouterr().out
+    assert "explode(grams" in plan and "Filter (size" not in plan
+
+
 def test_scores_equal_plain_ratios(spark):
     rng = random.Random(1)
     good, bad = [f"good{i}" for i in range(40)], [f"bad{i}" for i in range(40)]
