@@ -17,6 +17,7 @@ import re
 import struct
 import unicodedata
 from collections.abc import Callable, Iterator
+from weakref import WeakKeyDictionary
 
 import numpy as np
 import pyarrow as pa
@@ -208,16 +209,15 @@ class _Runs(dict):
         return ids
 
 
-_held: dict[int, _Runs] = {}
+_held: WeakKeyDictionary[Broadcast, _Runs] = WeakKeyDictionary()
 
 
 def _runs(shared: Broadcast) -> _Runs:
-    """One table for all tasks of a worker process."""
-    key = hash(shared.value)
-    if key not in _held:
-        _held.clear()
-        _held[key] = _Runs(TokenAutomaton(json.loads(shared.value)))
-    return _held[key]
+    """One table for all tasks of a worker process. It goes with the broadcast settings, so that
+    a worker that turns to other jobs doesn't keep its 100 MB."""
+    if shared not in _held:
+        _held[shared] = _Runs(TokenAutomaton(json.loads(shared.value)))
+    return _held[shared]
 
 
 def _with_column(batch: pa.RecordBatch, name: str, values: pa.Array) -> pa.RecordBatch:

@@ -1,9 +1,12 @@
+import gc
+import json
 import random
+import weakref
 
 import numpy as np
 from tokenizers import Tokenizer
 
-from headway.llm.tokens import TokenAutomaton, decode, encode, read_settings, vocabulary_path
+from headway.llm.tokens import TokenAutomaton, _runs, decode, encode, read_settings, vocabulary_path
 from tests.llm.texts import ODD, sentences
 
 
@@ -31,3 +34,12 @@ def test_words_of_few_letters_equal_the_tokenizer():
     words = ["".join(rng.choice(letters) for _ in range(rng.randint(1, 25))) for letters in ("a", "ab", "the", "inganto", "abcdefghijklmnopqrstuvwxyz") for _ in range(3000)]
     for word, encoded in zip(words, known.encode_batch(words, add_special_tokens=False)):
         assert automaton.encode_run(word) == encoded.ids, word
+
+
+def test_a_worker_keeps_its_table_only_as_long_as_the_settings(spark):
+    shared = spark.sparkContext.broadcast(json.dumps(read_settings(vocabulary_path())))
+    table = weakref.ref(_runs(shared))
+    assert table() is not None and _runs(shared) is table()
+    del shared
+    gc.collect()
+    assert table() is None
