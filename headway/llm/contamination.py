@@ -8,7 +8,8 @@ once that length reaches a window, its words count as hit.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,10 @@ WINDOW = 13
 COVERAGE = 20
 #: Characters of test items in one automaton; more items make more automata, each passed over all documents.
 BLOCK_CHARS = 2_000_000
+#: Bytes of text that a task looks through at once.
+SLICE_BYTES = 2 << 20
+
+Pass = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
 
 class ItemAutomaton:
@@ -145,10 +150,10 @@ def _runs(automaton: ItemAutomaton, hashes: np.ndarray, first: np.ndarray) -> tu
     return near[limits[:-1][keep]], near[limits[1:][keep] - 1] + 1, codes
 
 
-def _scan_batches(shared: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _scan_batches(shared: Broadcast) -> Pass:
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         automaton: ItemAutomaton = shared.value
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", SLICE_BYTES):
             w = words(batch.column("text"), ALPHANUMERIC_LOWER)
             spans: list[list[dict]] = [s or [] for s in batch.column("hit_spans").to_pylist()]
             names: list[list[str]] = [s or [] for s in batch.column("hit_items").to_pylist()]
@@ -202,8 +207,14 @@ def item_blocks(items: DataFrame, block_chars: int) -> Iterator[list[tuple[str,
         yield [(r["item_id"] or "", r["text"]) for r in rows]
 
 
-def find_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW, block_chars: int = BLOCK_CHARS) -> DataFrame:
+def _in_turn(passes: list[Pass]) -> Pass:
+    """All passes in one Python worker: each worker of a task takes memory of its own."""
+    return lambda batches: reduce(lambda done, each: each(done), passes, batches)
+
+
+def find_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW, block_chars: int = BLOCK_CHARS, then: Sequence[Pass] = ()) -> DataFrame:
     """Add to each document n_words, hit_spans (word places, end exclusive), hit_items and n_hit.
+    Passes in `then` change the batches with these columns (but n_hit) further.
 
     Other columns of `docs` pass through; of theirs, those four names are replaced. A null or
     empty text has no words. An empty item table hits nothing.
@@ -214,9 +225,8 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW, block
         "hit_spans": F.lit(None).cast(_SPANS),
         "hit_items": F.lit(None).cast("array<string>"),
     })
-    for block in item_blocks(items, block_chars):
-        shared = spark.sparkContext.broadcast(ItemAutomaton(block, window))
-        found = found.mapInArrow(_scan_batches(shared), _nullable(found.schema))
+    scans = [_scan_batches(spark.sparkContext.broadcast(ItemAutomaton(block, window))) for block in item_blocks(items, block_chars)]
+    found = found.mapInArrow(_in_turn([*scans, *then]), _nullable(found.schema))
     return found.withColumn("n_hit", F.expr("aggregate(hit_spans, 0L, (n, s) -> n + s.end - s.start)"))
 
 
@@ -231,7 +241,7 @@ def is_contaminated() -> Column:
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Take the passages out of the texts, from their first word to their last."""
     for batch in batches:
-        for part in slices(iter([batch]), "text"):
+        for part in slices(iter([batch]), "text", SLICE_BYTES):
             text, spans = part.column("text"), part.column("hit_spans")
             rows = np.flatnonzero(np.asarray(spans.value_lengths().fill_null(0)))
             if len(rows):
@@ -256,9 +266,8 @@ def remove_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
     All other columns stay as they are, but n_chars, if there is such a column, counts the new text.
     """
     renamed, own = set_aside(docs, ["n_words", "hit_spans", "hit_items", "n_hit"])
-    found = find_passages(renamed, items).where(~is_contaminated())
-    found = found.withColumn("text", F.col("text").cast("string"))
-    cut = found.mapInArrow(_cut, _nullable(found.schema))
+    renamed = renamed.withColumn("text", F.col("text").cast("string"))
+    cut = find_passages(renamed, items, then=[_cut]).where(~is_contaminated())
     if "n_chars" in docs.columns:
         counted = F.when(F.col("n_hit") > 0, F.length("text")).otherwise(F.col("n_chars"))
         cut = cut.withColumn("n_chars", counted.cast(docs.schema["n_chars"].dataType))

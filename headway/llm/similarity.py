@@ -31,12 +31,16 @@ from headway.llm.components import checkpointed, components
 SHINGLE, PERCENT = 3, 90
 #: Cost of a match on empty segments only, in signatures: all such documents of a band meet.
 CHANCE_COST = 20_000
-#: Documents that one task compares with each other at most, twice.
-BLOCK = 1500
+#: Documents that one task compares with each other at most, twice, and how many shingles they hold together.
+BLOCK, BLOCK_SHINGLES = 1500, 4_000_000
+#: Holders of a set's shingles that are counted at once.
+PIECE = 1 << 20
 #: Sets that share a signature up to which each is held against each other; more form one canopy.
 CROWD = 64
 #: 64-bit words of a sketch.
 SKETCH = 16
+#: Bytes of text whose shingles a task works out at once; each takes about 30 more meanwhile.
+SLICE_BYTES = 2 << 20
 
 
 def shingle_sets(text: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -76,7 +80,7 @@ def sketches(h: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 def _describe(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     """n_shingles, 128 bits of hash and the sketch of each document's set."""
-    for batch in slices(batches, "text"):
+    for batch in slices(batches, "text", SLICE_BYTES):
         h, offsets = shingle_sets(batch.column("text"), width)
         yield pa.record_batch({
             "doc_id": batch.column("doc_id"),
@@ -169,7 +173,7 @@ def _signatures(batches: Iterator[pa.RecordBatch], width: int, percent: int) ->
     Where more than CROWD sets of the batch share a signature, only the least has such a row, with
     `crowded`; each of the others has one row that names it in `settled`.
     """
-    for batch in slices(batches, "text"):
+    for batch in slices(batches, "text", SLICE_BYTES):
         h, offsets = shingle_sets(batch.column("text"), width)
         sizes = np.diff(offsets)
         low = _sums(mix(h), offsets).view(np.int64)
@@ -244,12 +248,27 @@ def _distinct_pairs(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 
 def _sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches, "text"):
+    for batch in slices(batches, "text", SLICE_BYTES):
         h, offsets = shingle_sets(batch.column("text"), width)
         shingles = pa.LargeListArray.from_arrays(pa.array(offsets), pa.array(h.view(np.int64))).cast(pa.list_(pa.int64()))
         yield pa.record_batch({"doc_id": batch.column("doc_id"), "canopy": batch.column("canopy"), "blocks": batch.column("blocks"), "shingles": shingles})
 
 
+def _shared(own: np.ndarray, first: np.ndarray, holders: np.ndarray, sets: int) -> np.ndarray:
+    """How many of the shingles `own` each of the sets holds. The holders of shingle k stand from first[k] on."""
+    begin, count = first[own], first[own + 1] - first[own]
+    total = np.cumsum(count)
+    both = np.zeros(sets, np.int64)
+    at = 0
+    while at < len(own):
+        done = total[at - 1] if at else 0
+        to = max(at + 1, int(np.searchsorted(total, done + PIECE, side="right")))
+        skipped = begin[at:to] + count[at:to] - total[at:to] + done
+        both += np.bincount(holders[np.arange(total[to - 1] - done) + np.repeat(skipped, count[at:to])], minlength=sets)
+        at = to
+    return both
+
+
 def spanning_links(ids: np.ndarray, offsets: np.ndarray, shingles: np.ndarray, percent: int) -> tuple[list[int], list[int]]:
     """Links (set, smallest set reached) that connect all sets which links connect.
 
@@ -257,11 +276,16 @@ def spanning_links(ids: np.ndarray, offsets: np.ndarray, shingles: np.ndarray, p
     counting its shingles' occurrences among them.
     """
     sizes = np.diff(offsets)
-    doc = np.repeat(np.arange(len(ids)), sizes)
-    _, code = np.unique(shingles, return_inverse=True)
-    order = np.argsort(code, kind="stable")
-    holders = doc[order].astype(np.int32)
-    first = np.concatenate([[0], np.cumsum(np.bincount(code))])
+    order = np.argsort(shingles)
+    ranked = shingles[order]
+    new = np.ones(len(ranked), bool)
+    new[1:] = ranked[1:] != ranked[:-1]
+    del ranked
+    first = np.append(np.flatnonzero(new), len(new))
+    code = np.empty(len(order), np.int32)
+    code[order] = np.cumsum(new, dtype=np.int32) - 1
+    holders = np.repeat(np.arange(len(ids), dtype=np.int32), sizes)[order]
+    del order, new
     waiting = np.ones(len(ids), bool)
     a, b = [], []
     for seed in np.argsort(ids).tolist():
@@ -271,10 +295,7 @@ def spanning_links(ids: np.ndarray, offsets: np.ndarray, shingles: np.ndarray, p
         reached = [seed]
         while reached and waiting.any():
             at = reached.pop()
-            own = code[offsets[at] : offsets[at + 1]]
-            begin, count = first[own], first[own + 1] - first[own]
-            places = np.arange(count.sum()) + np.repeat(begin - np.cumsum(count) + count, count)
-            both = np.bincount(holders[places], minlength=len(ids))
+            both = _shared(code[offsets[at] : offsets[at + 1]], first, holders, len(ids))
             near = np.flatnonzero(waiting & (100 * both >= percent * (sizes + sizes[at] - both)) & (both > 0))
             waiting[near] = False
             a += ids[near].tolist()
@@ -285,25 +306,26 @@ def spanning_links(ids: np.ndarray, offsets: np.ndarray, shingles: np.ndarray, p
 
 def _compare(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
     """Links within each run of rows with the same group."""
-    held: list[pa.RecordBatch] = []
+    held: list[tuple[np.ndarray, ...]] = []
+    last = None
 
     def close() -> pa.RecordBatch:
-        table = pa.Table.from_batches(held).combine_chunks()
-        lists = table.column("shingles").combine_chunks()
-        offsets = lists.offsets.to_numpy().astype(np.int64)
-        a, b = spanning_links(table.column("doc_id").to_numpy(), offsets - offsets[0], lists.flatten().to_numpy(), percent)
+        ids, sizes, shingles = map(np.concatenate, zip(*held))
+        held.clear()
+        a, b = spanning_links(ids, np.concatenate([[0], np.cumsum(sizes)]), shingles, percent)
         return pa.record_batch({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
     for batch in batches:
         group = np.stack([batch.column(c).to_numpy() for c in ("canopy", "x", "y")])
         cuts = np.flatnonzero((np.diff(group) != 0).any(axis=0)) + 1
         for start, stop in zip([0, *cuts.tolist()], [*cuts.tolist(), batch.num_rows]):
-            part = batch.slice(start, stop - start)
-            if part.num_rows and held and any(part.column(c)[0] != held[0].column(c)[0] for c in ("canopy", "x", "y")):
+            if start == stop:
+                continue
+            if held and tuple(group[:, start]) != last:
                 yield close()
-                held.clear()
-            if part.num_rows:
-                held.append(part)
+            last, lists = tuple(group[:, start]), batch.column("shingles").slice(start, stop - start)
+            # Copies, so that a group doesn't keep whole batches.
+            held.append(tuple(np.array(x) for x in (batch.column("doc_id")[start:stop], lists.value_lengths(), lists.flatten())))
     if held:
         yield close()
 
@@ -342,8 +364,9 @@ def similar_groups(docs: DataFrame, block: int = BLOCK, width: int = SHINGLE, pe
     signed = known.where("doc_id is not null").mapInArrow(partial(_signatures, width=width, percent=percent), "key long, low long, settled long, crowded boolean")
     canopies = components(_candidates(signed, classes, percent))
 
-    blocks = canopies.groupBy("component").agg(F.ceil(F.count("*") / block).cast("int").alias("blocks"))
-    placed = canopies.join(blocks, "component").join(classes, F.col("node") == F.col("low"))
+    members = canopies.join(classes, F.col("node") == F.col("low"))
+    enough = F.greatest(F.count("*") / block, F.sum("n_shingles") / BLOCK_SHINGLES)
+    placed = members.join(members.groupBy("component").agg(F.ceil(enough).cast("int").alias("blocks")), "component")
     placed = placed.select(F.col("first").alias("doc_id"), F.col("component").alias("canopy"), "blocks")
     sets = known.join(placed.hint("shuffle_hash"), "doc_id").mapInArrow(partial(_sets, width=width), "doc_id long, canopy long, blocks int, shingles array<long>")
     own = F.pmod(F.xxhash64("doc_id"), "blocks").cast("int")

@@ -1,7 +1,9 @@
 import random
 import re
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 
 from headway.llm import similarity
 from headway.llm.components import components
@@ -57,6 +59,36 @@ def test_crowds_of_sets_with_one_signature(spark, monkeypatch):
     test_groups_equal_comparing_all_pairs(spark)
 
 
+def test_canopies_in_blocks_of_few_shingles(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "BLOCK_SHINGLES", 400)
+    monkeypatch.setattr(similarity, "PIECE", 7)
+    test_groups_equal_comparing_all_pairs(spark)
+
+
+def most_memory(work):
+    tracemalloc.start()
+    try:
+        work()
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def test_long_batches_are_described_in_little_memory():
+    text = " ".join(f"w{k}" for k in range(2000))
+    batch = pa.record_batch({"doc_id": pa.array(range(800)), "text": pa.array([text] * 800)})
+    assert most_memory(lambda: list(similarity._describe(iter([batch]), 5))) < 120e6
+
+
+def test_near_copies_are_compared_in_little_memory():
+    sets, size = 500, 4000
+    shingles = np.tile(np.arange(size), sets)
+    found = []
+    used = most_memory(lambda: found.append(similarity.spanning_links(np.arange(sets), np.arange(sets + 1) * size, shingles, 80)))
+    assert found == [(list(range(1, sets)), [0] * (sets - 1))]
+    assert used < 4 * shingles.nbytes
+
+
 def test_sketches_differ_in_no_more_bits_than_sets():
     rng = np.random.default_rng(2)
     for size in (0, 1, 30, 2000):
